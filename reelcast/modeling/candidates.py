@@ -1,5 +1,6 @@
 """The Spark ML estimators that compete for each task, with their settings."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -12,6 +13,17 @@ from pyspark.sql import functions as F
 from reelcast.config import SEED
 from reelcast.operators.integrity import DataError
 
+MIN_FOREST_DEPTH = 4
+MAX_FOREST_DEPTH = 10
+
+
+def forest_depth(rows: int) -> int:
+    """The depth of a forest that names none: one level more for every tenfold of training rows.
+
+    Each level doubles the model, which every executor must hold, so depth cannot be left open.
+    """
+    return min(max(int(math.log10(rows)) + 1, MIN_FOREST_DEPTH), MAX_FOREST_DEPTH)
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -19,12 +31,14 @@ class Candidate:
 
     ``penalty`` weighs the squared coefficients against the summed squared errors or, halved,
     against the summed log losses. ``balanced`` gives both classes the same total weight.
+    ``native_categories`` asks a backtest for categories as such instead of indicators.
     """
 
     estimator: type[Estimator]
     settings: Mapping[str, object] = field(default_factory=dict)
     penalty: float | None = None
     balanced: bool = False
+    native_categories: bool = False
 
     def with_settings(self, **settings: object) -> "Candidate":
         """A copy with some settings changed."""
@@ -37,15 +51,16 @@ class Candidate:
             **self.settings,
             "penalty": self.penalty,
             "balanced": self.balanced,
+            "native_categories": self.native_categories,
         }
 
-    def fit(self, examples: DataFrame) -> Model:
-        """Fit on rows of ``features`` and ``label``."""
+    def fit(self, examples: DataFrame, rows: int) -> Model:
+        """Fit on that many rows of ``features`` and ``label``."""
         settings = dict(self.settings)
+        if "numTrees" in settings:
+            settings.setdefault("maxDepth", forest_depth(rows))
         if self.balanced or self.penalty is not None:
-            rows, mean, spread = examples.agg(
-                F.count("*"), F.avg("label"), F.stddev_pop("label")
-            ).first()
+            mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
         if self.balanced:
             if not spread:
                 raise DataError("The training films must hold both classes.")
@@ -60,13 +75,7 @@ class Candidate:
 
 
 _TO_CONVERGENCE = {"standardization": False, "maxIter": 2500, "tol": 1e-13}
-_FOREST = {
-    "numTrees": 250,
-    "minInstancesPerNode": 4,
-    "featureSubsetStrategy": "0.8",
-    "maxDepth": 6,
-    "seed": SEED,
-}
+_FOREST = {"numTrees": 250, "minInstancesPerNode": 4, "featureSubsetStrategy": "0.8", "seed": SEED}
 _BOOSTING = {"maxIter": 180, "stepSize": 0.04, "maxDepth": 2, "seed": SEED}
 
 REGRESSORS = {

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ class Fold:
     def fit(self, candidate: Candidate, task: Task = REVENUE_TASK) -> Model:
         """Fit the candidate on the training films."""
         label = task.label().cast("double").alias("label")
-        return candidate.fit(self.training.select("features", label))
+        return candidate.fit(self.training.select("features", label), self.train_rows)
 
     def forecast(self, model: Model) -> DataFrame:
         """The validation films with a revenue model's ``log_prediction`` and its dollar value."""
@@ -50,13 +50,32 @@ class Fold:
         return scored.withColumn(PREDICTED, to_dollars(F.col("log_prediction"), self.cap_usd))
 
     def only_inputs(self, inputs: Sequence[str]) -> "Fold":
-        """The fold with some inputs left out. Each is prepared on its own, so nothing is refitted."""
+        """The fold with fewer inputs. Each is prepared on its own, so nothing is refitted."""
         kept = [slot for slot, name in enumerate(self.preparation.slots()) if name in inputs]
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
         training, validation = (
             slicer.transform(side.withColumnRenamed("features", "all_features"))
             for side in (self.training, self.validation)
         )
+        preparation = self.preparation.only_inputs(inputs)
+        return replace(self, preparation=preparation, training=training, validation=validation)
+
+    def with_native_categories(self) -> "Fold":
+        """The fold with each input's indicators merged into one categorical value."""
+        slots, values = self.preparation.slots(), vector_to_array(F.col("features"))
+        numbers = len(self.preparation.scalings)
+        parts, nominal = [F.slice(values, 1, numbers)], []
+        for name, (_, categories) in self.preparation.encodings.items():
+            indicators = F.slice(values, slots.index(name) + 1, len(categories))
+            parts.append(F.array(F.array_position(indicators, 1.0).cast("double")))
+            nominal.append({"idx": numbers + len(nominal), "num_vals": len(categories) + 1})
+        layout = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": numbers + len(nominal)}}
+        training, validation = (
+            side.withColumn("features", array_to_vector(F.concat(*parts))).withMetadata(
+                "features", layout
+            )
+            for side in (self.training, self.validation)
+        )
         return replace(self, training=training, validation=validation)
 
     def require_validation_films(self) -> None:
@@ -91,12 +110,15 @@ def prepare_folds(
     sizes = {train_end: figures for train_end, *figures in sizes.dropna().collect()}
     for split in splits:
         if split.train_end not in sizes:
-            raise DataError(f"Split {split.name} has no film through {split.train_end} to train on.")
+            raise DataError(f"Split {split.name} has no film up to {split.train_end} to train on.")
     preparations = fit_preparations(features, splits, inputs)
 
     def prepare(split: Split) -> Fold:
         train_rows, validation_rows, top_revenue = sizes[split.train_end]
-        prepared = features.withColumn("features", preparations[split].vector())
+        # With the vector's size on record, Spark ML needs no job to find it out for every fit.
+        size = {"ml_attr": {"num_attrs": len(preparations[split].slots())}}
+        vector = preparations[split].vector().alias("features", metadata=size)
+        prepared = features.select("*", vector)
         year = F.year("release_date")
         training = checkpoint(
             prepared.where(split.trains_on(year))

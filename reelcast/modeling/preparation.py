@@ -162,6 +162,14 @@ class Preparation:
             {name: Encoding(*values) for name, values in document["encodings"].items()},
         )
 
+    def only_inputs(self, inputs: Sequence[str]) -> "Preparation":
+        """The preparation of some of the inputs, in their present order."""
+        return Preparation(
+            [name for name in self.inputs if name in inputs],
+            {name: scaling for name, scaling in self.scalings.items() if name in inputs},
+            {name: encoding for name, encoding in self.encodings.items() if name in inputs},
+        )
+
     def slots(self) -> list[str]:
         """For each position of the vector, the input that feeds it."""
         indicators = [name for name, known in self.encodings.items() for _ in known.categories]
