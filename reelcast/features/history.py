@@ -1,11 +1,12 @@
 """The track records of a film's franchise, director, companies and cast before its release.
 
-All roles go through one long table of (film, entity) links, so the number of shuffles does not
-depend on how many roles are asked for. No step gathers an entity's films in one task: they are
-reduced per day first, and the results are joined back by entity and day.
+Directors, companies and cast, the film's makers, go through one long table of (film, entity) links.
+So the number of shuffles does not depend on how many of these roles are asked for: one brings each
+entity's links together, and one brings them back to their films.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,18 @@ from reelcast.features.inputs import ROLE_MEASURES, ROLES, history_input, histor
 from reelcast.functions.lists import list_entries, non_empty
 from reelcast.functions.numbers import flag
 from reelcast.functions.revenue import REVENUE
-from reelcast.operators.as_of import (
-    aggregate_before,
+from reelcast.operators.as_of import aggregate_before
+from reelcast.operators.running_median import RunningMedian
+from reelcast.operators.running_totals import (
+    Running,
     running_count,
     running_last,
     running_max,
     running_sum,
+    stack,
 )
-from reelcast.operators.lineage import lookup_table
-from reelcast.operators.running_median import median_before
+from reelcast.operators.skew import prefilter
+from reelcast.session import run_concurrently
 
 ENTITY = ["entity_key", "entity_type"]
 
@@ -76,88 +80,106 @@ def with_track_records(
     By default the films are their own history. With a separate ``history`` their outcomes are never
     read, and they never count for each other. ``key`` must be unique.
     """
-    probes = None if history is None else films
-    history = (films if history is None else history).where(F.col(REVENUE).isNotNull())
-
-    links = entity_links(films, roles).select(key, *ENTITY, "release_date")
-    records = links.join(_entity_records(history, probes, roles), [*ENTITY, "release_date"])
+    makers = [role for role in roles if role != "franchise"]
+    builders = [partial(_maker_records, films, history, key, makers)] if makers else []
     if "franchise" in roles:
-        medians = franchise_medians(films, history, key).select(
-            key, F.lit("franchise").alias("entity_type"), "median_revenue"
-        )
-        records = records.unionByName(medians, allowMissingColumns=True)
+        builders.append(partial(franchise_records, films, history, key))
 
-    counts = [history_input(role, "movie_count") for role in roles]
-    result = (
-        films.drop(*history_inputs(*roles))
-        .join(records.groupBy(key).agg(*_roll_up(roles)), key, "left")
-        .fillna(0, counts)
-    )
+    result = films.drop(*history_inputs(*roles))
+    for records in run_concurrently(films.sparkSession, builders):
+        result = result.join(records, key, "left")
+    result = result.fillna(0, [history_input(role, "movie_count") for role in roles])
     if "franchise" in roles:
         result = result.withColumn("is_sequel", flag(F.col("franchise_previous_movie_count") > 0))
     return result
 
 
-def franchise_medians(
-    films: DataFrame, history: DataFrame, key: str = "film_id", relative_error: float = 0.0
+def franchise_records(
+    films: DataFrame,
+    history: DataFrame | None = None,
+    key: str = "film_id",
+    median_error: float = 0.0,
 ) -> DataFrame:
-    """``movie_count`` and ``median_revenue`` for the films whose franchise has earlier releases."""
-    franchise_day = [F.col("collection_id").alias("entity"), F.col("release_date").alias("day")]
-    in_franchise = F.col("collection_id").isNotNull()
-    events = history.where(in_franchise).select(
-        *franchise_day, F.col(REVENUE).alias("value"), F.col("film_id").alias("event_id")
-    )
-    probes = films.where(in_franchise).select(key, *franchise_day)
-    return probes.join(median_before(events, probes, relative_error), ["entity", "day"]).select(
-        key, F.col("event_count").alias("movie_count"), F.col("median").alias("median_revenue")
+    """The franchise inputs by ``key``, for the films whose franchise has earlier releases.
+
+    ``median_error`` is the share by which the median of a very long franchise may be off.
+    """
+
+    def members(rows: DataFrame | None) -> DataFrame | None:
+        return None if rows is None else rows.where(F.isnotnull("collection_id"))
+
+    records = _earlier_results(
+        members(films),
+        members(history),
+        ["collection_id"],
+        key,
+        last_revenue=running_last(REVENUE),
+        latest_success=running_last("profitable"),
+        median_revenue=RunningMedian(REVENUE, median_error),
     )
+    return records.select(key, *ROLE_MEASURES["franchise"]).toDF(key, *history_inputs("franchise"))
 
 
-def _entity_records(
-    history: DataFrame, probes: DataFrame | None, roles: Sequence[str]
+def _maker_records(
+    films: DataFrame, history: DataFrame | None, key: str, roles: Sequence[str]
 ) -> DataFrame:
-    """Each entity's record before each day that it has a film, or a probe, on."""
-    events = entity_links(history, roles).select(
-        *ENTITY, "release_date", "film_id", REVENUE, "profitable", "vote_average"
-    )
-    if probes is not None:
-        probes = entity_links(probes, roles)
-        events = events.join(lookup_table(probes.select(*ENTITY).distinct()), ENTITY, "left_semi")
+    """The roles' inputs by ``key``, for the films that have a maker with earlier releases."""
+    history_links = None if history is None else entity_links(history, roles)
+    records = _earlier_results(entity_links(films, roles), history_links, ENTITY, key)
+
+    aggregates, keys = [], _entity_keys()
+    for role in roles:
+        plays_role = F.col("entity_type").isin(*keys[role])
+        for measure in ROLE_MEASURES[role]:
+            combine = F.avg if measure in _AVERAGED else F.max
+            value = F.when(plays_role, F.col(measure))
+            aggregates.append(combine(value).alias(history_input(role, measure)))
+    # A film's links lie in different partitions: aggregating first would only widen the rows.
+    return records.repartition(key).groupBy(key).agg(*aggregates)
+
+
+def _earlier_results(
+    links: DataFrame,
+    history_links: DataFrame | None,
+    entity: Sequence[str],
+    key: str,
+    **further: Running | RunningMedian,
+) -> DataFrame:
+    """For each link whose entity has earlier releases, the measures of those releases."""
+    dated = [*entity, F.col("release_date").alias("day")]
+    # A film without revenue is no history, whatever else is known of it.
+    is_result = F.isnotnull(REVENUE)
+    results = [
+        REVENUE,
+        F.when(is_result, F.col("film_id")).alias("event_id"),
+        *[F.when(is_result, F.col(name)).alias(name) for name in ("profitable", "vote_average")],
+    ]
+    if history_links is None:
+        rows = links.select(key, *dated, *results).withColumns(
+            {"is_event": is_result, "is_probe": F.lit(True)}
+        )
+    else:
+        relevant = prefilter(history_links.where(is_result), links, entity)
+        rows = stack(relevant.select(*dated, *results), links.select(key, *dated))
 
     totals = {
         "revenue_sum": running_sum(REVENUE),
         "max_revenue": running_max(REVENUE),
-        "last_revenue": running_last(REVENUE, "film_id"),
         "successes": running_sum("profitable"),
         "labels": running_count("profitable"),
-        "latest_success": running_last("profitable", "film_id"),
         "rating_sum": running_sum("vote_average"),
         "ratings": running_count("vote_average"),
     }
-    return aggregate_before(events, ENTITY, "release_date", totals, probes).select(
-        *ENTITY,
-        "release_date",
-        F.col("event_count").alias("movie_count"),
-        F.try_divide("revenue_sum", "event_count").alias("avg_revenue"),
-        "max_revenue",
-        "last_revenue",
-        F.try_divide("successes", "labels").alias("success_rate"),
-        "latest_success",
-        F.try_divide("rating_sum", "ratings").alias("avg_rating"),
+    return aggregate_before(rows, entity, {**totals, **further}).withColumns(
+        {
+            "movie_count": F.col("event_count"),
+            "avg_revenue": F.try_divide("revenue_sum", "event_count"),
+            "success_rate": F.try_divide("successes", "labels"),
+            "avg_rating": F.try_divide("rating_sum", "ratings"),
+        }
     )
 
 
-def _roll_up(roles: Sequence[str]) -> list[Column]:
-    aggregates, keys = [], _entity_keys()
-    for role in roles:
-        plays_role = F.col("entity_type").isin(*keys[role])
-        for measure in ROLE_MEASURES[role]:
-            combine = F.avg if measure in _AVERAGED else F.max
-            value = F.when(plays_role, F.col(measure))
-            aggregates.append(combine(value).alias(history_input(role, measure)))
-    return aggregates
-
-
 def current_track_records(films: DataFrame) -> DataFrame:
     """Every entity's record over all of its films. The films may be a stream."""
     latest = F.max(F.struct("release_date", "film_id", REVENUE, "profitable"))

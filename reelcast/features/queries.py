@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.features.history import franchise_medians, with_track_records
+from reelcast.features.history import franchise_records, with_track_records
 from reelcast.features.inputs import ALL_INPUTS, FILM_INPUTS, history_inputs
 from reelcast.features.parity import check_parity
 from reelcast.features.static import with_budget_category, with_static_features
@@ -63,11 +63,11 @@ def cast_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_franchise_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's earlier franchise median: within 1% for long franchises, exact for others."""
     films = load(spark, data_dir, "films")
-    medians = franchise_medians(films, films, relative_error=MEDIAN_RELATIVE_ERROR)
-    return films.join(medians, "film_id", "left").select(
+    records = franchise_records(films, median_error=MEDIAN_RELATIVE_ERROR)
+    return films.join(records, "film_id", "left").select(
         "film_id",
-        F.zeroifnull("movie_count").alias("franchise_previous_movie_count"),
-        F.col("median_revenue").alias("median_revenue_estimate"),
+        F.zeroifnull("franchise_previous_movie_count").alias("franchise_previous_movie_count"),
+        F.col("franchise_previous_median_revenue").alias("median_revenue_estimate"),
     )
 
 

@@ -124,7 +124,8 @@ def _deliver(new: DataFrame, hits: DataFrame, details: DataFrame, landing_dir: s
         for delivery in earlier:
             landed = landed.union(spark.read.schema(records.schema).parquet(f"{delivery}/records"))
         of_batches = landed.join(new, "batch_id", "left_semi")
-        merged = keep_last(of_batches, ["batch_id", "id"], ["sort_by"]).hint("rebalance", "batch_id")
+        merged = keep_last(of_batches, ["batch_id", "id"], ["sort_by"])
+        merged = merged.hint("rebalance", "batch_id")
         run_concurrently(
             spark,
             [

@@ -5,17 +5,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.config import SEED
+from reelcast.modeling.forests import RandomForestClassifier, RandomForestRegressor
 from reelcast.operators.integrity import DataError
 
 MIN_FOREST_DEPTH = 4
 MAX_FOREST_DEPTH = 10
 
+# Other learners make hundreds of light passes, in which a smaller partition is mostly overhead.
+MIN_ITERATIVE_PARTITION_ROWS = 12_000
+
 
 def forest_depth(rows: int) -> int:
     """The depth of a forest that names none: one level more for every tenfold of training rows.
@@ -59,6 +63,8 @@ class Candidate:
         settings = dict(self.settings)
         if "numTrees" in settings:
             settings.setdefault("maxDepth", forest_depth(rows))
+        else:
+            examples = examples.coalesce(math.ceil(rows / MIN_ITERATIVE_PARTITION_ROWS))
         if self.balanced or self.penalty is not None:
             mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
         if self.balanced:
@@ -75,7 +81,14 @@ class Candidate:
 
 
 _TO_CONVERGENCE = {"standardization": False, "maxIter": 2500, "tol": 1e-13}
-_FOREST = {"numTrees": 250, "minInstancesPerNode": 4, "featureSubsetStrategy": "0.8", "seed": SEED}
+_FOREST = {
+    "numTrees": 250,
+    "minInstancesPerNode": 4,
+    "featureSubsetStrategy": "0.8",
+    "seed": SEED,
+    # With few nodes per pass, their histograms stay in the processor's cache.
+    "maxMemoryInMB": 16,
+}
 _BOOSTING = {"maxIter": 180, "stepSize": 0.04, "maxDepth": 2, "seed": SEED}
 
 REGRESSORS = {

@@ -23,7 +23,7 @@ from reelcast.operators.lineage import checkpoint
 from reelcast.session import run_concurrently
 
 # Training partitions are large enough to outweigh their overhead and small enough to be cached.
-MIN_PARTITION_ROWS = 3_000
+MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 250_000
 
 

@@ -1,0 +1,34 @@
+"""Spark ML's random forests, without the cost of wrapping each of their trees for Python.
+
+PySpark finds a model's parameters by reading every attribute that is not a plain property. That
+includes the cached ``trees``, so each fit ends in some 70 calls to the JVM per tree, which hold up
+all the other fits of a study. The models here differ only in making ``trees`` a plain property.
+"""
+
+from pyspark.ml import classification, regression
+
+
+class RandomForestRegressionModel(regression.RandomForestRegressionModel):
+    """A fitted forest that wraps its trees only when asked for them."""
+
+    trees = property(regression.RandomForestRegressionModel.trees.func)
+
+
+class RandomForestClassificationModel(classification.RandomForestClassificationModel):
+    """A fitted forest that wraps its trees only when asked for them."""
+
+    trees = property(classification.RandomForestClassificationModel.trees.func)
+
+
+class RandomForestRegressor(regression.RandomForestRegressor):
+    """Spark ML's estimator of the same name."""
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return RandomForestRegressionModel(java_model)
+
+
+class RandomForestClassifier(classification.RandomForestClassifier):
+    """Spark ML's estimator of the same name."""
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return RandomForestClassificationModel(java_model)

@@ -1,83 +1,54 @@
-"""Aggregates over an entity's strictly earlier days."""
+"""The as-of aggregate: what had happened to an entity before a given day.
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-
-class Running(NamedTuple):
-    """An aggregate of one day's events, and the aggregate that combines such daily figures.
-
-    ``combine`` is given the daily figure and the day, which is null for a day without events.
-    """
-
-    daily: Column
-    combine: Callable[[Column, Column], Column]
+Most entities have few events, and one window over them answers all their probes in a single
+shuffle. A hot entity never meets in one task: its events are reduced to daily figures first, and
+the answers are joined back to the probes by entity and day.
+"""
 
+from collections.abc import Mapping, Sequence
 
-def running_sum(column: str) -> Running:
-    """The sum of the earlier values."""
-    return Running(F.sum(column), lambda figure, day: F.sum(figure))
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelcast.operators.groups import attach
+from reelcast.operators.running_median import RunningMedian, median_of, medians_before
+from reelcast.operators.running_totals import Running, earlier_days, totals_before
+from reelcast.operators.skew import split_hot
 
-def running_count(column: str) -> Running:
-    """The number of earlier non-null values."""
-    return Running(F.count(column), lambda figure, day: F.sum(figure))
+MAX_WINDOW_ROWS = 5_000
 
+Aggregates = Mapping[str, Running | RunningMedian]
 
-def running_max(column: str) -> Running:
-    """The greatest earlier value."""
-    return Running(F.max(column), lambda figure, day: F.max(figure))
 
+def aggregate_before(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """The probes whose entity has events on an earlier ``day``: ``event_count`` and aggregates.
 
-def running_last(column: str, tie_break: str) -> Running:
-    """The value, even a null one, of the event with the latest day and greatest ``tie_break``."""
-    return Running(F.max_by(column, tie_break), F.max_by)
+    A row is marked ``is_event``, ``is_probe`` or both, and only events may hold values to
+    aggregate. Entity and day must not be null. Last values and medians need a unique ``event_id``.
+    """
+    ordinary, hot = split_hot(rows, entity, MAX_WINDOW_ROWS)
+    answered = _by_window(ordinary, entity, aggregates)
+    return answered if hot is None else answered.unionByName(_by_day(hot, entity, aggregates))
 
 
-def earlier_days(entity: Sequence[str], day: str) -> WindowSpec:
-    """The entity's rows of earlier days. Rows of one day never see each other."""
+def _by_window(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    earlier = earlier_days(entity)
+    windowed = {name: spec.whole.over(earlier) for name, spec in aggregates.items()}
     return (
-        Window.partitionBy(*entity)
-        .orderBy(F.unix_date(day))
-        .rangeBetween(Window.unboundedPreceding, -1)
+        rows.withColumns({"event_count": F.count_if("is_event").over(earlier), **windowed})
+        .where("is_probe AND event_count > 0")
+        .withColumns({name: median_of(F.col(name)) for name in _of_kind(aggregates, RunningMedian)})
     )
 
 
-def aggregate_before(
-    events: DataFrame,
-    entity: Sequence[str],
-    day: str,
-    aggregates: Mapping[str, Running],
-    probes: DataFrame | None = None,
-) -> DataFrame:
-    """One row per entity and day that has earlier events: their ``event_count`` and aggregates.
+def _by_day(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    entity_day = [*entity, "day"]
+    answers = totals_before(rows, entity, _of_kind(aggregates, Running))
+    for name, spec in _of_kind(aggregates, RunningMedian).items():
+        medians = medians_before(rows, entity, spec).withColumnRenamed("median", name)
+        answers = answers.join(medians, entity_day)
+    return attach(rows.where("is_probe"), answers, entity_day)
 
-    The days are those of ``probes`` or, by default, of the events themselves. Events are reduced
-    to one row per entity and day before the window, so the calendar bounds the window's size
-    however many events an entity has.
-    """
-    rows = events.withColumns({"_is_event": F.lit(True), "_is_probe": F.lit(probes is None)})
-    if probes is not None:
-        asked = probes.select(*entity, day, F.lit(True).alias("_is_probe"))
-        rows = rows.unionByName(asked, allowMissingColumns=True)
-    daily = rows.groupBy(*entity, day).agg(
-        F.count("_is_event").alias("_events"),
-        F.bool_or("_is_probe").alias("_is_probe"),
-        *[spec.daily.alias(name) for name, spec in aggregates.items()],
-    )
 
-    earlier = earlier_days(entity, day)
-    event_day = F.when(F.col("_events") > 0, F.col(day))
-    combined = [
-        spec.combine(F.col(name), event_day).over(earlier).alias(name)
-        for name, spec in aggregates.items()
-    ]
-    event_count = F.sum("_events").over(earlier).alias("event_count")
-    return (
-        daily.select(*entity, day, "_is_probe", event_count, *combined)
-        .where(F.col("_is_probe") & (F.col("event_count") > 0))
-        .drop("_is_probe")
-    )
+def _of_kind(aggregates: Aggregates, kind: type) -> dict:
+    return {name: spec for name, spec in aggregates.items() if isinstance(spec, kind)}

@@ -18,9 +18,9 @@ def quantile_edges(
     rows: DataFrame, column: str, by: Sequence[str] = (), bands: int = QUARTILES
 ) -> DataFrame:
     """Per group, ``edges``: the ``bands + 1`` evenly spaced quantiles from least to greatest."""
-    quantiles = {f"_edge_{i}": Quantile(column, i / bands) for i in range(bands + 1)}
-    edges = summarize(rows, by, quantiles).select(*by, F.array(*quantiles).alias("edges"))
-    return lookup_table(edges)
+    inner = {f"_edge_{i}": Quantile(column, i / bands) for i in range(1, bands)}
+    edges = {"_least": F.min(column), **inner, "_greatest": F.max(column)}
+    return lookup_table(summarize(rows, by, edges).select(*by, F.array(*edges).alias("edges")))
 
 
 def inner_edges_below(value: Column, edges: Column, bands: int) -> Column:

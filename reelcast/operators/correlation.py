@@ -38,6 +38,7 @@ def spearman(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     )
     ranked = (
         attach(values.select(key, "column_no", "value"), ranks, ["column_no", "value"])
+        .repartition(key)
         .groupBy(key)
         .agg(
             *[

@@ -29,16 +29,23 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """The computed rows, marked for broadcast; None when they are too many or too large for it."""
+    head = rows.take(MAX_BROADCAST_ROWS + 1)
+    if len(head) > MAX_BROADCAST_ROWS:
+        return None
+    records = [row.asDict(recursive=True) for row in head]
+    table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
+    if table.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a usually small table once, to be joined to a large one.
+    """Compute a usually small table now, to be joined to a large one.
 
-    It is marked for broadcast only when its measured size allows that, which spares the large side
-    its shuffle. A bigger table is checkpointed and left to a shuffle join.
+    It is broadcast when its measured size allows that, which spares the large side its shuffle. A
+    bigger table is checkpointed and left to a shuffle join.
     """
-    head = rows.take(MAX_BROADCAST_ROWS + 1)
-    if len(head) <= MAX_BROADCAST_ROWS:
-        records = [row.asDict(recursive=True) for row in head]
-        table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
-        if table.nbytes <= MAX_BROADCAST_BYTES:
-            return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
-    return checkpoint(rows)
+    small = broadcast_if_small(rows)
+    return checkpoint(rows) if small is None else small

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelcast.functions.columns import named
 from reelcast.operators.groups import attach
 from reelcast.operators.lineage import checkpoint
 
@@ -29,31 +30,25 @@ def with_preceding_sums(
     )
     group = list(by) or ["_whole"]
     cell = ["_range", *group]
-    carry = {name: f"_carry_{name}" for name in weights}
+    earlier_rows = _preceding(cell, order)
+    sums = {name: F.zeroifnull(F.sum(term).over(earlier_rows)) for name, term in weights.items()}
 
-    earlier_ranges = (
-        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only the first group of a range can have begun earlier: at most one row per range remains.
-    carried = (
-        ranged.groupBy(*cell)
-        .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-        .select(*cell, *[F.sum(name).over(earlier_ranges).alias(carry[name]) for name in weights])
-        .dropna(how="all", subset=list(carry.values()))
-    )
+    if ranged.rdd.getNumPartitions() > 1:
+        carry = {f"_carry_{n}": F.sum(n).over(_preceding(group, ["_range"])) for n in weights}
+        # Only the first group of a range can have begun earlier: at most a row per range remains.
+        carried = (
+            ranged.groupBy(*cell)
+            .agg(*[F.sum(term).alias(name) for name, term in weights.items()])
+            .select(*cell, *named(carry))
+            .dropna(how="all", subset=list(carry))
+        )
+        ranged = attach(ranged, F.broadcast(carried), cell, "left")
+        sums = {name: own + F.zeroifnull(f"_carry_{name}") for name, own in sums.items()}
+    return ranged.select(*rows.columns, *named(sums))
 
-    earlier_rows = (
-        Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    sums = {
-        name: F.zeroifnull(F.sum(weight).over(earlier_rows)) + F.zeroifnull(carry[name])
-        for name, weight in weights.items()
-    }
-    return (
-        attach(ranged, F.broadcast(carried), cell, "left")
-        .withColumns(sums)
-        .select(*rows.columns, *weights)
-    )
+
+def _preceding(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_rank(

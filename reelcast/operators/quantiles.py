@@ -1,29 +1,29 @@
 """Exact quantiles per group, with a bounded number of values in any task.
 
 Spark's own ``percentile`` gathers every distinct value of a group in one task. Here only groups of
-at most ``MAX_SORTED_VALUES`` rows are sorted whole. For a larger group, sketches first narrow each
-quantile down to a bracket that is certain to hold it. The last pass counts the values below the
-bracket and sorts just those inside, so the result is exact and the large group is never shuffled.
+up to about ``MAX_SORTED_VALUES`` rows are sorted whole. For a larger group, sketches first narrow
+each quantile down to a bracket that is certain to hold it. The last pass counts the values below
+the bracket and sorts just those inside, so the result is exact and the group is never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.functions.numbers import whole_quotient
 from reelcast.operators.groups import attach
 from reelcast.operators.lineage import lookup_table
+from reelcast.operators.skew import hot_keys
 
 MAX_SORTED_VALUES = 100_000
 
 # A narrowing pass cuts the bracket into _SLICES even slices, each cut being off by at most half a
 # slice, and keeps the slices with the wanted positions and _MARGIN more on either side.
-_SLICES = 4096
+_SLICES = 2000
 _MARGIN = 2
-_KEPT_SHARE = (2 * _MARGIN + 3) / _SLICES
+_OPEN_BRACKET = "CAST(NULL AS struct<low: double, high: double>)"
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,6 @@ class Quantile:
     fraction: float
     interpolate: bool = True
 
-    def position(self, count: Column) -> tuple[Column, Column]:
-        """The whole and fractional part of the position, free of floating-point error."""
-        share = Fraction(str(self.fraction))
-        scaled = (count - 1) * share.numerator
-        remainder = scaled % share.denominator
-        return whole_quotient(scaled, share.denominator), remainder / share.denominator
-
 
 def median(column: str) -> Quantile:
     """The middle value, or the mean of the two middle values."""
@@ -56,114 +49,103 @@ def summarize(
 ) -> DataFrame:
     """Like ``groupBy(by).agg(...)``, where a measure is a Spark aggregate or an exact quantile.
 
-    The rows are read twice, and once more for each 500-fold that the largest group exceeds
+    The rows are read twice, and once more for each 280-fold that the largest group exceeds
     ``MAX_SORTED_VALUES``; checkpoint them first if they are costly to compute.
     """
-    quantiles = {name: spec for name, spec in measures.items() if isinstance(spec, Quantile)}
-    brackets = _find_brackets(rows, by, quantiles)
-    if brackets is None:
-        gathered = {name: _gather_all(spec) for name, spec in quantiles.items()}
-    else:
-        rows = attach(rows, brackets, by, "left")
-        gathered = {name: _gather_bracket(name, spec) for name, spec in quantiles.items()}
-    aggregates = [gathered.get(name, measure).alias(name) for name, measure in measures.items()]
-    picked = {name: _pick(F.col(name), spec) for name, spec in quantiles.items()}
-    return rows.groupBy(*by).agg(*aggregates).withColumns(picked)
-
-
-def _find_brackets(
-    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]
-) -> DataFrame | None:
-    """One row per oversized group with a bracket around each quantile; None without such groups."""
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    oversized = lookup_table(sizes.where(F.col("_size") > MAX_SORTED_VALUES))
-    if oversized.isEmpty():
-        return None
-
-    unbounded = F.lit(None).cast("struct<low: double, high: double>")
-    brackets = oversized.select(*by, *[unbounded.alias(_bracket(name)) for name in quantiles])
-    sketches = [_sketch_bracket(name, spec).alias(name) for name, spec in quantiles.items()]
-    narrowed = [
-        _narrow(F.col(name), spec).alias(_bracket(name)) for name, spec in quantiles.items()
+    searches = {
+        name: _Search(name, spec) for name, spec in measures.items() if isinstance(spec, Quantile)
+    }
+    with_brackets = _find_brackets(rows, by, list(searches.values()))
+    aggregates = [
+        searches[name].gather() if name in searches else measure.alias(name)
+        for name, measure in measures.items()
     ]
-    most_inside = oversized.agg(F.max("_size")).first()[0]
-    while most_inside > MAX_SORTED_VALUES:
-        sketched = attach(rows, brackets, by).groupBy(*by).agg(*sketches)
-        brackets = lookup_table(sketched.select(*by, *narrowed))
-        most_inside *= _KEPT_SHARE
-    return brackets
+    gathered = with_brackets(rows).groupBy(*by).agg(*aggregates)
+    picked = [searches[name].pick() if name in searches else name for name in measures]
+    return with_brackets(gathered).select(*by, *picked)
 
 
-def _bracket(name: str) -> str:
-    return f"_bracket_{name}"
+def _find_brackets(
+    rows: DataFrame, by: Sequence[str], searches: Sequence["_Search"]
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds each group's brackets to a table. Those of small groups stay open."""
+    brackets = None
+
+    def with_brackets(table: DataFrame) -> DataFrame:
+        if brackets is None:
+            return table.selectExpr("*", *[f"{_OPEN_BRACKET} AS {s.bracket}" for s in searches])
+        return attach(table, brackets, by, "left")
+
+    oversized = hot_keys(rows, by, MAX_SORTED_VALUES)
+    if oversized is None:
+        return with_brackets
+    large = attach(rows, oversized, by, "left_semi") if by else rows
+    while True:
+        sketched = with_brackets(large).groupBy(*by).agg(*[s.sketch() for s in searches])
+        left = F.array_max(F.array(*[s.values_left() for s in searches])).alias("_left")
+        brackets = lookup_table(
+            with_brackets(sketched).select(*by, left, *[s.narrow() for s in searches])
+        )
+        if brackets.where(F.col("_left") > MAX_SORTED_VALUES).isEmpty():
+            return with_brackets
 
 
-def _split_at_bracket(name: str, spec: Quantile) -> tuple[Column, list[Column]]:
-    """The value if it lies strictly inside the bracket, and the aggregates that place the bracket.
+class _Search:
+    """The expressions that find one quantile.
 
+    The column ``name`` holds a pass's aggregates: the group's ``total`` number of values, the
+    number at or ``below`` the bracket's low end, and a sketch or a list of those strictly inside.
     Copies of the two ends stay outside, so a value that fills half the group is merely counted. A
-    null end is open.
+    null end is open, and quantiles of one column with open brackets share their aggregates.
     """
-    value = F.col(spec.column).cast("double")
-    low, high = F.col(_bracket(name))["low"], F.col(_bracket(name))["high"]
-    inside = F.when((low.isNull() | (value > low)) & (high.isNull() | (value < high)), value)
-    return inside, [
-        F.count(value).alias("total"),
-        F.count_if(value <= low).alias("below"),
-        F.first(low).alias("low"),
-        F.first(high).alias("high"),
-    ]
-
-
-def _sketch_bracket(name: str, spec: Quantile) -> Column:
-    inside, placement = _split_at_bracket(name, spec)
-    shares = ",".join(str(cut / _SLICES) for cut in range(_SLICES + 1))
-    grid = F.split(F.lit(shares), ",").cast("array<double>")
-    cuts = F.percentile_approx(inside, grid, 2 * _SLICES)
-    return F.struct(*placement, F.count(inside).alias("inside"), cuts.alias("cuts"))
-
-
-def _narrow(sketch: Column, spec: Quantile) -> Column:
-    """The next bracket. An end whose cut would fall off the grid stays where it is."""
-    position, _ = spec.position(sketch["total"])
-    slices_per_value = F.try_divide(F.lit(_SLICES), sketch["inside"])
-    offset = position - sketch["below"]
-    first = F.floor((offset - 1) * slices_per_value) - _MARGIN
-    last = F.ceil((offset + 3) * slices_per_value) + _MARGIN
-    low = F.when(first >= 0, sketch["cuts"][F.least(first, F.lit(_SLICES))])
-    high = F.when(last <= _SLICES, sketch["cuts"][F.greatest(last, F.lit(0))])
-    return F.struct(
-        F.coalesce(low, sketch["low"]).alias("low"), F.coalesce(high, sketch["high"]).alias("high")
-    )
-
-
-def _gather_bracket(name: str, spec: Quantile) -> Column:
-    inside, placement = _split_at_bracket(name, spec)
-    return F.struct(*placement, F.sort_array(F.collect_list(inside)).alias("sorted"))
-
-
-def _gather_all(spec: Quantile) -> Column:
-    """The form of ``_gather_bracket`` for small groups, whose quantiles share one sorted list."""
-    value, no_end = F.col(spec.column).cast("double"), F.lit(None).cast("double")
-    return F.struct(
-        F.count(value).alias("total"),
-        F.lit(0).alias("below"),
-        no_end.alias("low"),
-        no_end.alias("high"),
-        F.sort_array(F.collect_list(value)).alias("sorted"),
-    )
-
-
-def _pick(gathered: Column, spec: Quantile) -> Column:
-    def value_at(position: Column) -> Column:
-        index = position - gathered["below"]
-        return (
-            F.when(index < 0, gathered["low"])
-            .when(index < F.size(gathered["sorted"]), gathered["sorted"][index])
-            .otherwise(gathered["high"])
-        )
 
-    position, weight = spec.position(gathered["total"])
-    lower, upper = value_at(position), value_at(position + 1)
-    between = lower + (upper - lower) * weight if spec.interpolate else upper
-    return F.when(weight == 0, lower).otherwise(between)
+    def __init__(self, name: str, spec: Quantile):
+        self.name, self.bracket, self._interpolate = name, f"_bracket_{name}", spec.interpolate
+        self._low, self._high = f"{self.bracket}.low", f"{self.bracket}.high"
+        value = f"CAST(`{spec.column}` AS double)"
+        self._inside = f"if({value} <= {self._low} OR {value} >= {self._high}, NULL, {value})"
+        self._counts = f"count({value}) AS total, count_if({value} <= {self._low}) AS below"
+
+        # Integer arithmetic keeps the wanted position free of floating-point error.
+        share = Fraction(spec.fraction).limit_denominator(10_000)
+        scaled = f"({name}.total - 1) * {share.numerator}"
+        self._offset = f"({scaled} DIV {share.denominator} - {name}.below)"
+        self._weight = f"({scaled} % {share.denominator} / {share.denominator})"
+
+    def sketch(self) -> Column:
+        shares = ",".join(str(cut / _SLICES) for cut in range(_SLICES + 1))
+        grid = f"CAST(split('{shares}', ',') AS array<double>)"
+        cuts = f"percentile_approx({self._inside}, {grid}, {2 * _SLICES})"
+        figures = f"{self._counts}, count({self._inside}) AS inside, {cuts} AS cuts"
+        return F.expr(f"struct({figures}) AS {self.name}")
+
+    def narrow(self) -> Column:
+        """The next bracket. An end whose cut would fall off the grid stays where it is."""
+        name, slices_per_value = self.name, f"try_divide({_SLICES}, {self.name}.inside)"
+        first = f"floor(({self._offset} - 1) * {slices_per_value}) - {_MARGIN}"
+        last = f"ceil(({self._offset} + 3) * {slices_per_value}) + {_MARGIN}"
+        low = f"get({name}.cuts, CAST(greatest(least({first}, {_SLICES}), -1) AS int))"
+        high = f"get({name}.cuts, CAST(least(greatest({last}, 0), {_SLICES + 1}) AS int))"
+        ends = f"coalesce({low}, {self._low}) AS low, coalesce({high}, {self._high}) AS high"
+        return F.expr(f"struct({ends}) AS {self.bracket}")
+
+    def values_left(self) -> Column:
+        """About how many values, at most, lie inside the next bracket."""
+        return F.expr(f"{self.name}.inside * {2 * _MARGIN + 3} / {_SLICES}")
+
+    def gather(self) -> Column:
+        values = f"sort_array(collect_list({self._inside}))"
+        return F.expr(f"struct({self._counts}, {values} AS sorted) AS {self.name}")
+
+    def pick(self) -> Column:
+        lower, upper = self._value_at(self._offset), self._value_at(f"{self._offset} + 1")
+        between = f"{lower} + ({upper} - {lower}) * {self._weight}" if self._interpolate else upper
+        return F.expr(f"if({self._weight} = 0, {lower}, {between}) AS {self.name}")
+
+    def _value_at(self, offset: str) -> str:
+        values = f"{self.name}.sorted"
+        return f"""CASE
+            WHEN {offset} < 0 THEN {self._low}
+            WHEN {offset} < size({values}) THEN {values}[{offset}]
+            ELSE {self._high}
+        END"""

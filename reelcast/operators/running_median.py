@@ -1,132 +1,121 @@
-"""The median of an entity's values from strictly earlier days.
+"""The median of a long entity's values from strictly earlier days.
 
 A median cannot be combined from daily figures, and sorting all earlier values for every day is
-quadratic and falls to one task. That is done only for entities of at most ``BLOCK_SIZE`` events.
+quadratic and falls to one task. So the events are numbered into slots by rising value, and each day
+searches for the slots of its two middle values from the top down: a step splits the search's range
+of slots ``FAN_OUT`` ways and picks a part from running daily counts.
 
-A longer entity's events are numbered into slots by rising value. Each day then searches for the
-slots of its two middle values from the top down: a step splits the search's range of slots
-``FAN_OUT`` ways and picks a part from running daily counts. The exact median takes blocks of
-``BLOCK_SIZE`` ranked events as slots and ends by sorting one block. The estimate takes the cells of
-a logarithmic grid, which needs neither ranks nor a sort.
+The exact median takes blocks of ``BLOCK_SIZE`` ranked events as slots and ends by sorting one
+block. The estimate takes the cells of a logarithmic grid, which needs neither ranks nor a sort.
 """
 
 import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numbers import whole_quotient
-from reelcast.operators.as_of import aggregate_before, earlier_days, running_sum
-from reelcast.operators.lineage import checkpoint, lookup_table
-from reelcast.operators.ordering import with_rank
+from reelcast.operators.lineage import checkpoint
+from reelcast.operators.ordering import with_preceding_sums
+from reelcast.operators.running_totals import earlier_days, running_sum, stack, totals_before
+from reelcast.operators.skew import prefilter
 
-BLOCK_SIZE = 4096
+BLOCK_SIZE = 1024
 FAN_OUT = 32
 
 
-def median_before(
-    events: DataFrame, probes: DataFrame | None = None, relative_error: float = 0.0
-) -> DataFrame:
-    """One row per ``entity`` and ``day`` that has earlier events: ``event_count`` and ``median``.
+class RunningMedian(NamedTuple):
+    """The median of the earlier values, which must not be null.
 
-    ``events`` has the non-null columns ``entity``, ``day``, ``value`` and a unique ``event_id``.
-    The days are those of ``probes`` or, by default, of the events. A ``relative_error`` above zero
-    lets the medians of long entities be off by that share, and needs positive values.
+    A ``relative_error`` above zero lets the medians of hot entities be off by that share, and needs
+    positive values.
     """
-    days = (events if probes is None else probes).select("entity", "day").distinct()
-    sizes = events.groupBy("entity").count()
-    long_entities = lookup_table(sizes.where(F.col("count") > BLOCK_SIZE).select("entity"))
-    if long_entities.isEmpty():
-        return _sorted_medians(events, days)
-
-    short = [rows.join(long_entities, "entity", "left_anti") for rows in (events, days)]
-    long = [rows.join(long_entities, "entity", "left_semi") for rows in (events, days)]
-    middles = _grid_middles(*long, relative_error) if relative_error else _exact_middles(*long)
-    searched = middles.groupBy("entity", "day", "event_count").agg(F.avg("value").alias("median"))
-    return _sorted_medians(*short).unionByName(searched)
-
-
-def _sorted_medians(events: DataFrame, days: DataFrame) -> DataFrame:
-    earlier, count = F.col("earlier"), F.size("earlier").cast("long")
-    middle_sum = earlier[whole_quotient(count - 1, 2)] + earlier[whole_quotient(count, 2)]
-    return _with_earlier_values(days, events, ["entity"]).select(
-        "entity", "day", count.alias("event_count"), (middle_sum / 2).alias("median")
-    )
 
+    column: str
+    relative_error: float = 0.0
 
-def _with_earlier_values(asked: DataFrame, events: DataFrame, block: list[str]) -> DataFrame:
-    """Add ``earlier``, the sorted earlier values of the row's block; drop rows that have none."""
-    stacked = asked.unionByName(events.select(*block, "day", "value"), allowMissingColumns=True)
-    return (
-        stacked.withColumn("earlier", F.collect_list("value").over(earlier_days(block, "day")))
-        .where(F.col("value").isNull() & (F.size("earlier") > 0))
-        .withColumn("earlier", F.sort_array("earlier"))
-    )
+    @property
+    def whole(self) -> Column:
+        """The aggregate for a short entity: its values, to be passed to ``median_of``."""
+        return F.collect_list(self.column)
 
 
-def _exact_middles(events: DataFrame, days: DataFrame) -> DataFrame:
-    ranked = with_rank(events, "rank", ["value", "event_id"], by=["entity"])
-    slot = whole_quotient(F.col("rank") - 1, BLOCK_SIZE).alias("slot")
-    slotted = checkpoint(ranked.select("entity", "day", "value", slot))
-    searches = _search_middles(slotted, days)
-    found = _with_earlier_values(searches, _searched_slots(slotted, searches), ["entity", "slot"])
-    return found.withColumn("value", F.col("earlier")[F.col("position")])
+def median_of(values: Column) -> Column:
+    """The median of a non-empty array."""
+    ordered, count = F.sort_array(values), F.size(values)
+    return (ordered[whole_quotient(count - 1, 2)] + ordered[whole_quotient(count, 2)]) / 2
 
 
-def _grid_middles(events: DataFrame, days: DataFrame, relative_error: float) -> DataFrame:
+def medians_before(rows: DataFrame, entity: Sequence[str], spec: RunningMedian) -> DataFrame:
+    """One row per entity and probed day that has earlier events, with their ``median``."""
+    value = F.col(spec.column).alias("value")
+    events = rows.where("is_event").select(*entity, "day", "event_id", value)
+    days = rows.where("is_probe").select(*entity, "day")
+    if spec.relative_error:
+        middles = _grid_middles(events, days, entity, spec.relative_error)
+    else:
+        middles = _exact_middles(events, days, entity)
+    return middles.groupBy(*entity, "day").agg(F.avg("value").alias("median"))
+
+
+def _exact_middles(events: DataFrame, days: DataFrame, entity: Sequence[str]) -> DataFrame:
+    ranked = with_preceding_sums(events, entity, ["value", "event_id"], {"below": F.lit(1)})
+    slot = whole_quotient(F.col("below"), BLOCK_SIZE).alias("slot")
+    slotted = checkpoint(ranked.select(*entity, "day", "value", slot))
+    searches, block = _search_middles(slotted, days, entity), [*entity, "slot"]
+    return (
+        searches.unionByName(prefilter(slotted, searches, block), allowMissingColumns=True)
+        .withColumn("earlier", F.collect_list("value").over(earlier_days(block)))
+        .where(F.isnotnull("position"))
+        .withColumn("value", F.sort_array("earlier")[F.col("position")])
+    )
+
+
+def _grid_middles(
+    events: DataFrame, days: DataFrame, entity: Sequence[str], relative_error: float
+) -> DataFrame:
     step = 2 * math.log1p(relative_error)
     slotted = events.withColumn("slot", F.rint(F.log("value") / step).cast("long"))
-    return _search_middles(slotted, days).withColumn("value", F.exp(F.col("slot") * step))
+    return _search_middles(slotted, days, entity).withColumn("value", F.exp(F.col("slot") * step))
 
 
-def _search_middles(slotted: DataFrame, days: DataFrame) -> DataFrame:
+def _search_middles(slotted: DataFrame, days: DataFrame, entity: Sequence[str]) -> DataFrame:
     """Two rows per day: each middle value's ``slot``, and its ``position`` in that slot so far."""
-    counts = checkpoint(slotted.groupBy("entity", "day", "slot").count())
-    first_slot, last_slot = counts.agg(F.min("slot"), F.max("slot")).first()
+    counts = checkpoint(slotted.groupBy(*entity, "day", "slot").count())
+    first_slot, last_slot = counts.agg(F.min("slot"), F.max("slot")).fillna(0).first()
     widths = [1]
     while widths[0] * FAN_OUT <= last_slot - first_slot:
         widths.insert(0, widths[0] * FAN_OUT)
 
-    totals = aggregate_before(counts, ["entity"], "day", {"total": running_sum("count")}, days)
     total = F.col("total")
     middles = F.array(whole_quotient(total - 1, 2), whole_quotient(total, 2))
-    searches = totals.select(
-        "entity",
-        "day",
-        total.alias("event_count"),
-        F.lit(0).cast("long").alias("slot"),
-        F.explode(middles).alias("position"),
+    searches = totals_before(stack(counts, days), entity, {"total": running_sum("count")}).select(
+        *entity, "day", F.lit(0).cast("long").alias("slot"), F.explode(middles).alias("position")
     )
     for width in widths:
         part = whole_quotient(F.col("slot") - first_slot, width)
         parts = counts.withColumns({"slot": whole_quotient(part, FAN_OUT), "part": part % FAN_OUT})
         if width != widths[0]:
-            parts = _searched_slots(parts, searches)
-        searches = checkpoint(_step_down(searches, parts))
+            # Medians stay close together, so most slots have no search in them.
+            parts = prefilter(parts, searches, [*entity, "slot"])
+        searches = checkpoint(_step_down(searches, parts, entity))
     return searches.withColumn("slot", F.col("slot") + first_slot)
 
 
-def _searched_slots(rows: DataFrame, searches: DataFrame) -> DataFrame:
-    """Drop the slots that no search is in: medians stay close together, so that is most of them."""
-    slots = lookup_table(searches.select("entity", "slot").distinct())
-    return rows.join(slots, ["entity", "slot"], "left_semi")
-
-
-def _step_down(searches: DataFrame, parts: DataFrame) -> DataFrame:
+def _step_down(searches: DataFrame, parts: DataFrame, entity: Sequence[str]) -> DataFrame:
     """Move each search into the part of its slot that holds its position."""
     through = [f"through_{part}" for part in range(FAN_OUT - 1)]
-    daily = parts.groupBy("entity", "slot", "day").agg(
-        *[
-            F.sum(F.when(F.col("part") <= part, F.col("count")).otherwise(0)).alias(name)
-            for part, name in enumerate(through)
-        ]
+    daily = parts.groupBy(*entity, "slot", "day").agg(
+        *[F.expr(f"sum(if(part <= {n}, count, 0)) AS {name}") for n, name in enumerate(through)]
     )
-    earlier = earlier_days(["entity", "slot"], "day")
+    earlier = earlier_days([*entity, "slot"])
     passed = F.filter("through", lambda events: events <= F.col("position"))
     return (
         searches.unionByName(daily, allowMissingColumns=True)
         .withColumn("through", F.array(*[F.sum(name).over(earlier) for name in through]))
-        .where(F.col("position").isNotNull())
+        .where(F.isnotnull("position"))
         .withColumns(
             {
                 "slot": F.col("slot") * FAN_OUT + F.size(passed),
