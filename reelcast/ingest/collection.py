@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcast.config import SCHEMA_VERSION
 from reelcast.ingest.merge import latest_records
-from reelcast.operators.groups import attach, keep_last
+from reelcast.operators.groups import attach, drop_copies, keep_last
 from reelcast.operators.lineage import checkpoint, local_table, lookup_table
 from reelcast.session import run_concurrently
 from reelcast.sources.text_formats import write_json
@@ -38,7 +38,8 @@ def is_supported() -> Column:
 def discovered_films(hits: DataFrame) -> DataFrame:
     """Each film once per extract of a supported ordering. The hits may be a stream."""
     usable = hits.where(F.col("film_id").isNotNull() & is_supported())
-    return usable.select(*EXTRACT, "film_id").dropDuplicates()
+    key = [*EXTRACT, "film_id"]
+    return drop_copies(usable.select(*key), key)
 
 
 def plan_extracts(hits: DataFrame) -> DataFrame:

@@ -97,6 +97,19 @@ def category_encoding(
 
     Nulls become the most frequent training category. One unseen in training has no indicator.
     """
+    is_seen = F.col("train_count") > 0
+    numbered = with_preceding_sums(
+        _category_counts(features, splits, inputs),
+        SPLIT_INPUT,
+        ["category"],
+        {"indicator_no": flag(is_seen)},
+    )
+    return numbered.withColumn("indicator_no", F.when(is_seen, F.col("indicator_no").cast("int")))
+
+
+def _category_counts(
+    features: DataFrame, splits: Sequence[Split], inputs: Sequence[str]
+) -> DataFrame:
     is_train = F.col("side") == TRAIN
     counts = checkpoint(
         with_sides(features, splits)
@@ -107,14 +120,13 @@ def category_encoding(
             F.count_if(~is_train).alias("validation_count"),
         )
     )
-    is_seen = F.col("train_count") > 0
     most_frequent = F.min_by("category", F.struct(-F.col("train_count"), "category"))
     fills = (
-        counts.where(is_seen & F.isnotnull("category"))
+        counts.where("train_count > 0 AND category IS NOT NULL")
         .groupBy(*SPLIT_INPUT)
         .agg(most_frequent.alias("fill"))
     )
-    filled = (
+    return (
         attach(counts, fills, SPLIT_INPUT)
         .withColumn("category", F.coalesce("category", "fill"))
         .groupBy(*SPLIT_INPUT, "category")
@@ -124,10 +136,6 @@ def category_encoding(
             F.bool_or(F.col("category") == F.col("fill")).alias("is_fill"),
         )
     )
-    numbered = with_preceding_sums(
-        filled, SPLIT_INPUT, ["category"], {"indicator_no": flag(is_seen)}
-    )
-    return numbered.withColumn("indicator_no", F.when(is_seen, F.col("indicator_no").cast("int")))
 
 
 class Scaling(NamedTuple):
@@ -215,9 +223,9 @@ def fit_preparations(
     def encodings() -> dict[tuple, Encoding]:
         if not categorical:
             return {}
-        rows = category_encoding(features, splits, categorical).dropna().collect()
+        rows = _category_counts(features, splits, categorical).where("train_count > 0").collect()
         fitted = {(r.train_end, r.feature): Encoding(r.category, []) for r in rows if r.is_fill}
-        for row in sorted(rows, key=lambda row: row.indicator_no):
+        for row in sorted(rows, key=lambda row: row.category):
             fitted[row.train_end, row.feature].categories.append(row.category)
         return fitted
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.config import HOLDOUT
 from reelcast.evaluation.errors import VERSION
+from reelcast.features.inputs import ALL_INPUTS
 from reelcast.features.static import with_static_features
 from reelcast.features.table import with_model_inputs
 from reelcast.functions.revenue import BUDGET, PREDICTED, REVENUE
@@ -22,8 +23,10 @@ from reelcast.sources.tables import load, table_path, write_table
 
 def stored_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films with their model inputs, built once and stored for the many passes of a fit."""
-    films = load(spark, data_dir, "films")
-    return write_table(with_model_inputs(films), work_folder(spark, "model_inputs"))
+    films = with_model_inputs(load(spark, data_dir, "films")).select(
+        "film_id", "title", "release_date", "genres", REVENUE, "profitable", *ALL_INPUTS
+    )
+    return write_table(films, work_folder(spark, "model_inputs"))
 
 
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Picking rows from groups and handing group figures back to the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,24 @@ def keep_last(
     return winners.select(*key, "_last.*", *winners.columns[len(key) + 1 :])
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one of the rows that share a key.
+
+    On a stream Spark would shuffle every copy to the key's one task, so each Arrow batch first
+    sheds its own copies.
+    """
+
+    def first_of_each_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({**{name: batch[name] for name in key}, "row": np.arange(len(batch))})
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(first_of_each_key, rows.schema)
+    return rows.dropDuplicates(list(key))
+
+
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to ``figures``, which holds one row per group. Null is a group like any other.
 

@@ -1,29 +1,27 @@
 """Exact quantiles per group, with a bounded number of values in any task.
 
 Spark's own ``percentile`` gathers every distinct value of a group in one task. Here only groups of
-up to about ``MAX_SORTED_VALUES`` rows are sorted whole. For a larger group, sketches first narrow
-each quantile down to a bracket that is certain to hold it. The last pass counts the values below
-the bracket and sorts just those inside, so the result is exact and the group is never shuffled.
+up to about ``MAX_SORTED_VALUES`` rows are sorted whole. A larger group is never shuffled: its
+values are counted in coarse cells, the counts show which cells hold the wanted positions, and only
+those cells are counted again, more finely, until each holds a single value.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.functions.columns import named
 from reelcast.operators.groups import attach
 from reelcast.operators.lineage import lookup_table
-from reelcast.operators.skew import hot_keys
+from reelcast.operators.skew import split_hot
 
 MAX_SORTED_VALUES = 100_000
 
-# A narrowing pass cuts the bracket into _SLICES even slices, each cut being off by at most half a
-# slice, and keeps the slices with the wanted positions and _MARGIN more on either side.
-_SLICES = 2000
-_MARGIN = 2
-_OPEN_BRACKET = "CAST(NULL AS struct<low: double, high: double>)"
+# The significant bits that the values of a cell share, pass by pass. A double has 53.
+_CELL_BITS = (9, 24, 39, 53)
 
 
 @dataclass(frozen=True)
@@ -38,6 +36,17 @@ class Quantile:
     fraction: float
     interpolate: bool = True
 
+    def place(self, count: str) -> tuple[str, str, str]:
+        """SQL for the positions on either side of the quantile, and the weight of the upper one.
+
+        Integer arithmetic keeps the positions free of floating-point error.
+        """
+        share = Fraction(self.fraction).limit_denominator(1_000_000)
+        scaled, parts = f"({count} - 1L) * {share.numerator}", share.denominator
+        upper = f"({scaled} + {parts - 1}) DIV {parts}"
+        lower = f"{scaled} DIV {parts}" if self.interpolate else upper
+        return lower, upper, f"{scaled} % {parts} / {parts}"
+
 
 def median(column: str) -> Quantile:
     """The middle value, or the mean of the two middle values."""
@@ -49,103 +58,88 @@ def summarize(
 ) -> DataFrame:
     """Like ``groupBy(by).agg(...)``, where a measure is a Spark aggregate or an exact quantile.
 
-    The rows are read twice, and once more for each 280-fold that the largest group exceeds
-    ``MAX_SORTED_VALUES``; checkpoint them first if they are costly to compute.
-    """
-    searches = {
-        name: _Search(name, spec) for name, spec in measures.items() if isinstance(spec, Quantile)
-    }
-    with_brackets = _find_brackets(rows, by, list(searches.values()))
-    aggregates = [
-        searches[name].gather() if name in searches else measure.alias(name)
-        for name, measure in measures.items()
-    ]
-    gathered = with_brackets(rows).groupBy(*by).agg(*aggregates)
-    picked = [searches[name].pick() if name in searches else name for name in measures]
-    return with_brackets(gathered).select(*by, *picked)
-
-
-def _find_brackets(
-    rows: DataFrame, by: Sequence[str], searches: Sequence["_Search"]
-) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds each group's brackets to a table. Those of small groups stay open."""
-    brackets = None
-
-    def with_brackets(table: DataFrame) -> DataFrame:
-        if brackets is None:
-            return table.selectExpr("*", *[f"{_OPEN_BRACKET} AS {s.bracket}" for s in searches])
-        return attach(table, brackets, by, "left")
-
-    oversized = hot_keys(rows, by, MAX_SORTED_VALUES)
-    if oversized is None:
-        return with_brackets
-    large = attach(rows, oversized, by, "left_semi") if by else rows
-    while True:
-        sketched = with_brackets(large).groupBy(*by).agg(*[s.sketch() for s in searches])
-        left = F.array_max(F.array(*[s.values_left() for s in searches])).alias("_left")
-        brackets = lookup_table(
-            with_brackets(sketched).select(*by, left, *[s.narrow() for s in searches])
-        )
-        if brackets.where(F.col("_left") > MAX_SORTED_VALUES).isEmpty():
-            return with_brackets
-
-
-class _Search:
-    """The expressions that find one quantile.
-
-    The column ``name`` holds a pass's aggregates: the group's ``total`` number of values, the
-    number at or ``below`` the bracket's low end, and a sketch or a list of those strictly inside.
-    Copies of the two ends stay outside, so a value that fills half the group is merely counted. A
-    null end is open, and quantiles of one column with open brackets share their aggregates.
+    The rows are read several times; checkpoint them first if they are costly to compute.
     """
+    quantiles = {name: spec for name, spec in measures.items() if isinstance(spec, Quantile)}
+    others = named({name: spec for name, spec in measures.items() if name not in quantiles})
+    ordinary, hot = split_hot(rows, by, MAX_SORTED_VALUES)
+
+    by_sorting = named({name: _by_sorting(spec) for name, spec in quantiles.items()})
+    summary = ordinary.groupBy(*by).agg(*others, *by_sorting)
+    if hot is not None:
+        large = _by_counting(hot, by, quantiles)
+        if others:
+            large = attach(hot.groupBy(*by).agg(*others), large, by, "left")
+        summary = summary.unionByName(large) if by else large
+    return summary.select(*by, *measures)
+
+
+def _between(lower: str, upper: str, weight: str) -> Column:
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({weight}))")
+
 
-    def __init__(self, name: str, spec: Quantile):
-        self.name, self.bracket, self._interpolate = name, f"_bracket_{name}", spec.interpolate
-        self._low, self._high = f"{self.bracket}.low", f"{self.bracket}.high"
-        value = f"CAST(`{spec.column}` AS double)"
-        self._inside = f"if({value} <= {self._low} OR {value} >= {self._high}, NULL, {value})"
-        self._counts = f"count({value}) AS total, count_if({value} <= {self._low}) AS below"
-
-        # Integer arithmetic keeps the wanted position free of floating-point error.
-        share = Fraction(spec.fraction).limit_denominator(10_000)
-        scaled = f"({name}.total - 1) * {share.numerator}"
-        self._offset = f"({scaled} DIV {share.denominator} - {name}.below)"
-        self._weight = f"({scaled} % {share.denominator} / {share.denominator})"
-
-    def sketch(self) -> Column:
-        shares = ",".join(str(cut / _SLICES) for cut in range(_SLICES + 1))
-        grid = f"CAST(split('{shares}', ',') AS array<double>)"
-        cuts = f"percentile_approx({self._inside}, {grid}, {2 * _SLICES})"
-        figures = f"{self._counts}, count({self._inside}) AS inside, {cuts} AS cuts"
-        return F.expr(f"struct({figures}) AS {self.name}")
-
-    def narrow(self) -> Column:
-        """The next bracket. An end whose cut would fall off the grid stays where it is."""
-        name, slices_per_value = self.name, f"try_divide({_SLICES}, {self.name}.inside)"
-        first = f"floor(({self._offset} - 1) * {slices_per_value}) - {_MARGIN}"
-        last = f"ceil(({self._offset} + 3) * {slices_per_value}) + {_MARGIN}"
-        low = f"get({name}.cuts, CAST(greatest(least({first}, {_SLICES}), -1) AS int))"
-        high = f"get({name}.cuts, CAST(least(greatest({last}, 0), {_SLICES + 1}) AS int))"
-        ends = f"coalesce({low}, {self._low}) AS low, coalesce({high}, {self._high}) AS high"
-        return F.expr(f"struct({ends}) AS {self.bracket}")
-
-    def values_left(self) -> Column:
-        """About how many values, at most, lie inside the next bracket."""
-        return F.expr(f"{self.name}.inside * {2 * _MARGIN + 3} / {_SLICES}")
-
-    def gather(self) -> Column:
-        values = f"sort_array(collect_list({self._inside}))"
-        return F.expr(f"struct({self._counts}, {values} AS sorted) AS {self.name}")
-
-    def pick(self) -> Column:
-        lower, upper = self._value_at(self._offset), self._value_at(f"{self._offset} + 1")
-        between = f"{lower} + ({upper} - {lower}) * {self._weight}" if self._interpolate else upper
-        return F.expr(f"if({self._weight} = 0, {lower}, {between}) AS {self.name}")
-
-    def _value_at(self, offset: str) -> str:
-        values = f"{self.name}.sorted"
-        return f"""CASE
-            WHEN {offset} < 0 THEN {self._low}
-            WHEN {offset} < size({values}) THEN {values}[{offset}]
-            ELSE {self._high}
-        END"""
+def _by_sorting(spec: Quantile) -> Column:
+    """An aggregate. All quantiles of one column share its list of values."""
+    values = f"sort_array(collect_list(CAST(`{spec.column}` AS double)))"
+    lower, upper, weight = spec.place(f"count(`{spec.column}`)")
+    return _between(f"get({values}, int({lower}))", f"get({values}, int({upper}))", weight)
+
+
+def _by_counting(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """One row of quantiles per group, from the few cells that hold a wanted position.
+
+    A cell has ``_count`` of a column's ``_total`` values, ranging from ``_low`` to ``_high``, and
+    ``_below`` values come before it. Nulls form a cell of their own that counts nothing.
+    """
+    columns = list(dict.fromkeys(spec.column for spec in quantiles.values()))
+    series = [*by, "_column"]
+    numbers = F.array(*[F.col(name).cast("double") for name in columns])
+    values = rows.select(*by, F.posexplode(numbers).alias("_column", "_value"))
+
+    wanted, answers = ["_count = 0"], {}
+    for name, spec in quantiles.items():
+        *positions, weight = spec.place("_total")
+        of_column = f"_column = {columns.index(spec.column)}"
+        holds = [f"{of_column} AND {at} - _below BETWEEN 0 AND _count - 1" for at in positions]
+        lower, upper = (f"max(_low) FILTER (WHERE {condition})" for condition in holds)
+        answers[name] = _between(lower, upper, f"max({weight}) FILTER (WHERE {of_column})")
+        wanted += holds
+    is_wanted = " OR ".join(wanted)
+
+    bits, *finer = _CELL_BITS
+    coarse = _count_cells(values, series, bits, F.lit(0))
+    total = F.sum("_count").over(Window.partitionBy(*series))
+    cells = lookup_table(coarse.withColumn("_total", total).where(is_wanted))
+
+    while not (mixed := cells.where("_low < _high")).isEmpty():
+        inside = attach(values.withColumn("_cell", _cell(bits)), mixed, [*series, "_cell"])
+        inside = inside.where("_value BETWEEN _low AND _high")
+        bits = finer.pop(-1 if mixed.where(f"_count > {MAX_SORTED_VALUES}").isEmpty() else 0)
+        parts = _count_cells(inside, [*series, "_below", "_total"], bits, F.col("_below"))
+        cells = lookup_table(cells.where("_low <=> _high").unionByName(parts.where(is_wanted)))
+    return cells.groupBy(*by).agg(*named(answers))
+
+
+def _count_cells(values: DataFrame, parent: Sequence[str], bits: int, start: Column) -> DataFrame:
+    """Cut each parent, which begins at position ``start``, into cells of the given precision."""
+    earlier = Window.partitionBy(*parent).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
+    figures = {"_count": F.count("_value"), "_low": F.min("_value"), "_high": F.max("_value")}
+    return (
+        values.groupBy(*parent, _cell(bits).alias("_cell"))
+        .agg(*named(figures))
+        .withColumn("_below", start + F.zeroifnull(F.sum("_count").over(earlier)))
+    )
+
+
+def _cell(bits: int) -> Column:
+    """The value rounded to that many significant bits by Veltkamp's splitting, which keeps order.
+
+    Values so large that this overflows share one cell per sign.
+    """
+    value = F.col("_value")
+    if bits == _CELL_BITS[-1]:
+        return value
+    scaled = value * (2.0 ** (_CELL_BITS[-1] - bits) + 1)
+    return F.nanvl(scaled - (scaled - value), value * float("inf"))

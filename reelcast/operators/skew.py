@@ -33,6 +33,8 @@ def split_hot(
     hot = hot_keys(rows, key, limit)
     if hot is None:
         return rows, None
+    if not key:
+        return rows.where(F.lit(False)), rows
     return attach(rows, hot, key, "left_anti"), attach(rows, hot, key, "left_semi")
 
 
