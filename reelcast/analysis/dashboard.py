@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.analysis.summaries import ROI
+from reelcast.analysis.summaries import ROI, genre_rows
 from reelcast.features.static import with_budget_category, with_static_features
 from reelcast.functions.numbers import is_finite
 from reelcast.functions.revenue import BUDGET, PREDICTED, REVENUE, is_blockbuster, return_on_budget
@@ -38,11 +38,21 @@ def with_display_title(films: DataFrame) -> DataFrame:
     )
 
 
+def genre_links(films: DataFrame) -> DataFrame:
+    """One row per film and listed genre, for filtering by genre."""
+    return genre_rows(films).select("film_id", "genre_no", "genre", "release_year", REVENUE)
+
+
+def newest_version(forecasts: DataFrame) -> DataFrame:
+    """The forecasts of the model version whose name sorts last."""
+    return forecasts.where(F.col("model_version") == forecasts.agg(F.max("model_version")).scalar())
+
+
 def explorer(films: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each film's results beside its forecast by the newest model version; null when unscored."""
-    newest = forecasts.agg(F.max("model_version")).scalar()
     predictions = (
-        forecasts.where((F.col("model_version") == newest) & is_finite(PREDICTED))
+        newest_version(forecasts)
+        .where(is_finite(PREDICTED))
         .groupBy("film_id")
         .agg(F.min(PREDICTED).alias(PREDICTED))
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.analysis import dashboard, estimates, quality, summaries
+from reelcast.analysis import dashboard, estimates, overview, quality, summaries
 from reelcast.analysis.findings import run_descriptive_report
-from reelcast.functions.revenue import REVENUE
+from reelcast.features.history import with_track_records
 from reelcast.session import work_folder
 from reelcast.sources.schemas import FILM_COLUMNS, FILMS
 from reelcast.sources.tables import load
@@ -69,10 +69,24 @@ def roi_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.return_boxes(load(spark, data_dir, "films"))
 
 
+def budget_revenue_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind a logarithmic scatter chart of budget against revenue by season."""
+    return overview.budget_revenue_grid(load(spark, data_dir, "films"))
+
+
+def financial_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, budget, return and profitability per release year and over all years."""
+    return overview.financial_indicators(load(spark, data_dir, "films"))
+
+
+def track_record_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's films had a franchise, director, company or cast track record."""
+    return overview.history_coverage(with_track_records(load(spark, data_dir, "films")))
+
+
 def film_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-to-many table of films and genres that dashboards filter on."""
-    rows = summaries.genre_rows(load(spark, data_dir, "films"))
-    return rows.select("film_id", "genre_no", "genre", "release_year", REVENUE)
+    return dashboard.genre_links(load(spark, data_dir, "films"))
 
 
 def display_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from reelcast.features.sql import (
     BUDGET_CATEGORIES,
+    FEATURE_TABLE,
     ROI,
     SEASON,
     STATIC_FEATURES,
@@ -190,3 +191,35 @@ SELECT film_id, title, release_year, primary_genre, budget_category, worldwide_r
 FROM films JOIN ({STATIC_FEATURES}) USING (film_id) JOIN ({BUDGET_CATEGORIES}) USING (film_id)
 WINDOW peers AS (PARTITION BY primary_genre, budget_category)
 """
+
+FINANCIAL_INDICATORS = f"""
+SELECT coalesce(year::VARCHAR, 'all') AS release_period, count(*) AS movie_count,
+    count(budget_usd) AS budgeted_movie_count,
+    count(*) FILTER (worldwide_revenue_usd > 4e8) AS blockbuster_count,
+    sum(worldwide_revenue_usd) AS total_revenue_usd, sum(budget_usd) AS total_budget_usd,
+    {_MEDIAN_REVENUE}, median(budget_usd) AS median_budget_usd, {_RESULTS}
+FROM (SELECT *, year(release_date) AS year FROM films) GROUP BY ROLLUP (year)
+"""
+
+BUDGET_REVENUE_GRID = f"""
+SELECT release_season, 10 ** (x / 8) AS budget_from_usd, 10 ** ((x + 1) / 8) AS budget_to_usd,
+    10 ** (y / 8) AS revenue_from_usd, 10 ** ((y + 1) / 8) AS revenue_to_usd,
+    count(*) AS movie_count
+FROM (
+    SELECT {SEASON} AS release_season, floor(8 * log10(budget_usd)) AS x,
+        floor(8 * log10(worldwide_revenue_usd)) AS y
+    FROM films WHERE budget_usd IS NOT NULL
+)
+GROUP BY release_season, x, y
+"""
+
+HISTORY_COVERAGE = f"""
+SELECT release_year, replace(input, '_previous_movie_count', '') AS role, count(*) AS movie_count,
+    count(*) FILTER (earlier > 0) AS with_record_count,
+    with_record_count / movie_count AS with_record_rate, avg(earlier) AS mean_earlier_films
+FROM (
+    UNPIVOT (SELECT release_year, COLUMNS('previous_movie_count') FROM ({FEATURE_TABLE}))
+    ON COLUMNS('previous_movie_count') INTO NAME input VALUE earlier
+)
+GROUP BY release_year, input
+"""

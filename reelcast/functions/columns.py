@@ -1,10 +1,27 @@
-"""Helpers for lists of columns."""
+"""Helpers for building columns."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def array_of(names: Iterable[str], element_type: str) -> Column:
+    """The named columns as one array; a value that does not fit the type is null."""
+    elements = ", ".join(f"try_cast(`{name}` AS {element_type})" for name in names)
+    return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A nested Python value, such as a model's parameters, as a single literal.
+
+    Looping over such a literal keeps a plan small. One expression per parameter would compile into
+    a method too long for the JVM to optimise.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type)

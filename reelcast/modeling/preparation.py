@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelcast.config import ALL_SPLITS, Split
 from reelcast.features.inputs import CATEGORICAL_INPUTS, PRODUCTION_INPUTS
+from reelcast.functions.columns import array_of, constant
 from reelcast.functions.numbers import flag
 from reelcast.modeling.splits import TRAIN, with_sides
 from reelcast.operators.groups import attach
@@ -28,6 +29,7 @@ SPLIT_INPUT = ["train_end", "feature"]
 # Sums of doubles vary in their last bits with row order. Rounding the prepared values keeps equal
 # inputs equal, so that trees see the same split candidates on every run.
 _ROUNDING_SCALE = 1e10
+_SCALINGS = "array<struct<fill double, center double, spread double>>"
 
 
 def numeric_scaling(
@@ -183,30 +185,23 @@ class Preparation:
         indicators = [name for name, known in self.encodings.items() for _ in known.categories]
         return [*self.scalings, *indicators]
 
-    def numbers(self) -> Column:
-        """The array of filled and scaled numeric inputs."""
-        scaled = (
-            f"rint((coalesce(`{name}`, {fill!r}D) - ({center!r}D)) / {spread!r}D"
-            f" * {_ROUNDING_SCALE}D) / {_ROUNDING_SCALE}D"
-            for name, (fill, center, spread) in self.scalings.items()
-        )
-        return F.expr(f"array({', '.join(scaled)})").cast("array<double>")
-
-    def category_numbers(self) -> dict[str, Column]:
-        """Per categorical input, the filled value's place among the known ones; 0 when unseen."""
-        return {
-            name: F.array_position(F.lit(categories), F.coalesce(name, F.lit(fill)))
-            for name, (fill, categories) in self.encodings.items()
-        }
-
     def vector(self) -> Column:
         """The prepared vector. An unseen category is 0 in all indicators of its input."""
-        indicators = []
-        for name, number in self.category_numbers().items():
-            count = len(self.encodings[name].categories)
-            marked = F.array_insert(F.array_repeat(F.lit(0.0), count), number.cast("int") + 1, 1.0)
-            indicators.append(F.slice(marked, 2, count))
-        return array_to_vector(F.concat(self.numbers(), *indicators))
+        scalings = constant([scaling._asdict() for scaling in self.scalings.values()], _SCALINGS)
+        numbers = F.zip_with(array_of(self.scalings, "double"), scalings, _scaled)
+        indicators = [_indicators(name, encoding) for name, encoding in self.encodings.items()]
+        return array_to_vector(F.concat(numbers, *indicators))
+
+
+def _scaled(value: Column, scaling: Column) -> Column:
+    standard = (F.coalesce(value, scaling["fill"]) - scaling["center"]) / scaling["spread"]
+    return F.rint(standard * _ROUNDING_SCALE) / _ROUNDING_SCALE
+
+
+def _indicators(name: str, encoding: Encoding) -> Column:
+    filled = F.coalesce(name, F.lit(encoding.fill))
+    known = constant(encoding.categories, "array<string>")
+    return F.transform(known, lambda category: (category == filled).cast("double"))
 
 
 def fit_preparations(

@@ -1,11 +1,12 @@
 """Rank correlation with missing values deleted pair by pair."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.functions.columns import constant
 from reelcast.operators.groups import attach
 from reelcast.operators.ordering import with_preceding_sums
 
@@ -18,55 +19,56 @@ def spearman(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     which gives it one rank per partner. ``key`` must be unique.
     """
     indexes = range(len(columns))
-    values = rows.select(
+    pairs = list(product(indexes, repeat=2))
+    marked = rows.select(
         key,
-        *[F.col(name).isNotNull().alias(f"has_{i}") for i, name in enumerate(columns)],
-        F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias(
-            "column_no", "value"
-        ),
-    ).where(F.col("value").isNotNull())
-
-    ties = values.groupBy("column_no", "value").agg(
-        *[F.count_if(f"has_{i}").alias(f"ties_{i}") for i in indexes]
-    )
-    ranks = with_preceding_sums(
-        ties, ["column_no"], ["value"], {f"below_{i}": F.col(f"ties_{i}") for i in indexes}
-    ).select(
-        "column_no",
-        "value",
-        *[(F.col(f"below_{i}") + (F.col(f"ties_{i}") + 1) / 2).alias(f"rank_{i}") for i in indexes],
+        *[F.isnotnull(name).alias(f"has_{b}") for b, name in enumerate(columns)],
+        F.array(*[F.col(name).cast("double") for name in columns]).alias("numbers"),
     )
+    in_both = [[F.expr(f"count_if(has_{a} AND has_{b})") for b in indexes] for a in indexes]
+    pair_counts = list(marked.agg(*[F.array(*counts) for counts in in_both]).first())
+
+    values = marked.select("*", F.posexplode("numbers").alias("column_no", "value"))
+    values = values.where(F.isnotnull("value"))
+    ranks = _centred_ranks(values, pair_counts)
+    side_by_side = [f"sum(if(column_no = {a}, rank_{b}, NULL)) AS rank_{a}_{b}" for a, b in pairs]
     ranked = (
         attach(values.select(key, "column_no", "value"), ranks, ["column_no", "value"])
         .repartition(key)
         .groupBy(key)
-        .agg(
-            *[
-                F.max(F.when(F.col("column_no") == a, F.col(f"rank_{b}"))).alias(f"rank_{a}_{b}")
-                for a in indexes
-                for b in indexes
-            ]
-        )
+        .agg(*map(F.expr, side_by_side))
     )
+    matrix = [
+        F.struct(
+            F.lit(columns[a]).alias("feature_a"),
+            F.lit(columns[b]).alias("feature_b"),
+            F.lit(pair_counts[a][b]).cast("long").alias("pair_count"),
+            _coefficient(min(a, b), max(a, b)).alias("spearman"),
+        )
+        for a, b in pairs
+    ]
+    return ranked.agg(F.array(*matrix).alias("matrix")).select(F.inline("matrix"))
+
 
-    pairs = [_correlate(columns, a, b) for a, b in combinations_with_replacement(indexes, 2)]
-    triangle = ranked.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-    both_orders = F.array_distinct(F.array("names", F.reverse("names")))
-    return triangle.withColumn("names", F.explode(both_orders)).select(
-        F.col("names")[0].alias("feature_a"),
-        F.col("names")[1].alias("feature_b"),
-        "pair_count",
-        "spearman",
+def _centred_ranks(values: DataFrame, pair_counts: Sequence[Sequence[int]]) -> DataFrame:
+    """Per distinct value of a column, its rank minus the mean rank for each partner column."""
+    partners = range(len(pair_counts))
+    ties = values.groupBy("column_no", "value").agg(
+        *[F.count_if(f"has_{b}").alias(f"ties_{b}") for b in partners]
+    )
+    below = {f"below_{b}": F.col(f"ties_{b}") for b in partners}
+    ranks = [f"below_{b} + (ties_{b} - totals[column_no][{b}]) / 2 AS rank_{b}" for b in partners]
+    return (
+        with_preceding_sums(ties, ["column_no"], ["value"], below)
+        .withColumn("totals", constant(pair_counts, "array<array<bigint>>"))
+        .selectExpr("column_no", "value", *ranks)
     )
 
 
-def _correlate(columns: Sequence[str], a: int, b: int) -> Column:
-    """Pearson's coefficient of two rank columns; null where ``corr`` would divide by zero."""
-    x, y = F.col(f"rank_{a}_{b}"), F.col(f"rank_{b}_{a}")
-    coefficient = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-    return F.struct(
-        F.lit([columns[a], columns[b]]).alias("names"),
-        F.regr_count(y, x).alias("pair_count"),
-        (F.signum(coefficient) if a == b else bounded).alias("spearman"),
-    )
+def _coefficient(a: int, b: int) -> Column:
+    """Aggregate: Pearson's coefficient of two centred rank columns; null when one is constant."""
+    x, y = f"rank_{a}_{b}", f"rank_{b}_{a}"
+    x_squares = f"sum(if(isnull({y}), NULL, {x} * {x}))"
+    y_squares = f"sum(if(isnull({x}), NULL, {y} * {y}))"
+    ratio = f"try_divide(sum({x} * {y}), sqrt({x_squares} * {y_squares}))"
+    return F.expr(f"if(abs({ratio}) > 1, signum({ratio}), {ratio})")

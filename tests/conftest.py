@@ -4,12 +4,18 @@ import os
 
 import pytest
 
+from reelcast.features.table import run_feature_build
+from reelcast.modeling.candidates import CLASSIFIERS, REGRESSORS
+from reelcast.modeling.training import TrainingPlan
 from reelcast.session import build_session
+from tests.made_up import made_up_films
+from tests.support import film_table
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -24,6 +30,24 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def features(spark, tmp_path_factory):
+    """The stored feature table of 900 made-up films."""
+    films = film_table(spark, *made_up_films(900))
+    return run_feature_build(films, str(tmp_path_factory.mktemp("features"))).coalesce(2)
+
+
+@pytest.fixture(scope="session")
+def quick_plan():
+    """The production protocol with few trees."""
+    fewer = {"random_forest": {"numTrees": 10}, "gradient_boosting": {"maxIter": 4}}
+    regressors, classifiers = (
+        {name: candidate.with_settings(**fewer.get(name, {})) for name, candidate in full.items()}
+        for full in (REGRESSORS, CLASSIFIERS)
+    )
+    return TrainingPlan(regressors=regressors, classifiers=classifiers)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -1,7 +1,11 @@
 """Builders of made-up rows, and comparisons that allow for floating-point noise."""
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -44,6 +48,15 @@ def raw_extracts(spark: SparkSession, records: Sequence[dict], days: dict[str, i
     return RawExtracts(record_table(spark, *records), local_table(spark, files, listing))
 
 
+def request_table(spark: SparkSession, deliveries: Iterable[tuple[int, object]]) -> DataFrame:
+    """Scoring requests from ids and payloads. A dict or a list is written as JSON."""
+    rows = [
+        (key, datetime(2026, 1, 1), json.dumps(body) if isinstance(body, dict | list) else body)
+        for key, body in deliveries
+    ]
+    return table(spark, schemas.SCORE_REQUESTS, rows)
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Tuples as a DataFrame with a flat schema."""
     names = [column.split()[0] for column in schema.split(",")]
@@ -58,6 +71,30 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def _newest_parts(path: str) -> list[str]:
+    newest = max(marker.parent for marker in Path(path).glob("v*/_SUCCESS"))
+    return [part.read_text() for part in sorted(newest.glob("part-*"))]
+
+
+def written_text(path: str) -> str:
+    """The text of a written CSV or JSON output, read without Spark."""
+    return "".join(_newest_parts(path))
+
+
+def csv_rows(path: str) -> list[dict]:
+    return [row for part in _newest_parts(path) for row in csv.DictReader(io.StringIO(part))]
+
+
+def json_rows(path: str) -> list[dict]:
+    return [json.loads(line) for line in written_text(path).splitlines()]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
