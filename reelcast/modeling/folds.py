@@ -115,8 +115,11 @@ def prepare_folds(
 
     def prepare(split: Split) -> Fold:
         train_rows, validation_rows, top_revenue = sizes[split.train_end]
+        slots = preparations[split].slots()
+        if not slots:
+            raise DataError(f"The training films of split {split.name} differ in no input.")
         # With the vector's size on record, Spark ML needs no job to find it out for every fit.
-        size = {"ml_attr": {"num_attrs": len(preparations[split].slots())}}
+        size = {"ml_attr": {"num_attrs": len(slots)}}
         vector = preparations[split].vector().alias("features", metadata=size)
         prepared = features.select("*", vector)
         year = F.year("release_date")

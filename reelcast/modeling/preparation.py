@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelcast.config import ALL_SPLITS, Split
 from reelcast.features.inputs import CATEGORICAL_INPUTS, PRODUCTION_INPUTS
 from reelcast.functions.columns import array_of, constant
-from reelcast.functions.numbers import flag
+from reelcast.functions.numbers import flag, is_true
 from reelcast.modeling.splits import TRAIN, with_sides
 from reelcast.operators.groups import attach
 from reelcast.operators.lineage import checkpoint
@@ -39,7 +39,8 @@ def numeric_scaling(
 ) -> DataFrame:
     """Per split and numeric input: the median fill, the scaling, and their effect on validation.
 
-    The moments after filling follow from those before it, so filled values are never computed.
+    ``varies`` tells whether the training films differ in the input at all. The moments after
+    filling follow from those before it, so filled values are never computed.
     """
     numeric = [name for name in inputs if name not in CATEGORICAL_INPUTS]
     is_train = F.col("side") == TRAIN
@@ -80,6 +81,7 @@ def numeric_scaling(
         .withColumn("spread", F.when(varies, F.sqrt(mean_square("train"))).otherwise(1.0))
         .select(
             *SPLIT_INPUT,
+            is_true(varies).alias("varies"),
             "train_nulls",
             "fill_value",
             "center",
@@ -207,12 +209,18 @@ def _indicators(name: str, encoding: Encoding) -> Column:
 def fit_preparations(
     features: DataFrame, splits: Sequence[Split], inputs: Sequence[str]
 ) -> dict[Split, Preparation]:
-    """Fit the preparation of every split. Only the fitted parameters leave the executors."""
+    """Fit the preparation of every split. Only the fitted parameters leave the executors.
+
+    An input that is the same for all training films gets no slot. No model could learn from it, and
+    it would make Spark swap its exact least-squares solver for an iterative one.
+    """
     categorical = [name for name in inputs if name in CATEGORICAL_INPUTS]
     numeric = [name for name in inputs if name not in CATEGORICAL_INPUTS]
 
     def scalings() -> dict[tuple, Scaling]:
-        rows = numeric_scaling(features, splits, numeric).collect() if numeric else []
+        if not numeric:
+            return {}
+        rows = numeric_scaling(features, splits, numeric).where("varies").collect()
         return {(r.train_end, r.feature): Scaling(r.fill_value, r.center, r.spread) for r in rows}
 
     def encodings() -> dict[tuple, Encoding]:
@@ -222,7 +230,7 @@ def fit_preparations(
         fitted = {(r.train_end, r.feature): Encoding(r.category, []) for r in rows if r.is_fill}
         for row in sorted(rows, key=lambda row: row.category):
             fitted[row.train_end, row.feature].categories.append(row.category)
-        return fitted
+        return {key: encoding for key, encoding in fitted.items() if len(encoding.categories) > 1}
 
     def of_split(fitted: dict, split: Split) -> dict:
         keys = [(split.train_end, name) for name in inputs]

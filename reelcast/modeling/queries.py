@@ -49,7 +49,7 @@ def median_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's median filling and scaling of the numeric inputs."""
-    return preparation.numeric_scaling(stored_inputs(spark, data_dir))
+    return preparation.numeric_scaling(stored_inputs(spark, data_dir)).drop("varies")
 
 
 def fold_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

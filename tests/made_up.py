@@ -39,8 +39,8 @@ def made_up_films(count: int, seed: int = 1) -> list[dict]:
 
     films = []
     for number in range(count):
-        budget = float(round(math.exp(chance.gauss(17.5, 1.4)), -5) + 100_000)
-        revenue = float(round(budget * math.exp(chance.gauss(0.4, 0.7))))
+        budget = round(10 ** chance.uniform(6.5, 8.6), -5)
+        revenue = float(round(budget * math.exp(chance.gauss(0.3, 0.5))))
         budget = maybe(budget)
         companies, cast = listed(12), listed(40)
         films.append(

@@ -205,6 +205,6 @@ def test_evaluation_keeps_damaged_rows_and_includes_upper_band_edges(spark, fold
 
 def test_results_table_skips_broken_documents_and_absent_sections(spark):
     text = json.dumps({"classification": {"cULT hit": {"threshold": 0.5, "test": {"F1": 0.25}}}})
-    reports = table(spark, "run_id int, metrics_json string", [(1, text), (2, text[:-1]), (3, "{}")])
+    reports = table(spark, "run_id int, metrics_json string", enumerate(["{}", text, text[:-1]]))
     flat = results.flatten_metrics(reports).select("run_id", "task", "f1_pct", "threshold", "r2")
     assert flat.collect() == [(1, "Cult hit", 25, 0.5, None)]

@@ -63,7 +63,8 @@ def column(rows, name):
 
 def test_ridge_equals_the_closed_form(odd_features, fold):
     films, trains, inputs = prepared_by_pandas(odd_features)
-    assert column(fold.validation, "features") == pytest.approx(inputs[~trains], abs=1e-9)
+    varying = inputs[:, np.ptp(inputs[trains], axis=0) > 0]
+    assert column(fold.validation, "features") == pytest.approx(varying[~trains], abs=1e-9)
 
     weights = brute_force.ridge(inputs[trains], np.log1p(films[REVENUE][trains]), penalty=10)
     expected = brute_force.with_intercept(inputs[~trains]) @ weights
@@ -77,7 +78,8 @@ def test_balanced_logistic_regression_reaches_the_optimum(odd_features):
     known = labelled(odd_features, PROFITABILITY)
     films, trains, inputs = prepared_by_pandas(known)
     labels = films["profitable"][trains].to_numpy()
-    weights = brute_force.logistic(inputs[trains], labels, len(labels) / 2 / np.bincount(labels)[labels])
+    balance = len(labels) / 2 / np.bincount(labels)[labels]
+    weights = brute_force.logistic(inputs[trains], labels, balance)
     expected = brute_force.sigmoid(brute_force.with_intercept(inputs[~trains]) @ weights)
 
     (fold,) = prepare_folds(known, [HOLDOUT])
@@ -151,8 +153,9 @@ def test_importance_equals_shuffling_by_hand_on_average(fold):
         vectors[:, 0] = chance.permutation(vectors[:, 0])
         shuffled += zip(vectors.tolist(), actual.tolist())
     rows = fold.validation.sparkSession.createDataFrame(shuffled, ["inputs", REVENUE])
-    by_hand = replace(fold, validation=rows.withColumn("features", array_to_vector(F.col("inputs"))))
-    error = by_hand.forecast(model.model).agg(F.avg(F.abs(F.col(PREDICTED) - F.col(REVENUE))))
+    rows = rows.withColumn("features", array_to_vector(F.col("inputs")))
+    by_hand = replace(fold, validation=rows).forecast(model.model)
+    error = by_hand.agg(F.avg(F.abs(F.col(PREDICTED) - F.col(REVENUE))))
     assert found[BUDGET].base_mae_usd == pytest.approx(base)
     assert found[BUDGET].mae_increase_usd_mean == pytest.approx(error.first()[0] - base, rel=0.25)
 

@@ -1,4 +1,4 @@
-"""Each stream is fed in parts, stopped and made to replay a batch, and must equal its batch form."""
+"""Each stream is fed in parts, stopped and made to replay a batch, which must change nothing."""
 
 from datetime import datetime
 from pathlib import Path
@@ -59,7 +59,7 @@ def stored(spark, output_dir):
 
 @pytest.fixture
 def record_deliveries(spark):
-    first = [record(1, "b", 0), record(2, "b", 1), record(3, "b", 2, revenue=0.0), record(4, "b", 3)]
+    first = [record(1, "b"), record(2, "b", 1), record(3, "b", 2, revenue=0.0), record(4, "b", 3)]
     late = [record(1, "a", 0, title="Outdated"), record(3, "a", 1), record(None, "a", 2)]
     newer = [record(2, "c", 0, revenue=0.0), record(4, "c", 1, title="Revised"), record(5, "c", 2)]
     return [record_table(spark, *first), record_table(spark, *late, *newer)]
@@ -124,10 +124,15 @@ def test_late_request_revises_its_day(spark, deliver, request_deliveries):
 
 
 def test_each_request_is_answered_exactly_once(spark, deliver, request_deliveries, folder):
-    write_table(artifact_table(spark, linear_run(1)), f"{folder}/models")
-    output = deliver(jobs.answer_requests, request_deliveries, film_table(spark), f"{folder}/models")
+    models = f"{folder}/models"
+    write_table(artifact_table(spark, linear_run(1)), models)
+    output = deliver(jobs.answer_requests, request_deliveries, film_table(spark), models)
     answers = jobs.read_answers(spark, output).select("request_id", "status", F.rint(PREDICTED))
-    assert sorted(answers.collect()) == [(1, "accepted", 19), (2, "bad_json", None), (3, "accepted", 0)]
+    assert sorted(answers.collect()) == [
+        (1, "accepted", 19),
+        (2, "bad_json", None),
+        (3, "accepted", 0),
+    ]
 
 
 def test_faulty_models_stop_the_stream_from_starting(spark, folder):

@@ -22,7 +22,7 @@ SMALL_FOREST = STUDY_FOREST.with_settings(numTrees=8)
 
 def test_experiments_cover_every_group_and_input():
     assert len(ALL_EXPERIMENTS) == 46
-    assert [len(inputs) for inputs in GROUP_EXPERIMENTS.values()] == [38, 35, 13, 30, 33, 34, 33, 14]
+    assert list(map(len, GROUP_EXPERIMENTS.values())) == [38, 35, 13, 30, 33, 34, 33, 14]
 
 
 def test_ablation_finds_the_input_that_matters(features, folder):
@@ -31,8 +31,9 @@ def test_ablation_finds_the_input_that_matters(features, folder):
         "without_is_sequel": ALL_EXPERIMENTS["without_is_sequel"],
     }
     summary = by_key(run_ablation(features, folder, experiments, SMALL_FOREST), "experiment")
-    assert summary["full_model"].mae_change_usd == 0
-    assert summary["calendar_only"].mae_change_usd > abs(summary["without_is_sequel"].mae_change_usd)
+    change = {name: row.mae_change_usd for name, row in summary.items()}
+    assert change["full_model"] == 0
+    assert change["calendar_only"] > abs(change["without_is_sequel"])
 
     per_fold = csv_rows(f"{folder}/feature_ablation_results")
     judged = features.where("release_year BETWEEN 2016 AND 2021").count()
@@ -52,7 +53,7 @@ def test_stability_never_reads_the_test_years(features, folder):
     assert_same_rows(results, without.collect())
 
 
-def test_comparison_ranks_by_the_folds_and_records_its_settings(spark, features, quick_plan, folder):
+def test_comparison_ranks_by_folds_and_records_its_settings(spark, features, quick_plan, folder):
     names = ["ridge", "random_forest"]
     summary = run_comparison(features, folder, names, quick_plan.regressors)
     ranked = summary.orderBy("mean_rolling_mae_usd").collect()
