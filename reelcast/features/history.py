@@ -6,6 +6,7 @@ entity's links together, and one brings them back to their films.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -182,9 +183,10 @@ def _earlier_results(
 
 def current_track_records(films: DataFrame) -> DataFrame:
     """Every entity's record over all of its films. The films may be a stream."""
-    latest = F.max(F.struct("release_date", "film_id", REVENUE, "profitable"))
+    # Date and id as one number: comparing a struct would turn the hash aggregate into a sort.
+    recency = F.unix_date("release_date") * F.lit(Decimal(2**64)) + F.col("film_id")
     return (
-        entity_links(films)
+        entity_links(films.withColumn("recency", recency))
         .groupBy("entity_type", "entity_key")
         .agg(
             F.count("*").alias("movie_count"),
@@ -192,8 +194,8 @@ def current_track_records(films: DataFrame) -> DataFrame:
             F.max(REVENUE).alias("max_revenue"),
             F.avg("profitable").alias("success_rate"),
             F.avg("vote_average").alias("avg_rating"),
-            latest["release_date"].alias("last_release_date"),
-            latest[REVENUE].alias("last_revenue"),
-            latest["profitable"].alias("latest_success"),
+            F.max("release_date").alias("last_release_date"),
+            F.max_by(REVENUE, "recency").alias("last_revenue"),
+            F.max_by("profitable", "recency").alias("latest_success"),
         )
     )

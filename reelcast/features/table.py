@@ -12,12 +12,14 @@ from reelcast.operators.lineage import checkpoint, lookup_table
 from reelcast.sources.schemas import FILM_COLUMNS
 from reelcast.sources.tables import REMOVED, read_table, upsert_table, write_table
 
+REBUILD_SHARE = 0.05
+
 
 def with_model_inputs(
     films: DataFrame, history: DataFrame | None = None, key: str = "film_id"
 ) -> DataFrame:
     """Add or replace all model inputs. Training and serving both get their inputs from here."""
-    return with_static_features(with_track_records(films, history, key))
+    return with_track_records(with_static_features(films), history, key)
 
 
 def feature_table(films: DataFrame) -> DataFrame:
@@ -38,18 +40,24 @@ def run_feature_build(films: DataFrame, features_path: str) -> DataFrame:
     return write_table(feature_table(films), features_path)
 
 
-def run_feature_refresh(films: DataFrame, features_path: str) -> DataFrame:
+def run_feature_refresh(
+    films: DataFrame, features_path: str, rebuild_share: float = REBUILD_SHARE
+) -> DataFrame:
     """Make a stored feature table equal to a rebuild from ``films``, writing only stale rows.
 
     What changed is found by comparing the two tables, not from a log, so the refresh can be
     repeated or resumed at any time. A row is stale when its film changed, when one of its entities
-    gained or lost an earlier result, or when the budget quartiles moved past its budget.
+    gained or lost an earlier result, or when the budget quartiles moved past its budget. Changes
+    to more than ``rebuild_share`` of the table leave few rows untouched, so it is then rebuilt.
     """
     spark = films.sparkSession
     stored = read_table(spark, features_path)
     changed = checkpoint(_changed_films(stored, films))
-    if changed.isEmpty():
+    changed_rows = changed.count()
+    if not changed_rows:
         return stored
+    if changed_rows > rebuild_share * films.count():
+        return run_feature_build(films, features_path)
     require_release_dates(changed)
 
     stale_ids = checkpoint(changed.select("film_id").union(_later_films(films, changed)).distinct())

@@ -27,7 +27,9 @@ SIDECAR = """
     page_count bigint, movie_count bigint, collected_at_utc string, schema_version string,
     location string
 """
-DISTINCT_COUNT_ERROR = 0.01
+
+# A sketch keeps 2**SKETCH_BITS hashes: it is exact up to that many films, then off by about 0.8%.
+SKETCH_BITS = 14
 
 
 def is_supported() -> Column:
@@ -177,12 +179,10 @@ def estimated_reach(hits: DataFrame) -> DataFrame:
         "all": F.lit("all"),
     }
     groups = F.map_from_arrays(F.lit(list(scopes)), F.array(*scopes.values()))
+    films = F.theta_sketch_estimate(F.theta_sketch_agg("film_id", SKETCH_BITS))
     return (
         hits.where(F.col("film_id").isNotNull())
         .select("film_id", F.explode(groups).alias("scope", "scope_value"))
         .groupBy("scope", "scope_value")
-        .agg(
-            F.count("*").alias("hit_count"),
-            F.approx_count_distinct("film_id", DISTINCT_COUNT_ERROR).alias("film_estimate"),
-        )
+        .agg(F.count("*").alias("hit_count"), F.round(films).cast("long").alias("film_estimate"))
     )

@@ -127,14 +127,14 @@ def upsert_films(spark: SparkSession, data_dir: str) -> DataFrame:
     before = write_table(load(spark, data_dir, "films"), path)
     after = cleaning.run_upsert(records, path)
 
-    stored = before.select("film_id", F.lit("kept").alias("origin"))
-    collected = records.select(F.col("id").alias("film_id"), F.lit("inserted").alias("origin"))
-    in_both = F.min("origin") != F.max("origin")
-    kinds = (
-        stored.union(collected)
-        .groupBy("film_id")
-        .agg(F.when(in_both, "updated").otherwise(F.min("origin")).alias("change_kind"))
+    stored = before.select("film_id", F.lit(True).alias("was_stored"))
+    collected = records.select(F.col("id").alias("film_id"), F.lit(False).alias("was_stored"))
+    change_kind = (
+        F.when(F.bool_and("was_stored"), "kept")
+        .when(F.bool_or("was_stored"), "updated")
+        .otherwise("inserted")
     )
+    kinds = stored.union(collected).groupBy("film_id").agg(change_kind.alias("change_kind"))
     return after.join(kinds, "film_id").select(
         "film_id",
         "change_kind",

@@ -4,14 +4,20 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VarianceThresholdSelector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.config import SEED
-from reelcast.modeling.forests import RandomForestClassifier, RandomForestRegressor
+from reelcast.modeling.ensembles import (
+    GBTClassifier,
+    GBTRegressor,
+    RandomForestClassifier,
+    RandomForestRegressor,
+)
 from reelcast.operators.integrity import DataError
 
 MIN_FOREST_DEPTH = 4
@@ -20,6 +26,9 @@ MAX_FOREST_DEPTH = 10
 # Other learners make hundreds of light passes, in which a smaller partition is mostly overhead.
 MIN_ITERATIVE_PARTITION_ROWS = 12_000
 
+# An axis with no more variance than this holds nothing but rounding error.
+_ROUNDING_VARIANCE = 1e-16
+
 
 def forest_depth(rows: int) -> int:
     """The depth of a forest that names none: one level more for every tenfold of training rows.
@@ -77,7 +86,30 @@ class Candidate:
             # Spark penalises the mean loss and, in least squares, divides by the label's deviation.
             scale = spread if self.estimator is LinearRegression else 1.0
             settings["regParam"] = self.penalty * scale / rows
-        return self.estimator(**settings).fit(examples)
+        estimator = self.estimator(**settings)
+        if self.estimator is LogisticRegression:
+            estimator = _on_principal_axes(estimator, examples)
+        return estimator.fit(examples)
+
+
+def _on_principal_axes(estimator: LogisticRegression, examples: DataFrame) -> Pipeline:
+    """The estimator, fed with the features turned onto their principal axes.
+
+    A rotation changes neither the penalty nor the best model, which gives no weight to an axis
+    without variance. But it removes the correlations that make the optimiser take hundreds of
+    passes, and ever more as the table grows.
+    """
+    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    rotation = PCA(k=width, inputCol="features", outputCol="axes")
+    varying = VarianceThresholdSelector(
+        featuresCol="axes", outputCol="varying_axes", varianceThreshold=_ROUNDING_VARIANCE
+    )
+    return Pipeline(stages=[rotation, varying, estimator.setFeaturesCol("varying_axes")])
+
+
+def vector_width(model: Model) -> int:
+    """The size of the ``features`` vector that a fitted candidate expects."""
+    return model.stages[0].getK() if isinstance(model, PipelineModel) else model.numFeatures
 
 
 _TO_CONVERGENCE = {"standardization": False, "maxIter": 2500, "tol": 1e-13}

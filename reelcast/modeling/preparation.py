@@ -19,6 +19,7 @@ from reelcast.functions.columns import array_of, constant
 from reelcast.functions.numbers import flag, is_true
 from reelcast.modeling.splits import TRAIN, with_sides
 from reelcast.operators.groups import attach
+from reelcast.operators.integrity import DataError
 from reelcast.operators.lineage import checkpoint
 from reelcast.operators.ordering import with_preceding_sums
 from reelcast.operators.quantiles import median, summarize
@@ -26,6 +27,9 @@ from reelcast.session import run_concurrently
 
 SPLIT_INPUT = ["train_end", "feature"]
 
+# Every category is a model parameter. This many can only mean that a column holds free text.
+MAX_CATEGORIES = 100_000
+
 # Sums of doubles vary in their last bits with row order. Rounding the prepared values keeps equal
 # inputs equal, so that trees see the same split candidates on every run.
 _ROUNDING_SCALE = 1e10
@@ -124,20 +128,22 @@ def _category_counts(
             F.count_if(~is_train).alias("validation_count"),
         )
     )
-    most_frequent = F.min_by("category", F.struct(-F.col("train_count"), "category"))
+    is_known = F.isnotnull("category")
+    rarity = F.when(is_known, F.struct(-F.col("train_count"), "category"))
     fills = (
-        counts.where("train_count > 0 AND category IS NOT NULL")
+        counts.where("train_count > 0")
         .groupBy(*SPLIT_INPUT)
-        .agg(most_frequent.alias("fill"))
+        .agg(F.min_by("category", rarity).alias("fill"))
     )
     return (
         attach(counts, fills, SPLIT_INPUT)
         .withColumn("category", F.coalesce("category", "fill"))
+        .where(is_known)
         .groupBy(*SPLIT_INPUT, "category")
         .agg(
             F.sum("train_count").alias("train_count"),
             F.sum("validation_count").alias("validation_count"),
-            F.bool_or(F.col("category") == F.col("fill")).alias("is_fill"),
+            F.bool_or(F.col("category").eqNullSafe(F.col("fill"))).alias("is_fill"),
         )
     )
 
@@ -226,7 +232,10 @@ def fit_preparations(
     def encodings() -> dict[tuple, Encoding]:
         if not categorical:
             return {}
-        rows = _category_counts(features, splits, categorical).where("train_count > 0").collect()
+        known = _category_counts(features, splits, categorical).where("train_count > 0")
+        rows = known.take(MAX_CATEGORIES * len(splits) + 1)
+        if len(rows) > MAX_CATEGORIES * len(splits):
+            raise DataError(f"More than {MAX_CATEGORIES} categories are too many for indicators.")
         fitted = {(r.train_end, r.feature): Encoding(r.category, []) for r in rows if r.is_fill}
         for row in sorted(rows, key=lambda row: row.category):
             fitted[row.train_end, row.feature].categories.append(row.category)

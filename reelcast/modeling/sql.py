@@ -65,14 +65,15 @@ WITH cells AS (
         unnest([{", ".join(CATEGORICAL_INPUTS)}]) AS value
     FROM ({STATIC_FEATURES}) JOIN ({_SIDES}) USING (film_id)
 ), fills AS (
-    SELECT train_end, feature, value AS fill FROM cells WHERE trains AND value IS NOT NULL
+    SELECT train_end, feature, value AS fill FROM cells WHERE trains
     GROUP BY train_end, feature, value
-    QUALIFY row_number() OVER (PARTITION BY train_end, feature ORDER BY count(*) DESC, value) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY train_end, feature ORDER BY value IS NULL, count(*) DESC, value) = 1
 ), counts AS (
     SELECT train_end, feature, coalesce(value, fill) AS category,
         count(*) FILTER (trains) AS train_count, count(*) FILTER (NOT trains) AS validation_count,
-        coalesce(value, fill) = fill AS is_fill
-    FROM cells JOIN fills USING (train_end, feature) GROUP BY ALL
+        coalesce(value, fill) IS NOT DISTINCT FROM fill AS is_fill
+    FROM cells JOIN fills USING (train_end, feature) WHERE category IS NOT NULL GROUP BY ALL
 )
 SELECT *, CASE WHEN train_count > 0 THEN row_number() OVER (
     PARTITION BY train_end, feature, train_count > 0 ORDER BY category) - 1 END::INT AS indicator_no

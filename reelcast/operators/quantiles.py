@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.columns import named
 from reelcast.operators.groups import attach
 from reelcast.operators.lineage import lookup_table
-from reelcast.operators.skew import split_hot
+from reelcast.operators.skew import prefilter, split_hot
 
 MAX_SORTED_VALUES = 100_000
 
@@ -64,8 +64,7 @@ def summarize(
     others = named({name: spec for name, spec in measures.items() if name not in quantiles})
     ordinary, hot = split_hot(rows, by, MAX_SORTED_VALUES)
 
-    by_sorting = named({name: _by_sorting(spec) for name, spec in quantiles.items()})
-    summary = ordinary.groupBy(*by).agg(*others, *by_sorting)
+    summary = _by_sorting(ordinary, by, quantiles, others)
     if hot is not None:
         large = _by_counting(hot, by, quantiles)
         if others:
@@ -78,11 +77,16 @@ def _between(lower: str, upper: str, weight: str) -> Column:
     return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({weight}))")
 
 
-def _by_sorting(spec: Quantile) -> Column:
-    """An aggregate. All quantiles of one column share its list of values."""
-    values = f"sort_array(collect_list(CAST(`{spec.column}` AS double)))"
-    lower, upper, weight = spec.place(f"count(`{spec.column}`)")
-    return _between(f"get({values}, int({lower}))", f"get({values}, int({upper}))", weight)
+def _by_sorting(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], others: Sequence[Column]
+) -> DataFrame:
+    """The quantiles and other aggregates of small groups. A column's quantiles share its list."""
+    lists, answers = {}, {}
+    for name, spec in quantiles.items():
+        lists[name] = F.expr(f"sort_array(collect_list(CAST(`{spec.column}` AS double)))")
+        *positions, weight = spec.place(f"size({name})")
+        answers[name] = _between(*[f"get({name}, int({at}))" for at in positions], weight)
+    return rows.groupBy(*by).agg(*others, *named(lists)).withColumns(answers)
 
 
 def _by_counting(
@@ -114,8 +118,8 @@ def _by_counting(
     cells = lookup_table(coarse.withColumn("_total", total).where(is_wanted))
 
     while not (mixed := cells.where("_low < _high")).isEmpty():
-        inside = attach(values.withColumn("_cell", _cell(bits)), mixed, [*series, "_cell"])
-        inside = inside.where("_value BETWEEN _low AND _high")
+        near = prefilter(values.withColumn("_cell", _cell(bits)), mixed, [*series, "_cell"])
+        inside = attach(near, mixed, [*series, "_cell"]).where("_value BETWEEN _low AND _high")
         bits = finer.pop(-1 if mixed.where(f"_count > {MAX_SORTED_VALUES}").isEmpty() else 0)
         parts = _count_cells(inside, [*series, "_below", "_total"], bits, F.col("_below"))
         cells = lookup_table(cells.where("_low <=> _high").unionByName(parts.where(is_wanted)))

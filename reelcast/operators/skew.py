@@ -1,4 +1,8 @@
-"""Telling the few keys that hold many rows from the many keys that hold few."""
+"""Routing rows by key without shuffling them.
+
+Keys are matched by their 64-bit hash, which is cheap to look up and has a fixed size however long
+the key is. A collision merely sends a row down the other route.
+"""
 
 from collections.abc import Sequence
 
@@ -6,45 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.config import SEED
-from reelcast.operators.groups import attach
-from reelcast.operators.lineage import broadcast_if_small, lookup_table
+from reelcast.operators.lineage import lookup_table
+
+MAX_PREFILTER_KEYS = 1_000_000
 
 # A key at the limit is expected this often in the sample. The chance of overlooking one with twice
 # as many rows is then below 1e-14.
 _HITS_AT_LIMIT = 100
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with roughly ``limit`` rows or more; None when there is no such key.
-
-    They are found from a sample, since counting all rows would shuffle every key. So the answer may
-    choose how a key is processed, but no result may depend on it.
-    """
-    share = min(1.0, _HITS_AT_LIMIT / limit)
-    hits = rows.select(*key).sample(share, SEED).groupBy(*key).agg(F.count("*").alias("_hits"))
-    hot = lookup_table(hits.where(F.col("_hits") >= share * limit))
-    return None if hot.isEmpty() else hot
-
-
 def split_hot(
     rows: DataFrame, key: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys and those of ``hot_keys``, if any. Each row is in exactly one."""
-    hot = hot_keys(rows, key, limit)
-    if hot is None:
+    """The rows of ordinary keys, and those of keys with roughly ``limit`` rows or more, if any.
+
+    Hot keys are found from a sample, since counting all rows would shuffle every key. The sample
+    only chooses the route: all rows of a key are on exactly one side.
+    """
+    share, route = min(1.0, _HITS_AT_LIMIT / limit), F.xxhash64(F.lit(SEED), *key)
+    hits = rows.select(*key).sample(share, SEED).groupBy(route.alias("_route")).count()
+    hot = lookup_table(hits.where(F.col("count") >= share * limit).select("_route"))
+    if hot.isEmpty():
         return rows, None
     if not key:
         return rows.where(F.lit(False)), rows
-    return attach(rows, hot, key, "left_anti"), attach(rows, hot, key, "left_semi")
+    is_hot = route == F.col("_route")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shed rows whose key is not in ``wanted``, if that is possible without shuffling them.
+    """Shed rows whose key is not in ``wanted``, if that is small enough to be broadcast.
 
     It only saves later work: every row with a wanted key stays, and so may others.
     """
-    same_types = [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
-    hashes = broadcast_if_small(wanted.select(F.xxhash64(*same_types).alias("_wanted")))
-    if hashes is None:
+    if wanted.count() > MAX_PREFILTER_KEYS:
         return rows
+    same_types = [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
+    hashes = F.broadcast(wanted.select(F.xxhash64(*same_types).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -27,6 +27,7 @@ from reelcast.functions.revenue import REVENUE
 from reelcast.operators import as_of, running_median
 from reelcast.operators.integrity import DataError
 from reelcast.operators.lineage import checkpoint
+from reelcast.sources.versions import all_versions
 from tests.made_up import made_up_films
 from tests.support import assert_same_rows, by_key, film, film_table
 
@@ -199,7 +200,8 @@ def test_parity_check_reports_skew(spark):
     assert (month.films_compared, month.serving_nulls) == (29, 1)
 
 
-def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, folder):
+@pytest.mark.parametrize("share, versions", [(0.5, 1), (0.01, 2)], ids=["stale rows", "all rows"])
+def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, folder, share, versions):
     films = made_up_films(150)
     run_feature_build(film_table(spark, *films), folder)
 
@@ -210,6 +212,7 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, folder):
     rebuilt = feature_table(updated)
     expected = rebuilt.collect()
     for _ in range(2):
-        refreshed = run_feature_refresh(updated, folder)
+        refreshed = run_feature_refresh(updated, folder, rebuild_share=share)
         assert refreshed.columns == rebuilt.columns
         assert_same_rows(refreshed.collect(), expected)
+    assert len(all_versions(spark, folder)) == versions
