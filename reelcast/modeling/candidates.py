@@ -119,7 +119,7 @@ _FOREST = {
     "featureSubsetStrategy": "0.8",
     "seed": SEED,
     # With few nodes per pass, their histograms stay in the processor's cache.
-    "maxMemoryInMB": 16,
+    "maxMemoryInMB": 8,
 }
 _BOOSTING = {"maxIter": 180, "stepSize": 0.04, "maxDepth": 2, "seed": SEED}
 
