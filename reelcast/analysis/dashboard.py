@@ -78,7 +78,7 @@ def peer_comparison(films: DataFrame) -> DataFrame:
     percentile is the share of peers that earned less, ties counting half. Later films count too,
     so this describes the past and must never feed a model.
     """
-    rows = with_budget_category(with_static_features(films), films).select(
+    rows = with_budget_category(with_static_features(films)).select(
         "film_id", "title", "release_year", *PEER_GROUP, REVENUE, ROI, "vote_average", "profitable"
     )
     typical = {

@@ -72,7 +72,7 @@ def _rank_by_revenue(summary: DataFrame, name: str, min_films: int) -> DataFrame
 
 
 def _in_budget_bands(films: DataFrame) -> DataFrame:
-    banded = with_budget_category(with_static_features(films), films)
+    banded = with_budget_category(with_static_features(films))
     return banded.where(F.col("band_index").isNotNull())
 
 

@@ -25,8 +25,7 @@ def static_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's exact budget quartile."""
-    films = load(spark, data_dir, "films")
-    return with_budget_category(films, films).select(
+    return with_budget_category(load(spark, data_dir, "films")).select(
         "film_id",
         "band_index",
         F.col("band_low").alias("band_low_usd"),

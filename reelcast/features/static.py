@@ -42,7 +42,12 @@ def _entry_count(column: str) -> Column:
     return F.size(list_entries(F.col(column)))
 
 
-def with_budget_category(rows: DataFrame, population: DataFrame) -> DataFrame:
-    """Add the band columns and the ``budget_category`` among the budgets of ``population``."""
-    banded = with_band(rows, BUDGET, quantile_edges(population, BUDGET))
+def budget_edges(films: DataFrame) -> DataFrame:
+    """The edges of the films' budget quartiles."""
+    return quantile_edges(films, BUDGET)
+
+
+def with_budget_category(films: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """Add the band columns and the ``budget_category``, by default among these films' budgets."""
+    banded = with_band(films, BUDGET, budget_edges(films) if edges is None else edges)
     return banded.withColumn("budget_category", F.get(F.lit(list(BUDGET_CATEGORIES)), "band_index"))

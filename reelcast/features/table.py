@@ -1,10 +1,12 @@
 """Building the feature table, and updating it when films change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.features.history import ENTITY, entity_links, with_track_records
-from reelcast.features.static import with_budget_category, with_static_features
+from reelcast.features.static import budget_edges, with_budget_category, with_static_features
 from reelcast.operators.bands import BAND_COLUMNS
 from reelcast.operators.groups import attach
 from reelcast.operators.integrity import DataError
@@ -24,8 +26,9 @@ def with_model_inputs(
 
 def feature_table(films: DataFrame) -> DataFrame:
     """The films with all their columns, their model inputs and their budget category."""
-    require_release_dates(films)
-    return with_budget_category(with_model_inputs(films), films).drop(*BAND_COLUMNS)
+    steps = [require_release_dates, with_model_inputs, budget_edges]
+    _, inputs, edges = run_concurrently(films.sparkSession, [partial(s, films) for s in steps])
+    return with_budget_category(inputs, edges).drop(*BAND_COLUMNS)
 
 
 def require_release_dates(films: DataFrame) -> None:
@@ -67,8 +70,9 @@ def run_feature_refresh(
         "budget_category", "stored_category"
     )
     moved = ~F.col("budget_category").eqNullSafe(F.col("stored_category"))
+    current = rebuilt.unionByName(others, allowMissingColumns=True)
     replaced = (
-        with_budget_category(rebuilt.unionByName(others, allowMissingColumns=True), films)
+        with_budget_category(current, budget_edges(films))
         .where(F.col("is_stale") | moved)
         .select(*stored.columns, F.lit(False).alias(REMOVED))
     )

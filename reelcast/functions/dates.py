@@ -1,4 +1,4 @@
-"""Release dates and seasons."""
+"""Dates, times and release seasons."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def in_utc(instant: Column) -> Column:
+    """The instant as a UTC time without zone, whatever the session's time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), instant)
+
+
 def season(date: Column | str) -> Column:
     """The name of the season that the date falls in."""
     by_month = {month: name for name, months in SEASON_MONTHS.items() for month in months}

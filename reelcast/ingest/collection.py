@@ -1,6 +1,7 @@
 """Landing the films that discovery pages list, and comparing the orderings that found them."""
 
 import logging
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,12 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.config import SCHEMA_VERSION
+from reelcast.functions.dates import in_utc
 from reelcast.ingest.merge import latest_records
 from reelcast.operators.groups import attach, drop_copies, keep_last
 from reelcast.operators.lineage import checkpoint, local_table, lookup_table
 from reelcast.session import run_concurrently
+from reelcast.sources.deliveries import (
+    EXTRACT,
+    SIDECAR,
+    STAMP_FORMAT,
+    deliveries_path,
+    list_deliveries,
+    read_records,
+    read_sidecars,
+)
 from reelcast.sources.text_formats import write_json
-from reelcast.sources.versions import all_versions, latest_version, new_version
+from reelcast.sources.versions import latest_version, new_version
 
 logger = logging.getLogger(__name__)
 
@@ -21,13 +32,6 @@ logger = logging.getLogger(__name__)
 DEFAULT_ORDERINGS = ("popularity.desc", "popularity.asc", "vote_count.desc")
 SUPPORTED_ORDERINGS = (*DEFAULT_ORDERINGS, "vote_count.asc")
 
-EXTRACT = ["batch_id", "sort_by"]
-SIDECAR = """
-    batch_id bigint, sort_by string, start_year int, end_year int, pages_per_year int,
-    page_count bigint, movie_count bigint, collected_at_utc string, schema_version string,
-    location string
-"""
-
 # A sketch keeps 2**SKETCH_BITS hashes: it is exact up to that many films, then off by about 0.8%.
 SKETCH_BITS = 14
 
@@ -68,12 +72,12 @@ def run_landing(hits: DataFrame, details: DataFrame, landing_dir: str) -> DataFr
     """
     spark = hits.sparkSession
     planned = checkpoint(plan_extracts(hits))
-    accepted = planned.where(F.col("status") == "landed")
-    new = lookup_table(accepted.join(read_sidecars(spark, landing_dir), EXTRACT, "left_anti"))
+    sidecars = read_sidecars(spark, list_deliveries(spark, landing_dir))
+    new = lookup_table(planned.where("status = 'landed'").join(sidecars, EXTRACT, "left_anti"))
     if not new.isEmpty():
         _deliver(new, hits, details, landing_dir)
+        sidecars = read_sidecars(spark, list_deliveries(spark, landing_dir))
 
-    sidecars = read_sidecars(spark, landing_dir)
     _extend_index(sidecars, f"{landing_dir}/run_index")
     return planned.join(sidecars.select(*EXTRACT, "movie_count"), EXTRACT, "left").select(
         *EXTRACT,
@@ -87,55 +91,38 @@ def run_landing(hits: DataFrame, details: DataFrame, landing_dir: str) -> DataFr
     )
 
 
-def read_sidecars(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The sidecar of every landed extract."""
-    deliveries = all_versions(spark, f"{landing_dir}/deliveries")
-    return spark.read.schema(SIDECAR).json([f"{folder}/sidecars" for folder in deliveries])
-
-
 def _deliver(new: DataFrame, hits: DataFrame, details: DataFrame, landing_dir: str) -> None:
-    spark, deliveries = hits.sparkSession, f"{landing_dir}/deliveries"
+    spark = hits.sparkSession
     wanted = discovered_films(hits).join(new, EXTRACT, "left_semi")
     records = wanted.withColumnRenamed("film_id", "id").join(latest_records(details), "id")
-    earlier = all_versions(spark, deliveries)
+    earlier = list_deliveries(spark, landing_dir)
 
-    with new_version(spark, deliveries) as folder:
+    with new_version(spark, deliveries_path(landing_dir)) as folder:
         records.hint("rebalance", *EXTRACT).write.partitionBy(EXTRACT).parquet(f"{folder}/records")
-        landed = spark.read.schema(records.schema).parquet(f"{folder}/records")
-
-        counts = landed.groupBy(*EXTRACT).agg(F.count("*").alias("movie_count"))
-        now = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
-        sidecars = new.drop("status", "discovered_count").unionByName(
-            counts, allowMissingColumns=True
-        )
-        sidecars = (
-            sidecars.groupBy(*EXTRACT)
-            .agg(*[F.max(name).alias(name) for name in sidecars.columns if name not in EXTRACT])
-            .withColumns(
-                {
-                    "movie_count": F.zeroifnull("movie_count"),
-                    "collected_at_utc": F.date_format(now, "yyyyMMdd'T'HHmmssSSSSSS'Z'"),
-                    "schema_version": F.lit(SCHEMA_VERSION),
-                    "location": F.format_string(
-                        "%s/records/batch_id=%d/sort_by=%s", F.lit(folder), *EXTRACT
-                    ),
-                }
-            )
-        )
+        sidecars = _sidecars(new, read_records(spark, [folder], records.schema), folder)
 
         # A batch may have been landed in parts, so its merge also takes in earlier deliveries.
-        for delivery in earlier:
-            landed = landed.union(spark.read.schema(records.schema).parquet(f"{delivery}/records"))
+        landed = read_records(spark, [*earlier, folder], records.schema)
         of_batches = landed.join(new, "batch_id", "left_semi")
         merged = keep_last(of_batches, ["batch_id", "id"], ["sort_by"])
-        merged = merged.hint("rebalance", "batch_id")
-        run_concurrently(
-            spark,
-            [
-                lambda: sidecars.write.json(f"{folder}/sidecars"),
-                lambda: merged.write.partitionBy("batch_id").parquet(f"{folder}/merged"),
-            ],
-        )
+        by_batch = merged.hint("rebalance", "batch_id").write.partitionBy("batch_id")
+        writes = [
+            partial(sidecars.write.json, f"{folder}/sidecars"),
+            partial(by_batch.parquet, f"{folder}/merged"),
+        ]
+        run_concurrently(spark, writes)
+
+
+def _sidecars(extracts: DataFrame, landed: DataFrame, folder: str) -> DataFrame:
+    counts = landed.groupBy(*EXTRACT).agg(F.count("*").alias("movie_count"))
+    provenance = {
+        "movie_count": F.zeroifnull("movie_count"),
+        "collected_at_utc": F.date_format(in_utc(F.current_timestamp()), STAMP_FORMAT),
+        "schema_version": F.lit(SCHEMA_VERSION),
+        "location": F.format_string("%s/records/batch_id=%d/sort_by=%s", F.lit(folder), *EXTRACT),
+    }
+    counted = extracts.join(lookup_table(counts), EXTRACT, "left")
+    return counted.drop("status", "discovered_count").withColumns(provenance)
 
 
 def _extend_index(sidecars: DataFrame, index_path: str) -> None:

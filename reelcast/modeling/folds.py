@@ -106,16 +106,11 @@ def prepare_folds(
     independent of file layout, of later films and of tasks that are run again. The order is by
     budget, which speeds trees up by a third: neighbouring rows then mostly take the same branches.
     """
-    spark, is_train = features.sparkSession, F.col("side") == TRAIN
-    per_split = with_sides(features, splits).groupBy("train_end")
-    sizes = per_split.agg(
-        F.count_if(is_train), F.count_if(~is_train), F.max(F.when(is_train, F.col(REVENUE)))
+    spark = features.sparkSession
+    sizes, preparations = run_concurrently(
+        spark,
+        [partial(_sizes, features, splits), partial(fit_preparations, features, splits, inputs)],
     )
-    sizes = {train_end: figures for train_end, *figures in sizes.dropna().collect()}
-    for split in splits:
-        if split.train_end not in sizes:
-            raise DataError(f"Split {split.name} has no film up to {split.train_end} to train on.")
-    preparations = fit_preparations(features, splits, inputs)
     cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
 
     def prepare(split: Split) -> Fold:
@@ -142,6 +137,20 @@ def prepare_folds(
     return run_concurrently(spark, [partial(prepare, split) for split in splits])
 
 
+def _sizes(features: DataFrame, splits: Sequence[Split]) -> dict[int, list]:
+    """By ``train_end``: the training rows, the validation rows and the top training revenue."""
+    is_train = F.col("side") == TRAIN
+    per_split = with_sides(features, splits).groupBy("train_end")
+    measured = per_split.agg(
+        F.count_if(is_train), F.count_if(~is_train), F.max(F.when(is_train, F.col(REVENUE)))
+    )
+    sizes = {train_end: figures for train_end, *figures in measured.dropna().collect()}
+    for split in splits:
+        if split.train_end not in sizes:
+            raise DataError(f"Split {split.name} has no film up to {split.train_end} to train on.")
+    return sizes
+
+
 def _partitions(rows: int, cores: int) -> int:
     """The square root balances the cost of more partitions against the rows left in each."""
     balanced = min(cores, math.ceil(math.sqrt(rows / PARTITION_COST_ROWS)))

@@ -14,11 +14,11 @@ from reelcast.modeling.candidates import CLASSIFIERS, REGRESSORS
 from reelcast.modeling.classifiers import labelled, run_classifier_training
 from reelcast.modeling.folds import prepare_folds
 from reelcast.modeling.importance import shuffled_input_importance
-from reelcast.modeling.manifest import describe_input, write_manifest
+from reelcast.modeling.manifest import write_manifest
 from reelcast.modeling.tasks import BLOCKBUSTER, PROFITABILITY, REVENUE_TASK
 from reelcast.modeling.training import run_training
 from reelcast.session import work_folder
-from reelcast.sources.tables import load, table_path, write_table
+from reelcast.sources.tables import load, write_table
 
 
 def stored_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +31,7 @@ def stored_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, constants and a checksum of the training input, also written as JSON."""
-    description = describe_input(load(spark, data_dir, "films"))
-    return write_manifest(
-        description, table_path(data_dir, "films"), work_folder(spark, "training_manifest")
-    )
+    return write_manifest(load(spark, data_dir, "films"), work_folder(spark, "training_manifest"))
 
 
 def rolling_fold_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +101,7 @@ def train_profitability_classifier(spark: SparkSession, data_dir: str) -> DataFr
 
 def train_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and save all three production models; return the test predictions."""
-    run = run_training(
-        stored_inputs(spark, data_dir),
-        model_dir or work_folder(spark, "models"),
-        input_location=table_path(data_dir, "films"),
-    )
+    run = run_training(stored_inputs(spark, data_dir), model_dir or work_folder(spark, "models"))
     return run.predictions.drop(VERSION, "title", "genres", BUDGET)
 
 
@@ -134,12 +127,8 @@ def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
-    return comparison.run_comparison(
-        stored_inputs(spark, data_dir),
-        work_folder(spark, "comparison"),
-        models,
-        input_location=table_path(data_dir, "films"),
-    )
+    features = stored_inputs(spark, data_dir)
+    return comparison.run_comparison(features, work_folder(spark, "comparison"), models)
 
 
 def compare_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def with_preceding_sums(
     earlier_rows = _preceding(cell, order)
     sums = {name: F.zeroifnull(F.sum(term).over(earlier_rows)) for name, term in weights.items()}
 
-    if ranged.rdd.getNumPartitions() > 1:
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges > 1:
         carry = {f"_carry_{n}": F.sum(n).over(_preceding(group, ["_range"])) for n in weights}
         # Only the first group of a range can have begun earlier: at most a row per range remains.
         carried = (
@@ -42,7 +43,8 @@ def with_preceding_sums(
             .select(*cell, *named(carry))
             .dropna(how="all", subset=list(carry))
         )
-        ranged = attach(ranged, F.broadcast(carried), cell, "left")
+        one_task_per_range = ranged.repartitionById(ranges, "_range")
+        ranged = attach(one_task_per_range, F.broadcast(carried), cell, "left")
         sums = {name: own + F.zeroifnull(f"_carry_{name}") for name, own in sums.items()}
     return ranged.select(*rows.columns, *named(sums))
 

@@ -48,7 +48,7 @@ def full_analysis_run(
         ],
     )
 
-    training = run_training(features, models, plan, input_location=f"{tables}/features")
+    training = run_training(features, models, plan)
     evaluated = run_evaluation(training.predictions, reports)
     holdout = (plan or TrainingPlan()).holdout
     validate_delivery(films, training.predictions, evaluated, features, gate=True, holdout=holdout)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.functions.dates import strict_date
+from reelcast.functions.dates import in_utc, strict_date
 from reelcast.functions.numbers import finite
 from reelcast.operators.integrity import require_columns
 from reelcast.sources.schemas import FILM_TYPES
@@ -38,6 +38,6 @@ def read_record_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     files = spark.read.format("binaryFile").load(list(paths))
     return files.select(
         F.xxhash64("path").alias("request_id"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
+        in_utc(F.col("modificationTime")).alias("received_at"),
         F.col("content").cast("string").alias("payload"),
     )

@@ -6,12 +6,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelcast.functions.dates import in_utc
 from reelcast.functions.numbers import is_true
-from reelcast.operators.lineage import local_table
+from reelcast.operators.lineage import checkpoint, local_table
+from reelcast.sources.deliveries import EXTRACT, list_deliveries, read_records, read_sidecars
 from reelcast.sources.filesystem import exists
 from reelcast.sources.json_text import JSON_RECORD, parse_json, unpack_record
-from reelcast.sources.schemas import EXTRACT_SIDECAR
+from reelcast.sources.schemas import EXTRACT_RECORDS, EXTRACT_SIDECAR
 from reelcast.sources.tables import load, table_path
 
 # File names in a landing folder. An extract and its sidecar share the stamp in place of the star.
@@ -28,13 +31,30 @@ class RawExtracts(NamedTuple):
 
 
 def open_raw_folder(spark: SparkSession, folder: str) -> RawExtracts:
-    """Open the tables ``extract_records`` and ``extract_files``, or else a JSON landing folder."""
+    """Open a folder of loaded tables, of landed deliveries or else of JSON extracts."""
     if exists(spark, table_path(folder, "extract_records")):
         return RawExtracts(
             load(spark, folder, "extract_records"), load(spark, folder, "extract_files")
         )
+    if deliveries := list_deliveries(spark, folder):
+        return _open_deliveries(spark, deliveries)
     texts = read_extract_texts(spark, folder)
-    return RawExtracts(records_of(parse_extracts(texts)), list_with_sidecars(texts, folder))
+    # The jobs read the records many times, and parsing costs far more than reading them back.
+    records = checkpoint(records_of(parse_extracts(texts)))
+    return RawExtracts(records, list_with_sidecars(texts, folder))
+
+
+def _open_deliveries(spark: SparkSession, deliveries: list[str]) -> RawExtracts:
+    """Name each extract so that a later batch wins a merge. It holds each of its films once."""
+    name = F.format_string("movies_%019d_%s.json", *EXTRACT)
+    landed = read_records(spark, deliveries, f"{EXTRACT_RECORDS}, batch_id bigint, sort_by string")
+    records = landed.withColumns({"source_file": name, "record_no": F.col("id")}).drop(*EXTRACT)
+    files = read_sidecars(spark, deliveries).select(
+        name.alias("file_name"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
+        *StructType.fromDDL(EXTRACT_SIDECAR).names,
+    )
+    return RawExtracts(records, files)
 
 
 def extract_stamp(file_name: Column) -> Column:
@@ -96,6 +116,6 @@ def _read_texts(spark: SparkSession, source: str | Sequence[str], pattern: str)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        in_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern."""
     filesystem, location = _locate(spark, f"{folder}/{pattern}")

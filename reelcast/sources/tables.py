@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.operators.groups import keep_last
+from reelcast.sources.filesystem import total_bytes
 from reelcast.sources.versions import all_versions, latest_version, new_version
 
 REMOVED = "is_removed"
-MAX_PENDING_CHANGE_SETS = 16
+
+# After every so many upserts, the table is rewritten if changes make up this share of its bytes.
+COMPACTION_INTERVAL = 16
+COMPACTION_SHARE = 0.1
 
 _CHANGES = "_changes"
 _KEY_MARK = "reelcast.key"
@@ -67,8 +71,10 @@ def upsert_table(changes: DataFrame, path: str, key: Sequence[str]) -> None:
 
     for name in key:
         changes = changes.withMetadata(name, {_KEY_MARK: True})
-    write_table(changes, f"{version}/{_CHANGES}")
-    if len(all_versions(spark, f"{version}/{_CHANGES}")) >= MAX_PENDING_CHANGE_SETS:
+    pending = f"{version}/{_CHANGES}"
+    write_table(changes, pending)
+    is_due = len(all_versions(spark, pending)) % COMPACTION_INTERVAL == 0
+    if is_due and total_bytes(spark, pending) >= COMPACTION_SHARE * total_bytes(spark, version):
         compact_table(spark, path)
 
 

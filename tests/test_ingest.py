@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelcast.ingest import cleaning, collection, merge
 from reelcast.operators.integrity import DataError
 from reelcast.sources import schemas
+from reelcast.sources.extracts import open_raw_folder
 from reelcast.sources.tables import write_table
 from reelcast.sources.versions import all_versions, latest_version
 from tests.support import (
@@ -178,6 +179,19 @@ def test_landing_refuses_bad_batches_and_never_lands_twice(spark, folder):
     ]
 
 
+def test_landed_extracts_can_be_merged_with_later_batches_winning(spark, folder):
+    for batch, title in [(9, "Draft"), (10, "Final")]:
+        found = hits(spark, (batch, POPULAR, 2010, 1, 1), (batch, OBSCURE, 2010, 1, 99))
+        collection.run_landing(found, record_table(spark, record(1, title=title)), folder)
+    merged = merge.run_merge(open_raw_folder(spark, folder), f"{folder}/tables")
+    assert merged.select("id", "title").collect() == [(1, "Final")]
+    coverage = json_rows(f"{folder}/tables/coverage_report")
+    assert sorted((row["collection_strategy"], row["row_count"]) for row in coverage) == [
+        *[(OBSCURE, 0)] * 2,
+        *[(POPULAR, 1)] * 2,
+    ]
+
+
 def test_unreadable_run_index_is_started_anew(spark, folder):
     found, details = hits(spark, (1, POPULAR, 2010, 1, 1)), record_table(spark, record(1))
     collection.run_landing(found, details, folder)

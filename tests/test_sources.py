@@ -40,9 +40,10 @@ def test_stopped_write_leaves_the_earlier_table_and_a_rerun_replaces_it(spark, f
     assert read_table(spark, folder).count() == 5
 
 
-@pytest.mark.parametrize("pending, versions", [(16, 1), (2, 2)], ids=["pending", "compacted"])
-def test_upserts_insert_replace_and_remove(spark, folder, monkeypatch, pending, versions):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGE_SETS", pending)
+@pytest.mark.parametrize("share, versions", [(0.99, 1), (0.1, 2)], ids=["pending", "compacted"])
+def test_upserts_insert_replace_and_remove(spark, folder, monkeypatch, share, versions):
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 2)
+    monkeypatch.setattr(tables, "COMPACTION_SHARE", share)
     upsert_table(changes(spark, (1, "a", False), (2, "b", False), (3, "c", False)), folder, ["id"])
     repeated = changes(spark, (1, None, False), (2, "b", True), (4, "d", False), (9, "x", True))
     upsert_table(repeated, folder, ["id"])
