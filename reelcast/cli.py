@@ -27,9 +27,12 @@ from reelcast.plans.dashboard_export import run_dashboard_export
 from reelcast.plans.full_analysis import full_analysis_run
 from reelcast.serving.scoring import run_scoring
 from reelcast.session import build_session
+from reelcast.sources import schemas
 from reelcast.sources.external import import_films_csv, read_record_files
 from reelcast.sources.extracts import open_raw_folder
 from reelcast.sources.tables import read_table, write_table
+from reelcast.streaming import jobs
+from reelcast.streaming.connectors import read_stream, result_path
 
 Job = Callable[..., DataFrame]
 
@@ -43,13 +46,23 @@ TABLES = {
     "published": "published copy of the predictions",
 }
 PATHS = {
-    "raw": "folder of JSON extracts, or with the tables extract_records and extract_files",
+    "raw": "folder of JSON extracts, or the output of load or land",
     "source": "file or folder to read",
+    "inbox": "folder in which Parquet files arrive",
     "models": "folder of a training run, or table of linear models",
     "table": "stored table to update",
     "output": "where to write",
 }
 
+# The streams that need no further input, with the schema of the files that they read.
+STREAMS = {
+    "queue": (jobs.queue_discovered_films, schemas.DISCOVER_HITS),
+    "merge": (jobs.maintain_merged_records, schemas.EXTRACT_RECORDS),
+    "films": (jobs.maintain_films, schemas.EXTRACT_RECORDS),
+    "track-records": (jobs.maintain_track_records, schemas.FILMS),
+    "forecast-errors": (jobs.monitor_forecasts, schemas.FORECASTS),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the first rows of its result. Bad data or models give status 1."""
@@ -121,6 +134,10 @@ def build_parser() -> argparse.ArgumentParser:
     gate = partial(validate_delivery, gate=True)
     command("validate", gate, "films forecasts published", "fail on a broken delivery")
     command("dashboard", run_dashboard_export, "films forecasts output", "export dashboard tables")
+
+    stream = command("stream", _stream, "inbox output", "keep a table current as files arrive")
+    stream.add_argument("--keep", required=True, choices=STREAMS, help="what to maintain")
+    stream.add_argument("--every", help='such as "5 minutes"; by default, stop once caught up')
     return parser
 
 
@@ -154,3 +171,11 @@ def _score(
     spark = history.sparkSession
     given = read_table(spark, requests) if requests else read_record_files(spark, record_files)
     return run_scoring(given, history, model_location, output_dir)
+
+
+def _stream(
+    spark: SparkSession, inbox: str, output_dir: str, keep: str, every: str | None
+) -> DataFrame:
+    job, schema = STREAMS[keep]
+    job(read_stream(spark, inbox, schema), output_dir, every).awaitTermination()
+    return read_table(spark, result_path(output_dir))

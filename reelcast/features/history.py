@@ -171,7 +171,7 @@ def _earlier_results(
         "rating_sum": running_sum("vote_average"),
         "ratings": running_count("vote_average"),
     }
-    return aggregate_before(rows, entity, {**totals, **further}).withColumns(
+    return aggregate_before(rows, entity, {**totals, **further}, key).withColumns(
         {
             "movie_count": F.col("event_count"),
             "avg_revenue": F.try_divide("revenue_sum", "event_count"),

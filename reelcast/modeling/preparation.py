@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.config import ALL_SPLITS, Split
 from reelcast.features.inputs import CATEGORICAL_INPUTS, PRODUCTION_INPUTS
-from reelcast.functions.columns import array_of, constant
-from reelcast.functions.numbers import flag, is_true
-from reelcast.modeling.splits import TRAIN, with_sides
+from reelcast.functions.columns import array_of, constant, named
+from reelcast.functions.numbers import flag, is_true, ratio_or_zero
+from reelcast.modeling.splits import TRAIN, VALIDATION, with_sides
 from reelcast.operators.groups import attach
 from reelcast.operators.integrity import DataError
 from reelcast.operators.lineage import checkpoint
@@ -47,24 +47,11 @@ def numeric_scaling(
     filling follow from those before it, so filled values are never computed.
     """
     numeric = [name for name in inputs if name not in CATEGORICAL_INPUTS]
-    is_train = F.col("side") == TRAIN
-    cells = (
-        with_sides(features, splits)
-        .withColumns({name: F.col(name).cast("double") for name in numeric})
-        .unpivot(["train_end", "side"], numeric, "feature", "value")
-        .withColumns(
-            {
-                "train": F.when(is_train, F.col("value")),
-                "validation": F.when(~is_train, F.col("value")),
-            }
-        )
+    training = with_sides(features, splits).where(F.col("side") == TRAIN)
+    medians = summarize(training, ["train_end"], {name: median(name) for name in numeric})
+    figures = _moments(features, splits, numeric).join(
+        medians.unpivot("train_end", numeric, "feature", "median"), SPLIT_INPUT
     )
-    measures = {"median": median("train"), "varies": F.min("train") < F.max("train")}
-    for side, is_side in (("train", is_train), ("validation", ~is_train)):
-        measures[f"{side}_rows"] = F.count_if(is_side)
-        measures[f"{side}_nulls"] = F.count_if(is_side) - F.count(side)
-        measures[f"{side}_mean"] = F.zeroifnull(F.avg(side))
-        measures[f"{side}_variance"] = F.zeroifnull(F.var_pop(side))
 
     fill, center, varies = F.col("fill_value"), F.col("center"), F.col("varies")
 
@@ -78,9 +65,7 @@ def numeric_scaling(
 
     mean = after_filling("train", F.col("train_mean"), fill)
     return (
-        summarize(cells, SPLIT_INPUT, measures)
-        .where(F.col("train_rows") > 0)
-        .withColumn("fill_value", F.zeroifnull("median"))
+        figures.withColumn("fill_value", F.zeroifnull("median"))
         .withColumn("center", F.when(varies, mean).otherwise(fill))
         .withColumn("spread", F.when(varies, F.sqrt(mean_square("train"))).otherwise(1.0))
         .select(
@@ -96,6 +81,48 @@ def numeric_scaling(
     )
 
 
+def _moments(features: DataFrame, splits: Sequence[Split], numeric: Sequence[str]) -> DataFrame:
+    """Per split and input, each side's rows and nulls, and the mean and variance of its values.
+
+    They are pooled from yearly figures, so a film is read once however many splits it is in.
+    """
+    yearly = (
+        features.select(F.trunc("release_date", "year").alias("release_date"), *numeric)
+        .unpivot("release_date", list(numeric), "feature", "value")
+        .groupBy("release_date", "feature")
+        .agg(
+            F.count("*").alias("films"),
+            F.count("value").alias("present"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+    )
+
+    def of(side: str, figure: str) -> Column:
+        return F.when(F.col("side") == side, F.expr(figure))
+
+    measures = {"varies": F.min(of(TRAIN, "least")) < F.max(of(TRAIN, "greatest"))}
+    for side in (TRAIN, VALIDATION):
+        squares = F.sum(of(side, "present * (variance + pow(mean - side_mean, 2))"))
+        measures |= {
+            f"{side}_rows": F.zeroifnull(F.sum(of(side, "films"))),
+            f"{side}_nulls": F.zeroifnull(F.sum(of(side, "films - present"))),
+            f"{side}_mean": F.zeroifnull(F.max(of(side, "side_mean"))),
+            f"{side}_variance": ratio_or_zero(squares, F.sum(of(side, "present"))),
+        }
+    same_side = Window.partitionBy(*SPLIT_INPUT, "side")
+    total, count = (F.sum(F.expr(term)).over(same_side) for term in ("present * mean", "present"))
+    return (
+        with_sides(yearly, splits)
+        .repartition(*SPLIT_INPUT)
+        .withColumn("side_mean", F.try_divide(total, count))
+        .groupBy(*SPLIT_INPUT)
+        .agg(*named(measures))
+    )
+
+
 def category_encoding(
     features: DataFrame,
     splits: Sequence[Split] = ALL_SPLITS,

@@ -20,13 +20,15 @@ MAX_WINDOW_ROWS = 5_000
 Aggregates = Mapping[str, Running | RunningMedian]
 
 
-def aggregate_before(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:
+def aggregate_before(
+    rows: DataFrame, entity: Sequence[str], aggregates: Aggregates, probe_id: str
+) -> DataFrame:
     """The probes whose entity has events on an earlier ``day``: ``event_count`` and aggregates.
 
-    A row is marked ``is_event``, ``is_probe`` or both, and only events may hold values to
-    aggregate. Entity and day must not be null. Last values and medians need a unique ``event_id``.
+    A row is marked ``is_event``, ``is_probe`` or both. Only events have an ``event_id`` and values
+    to aggregate, and probes have the column named by ``probe_id``. Entity and day are never null.
     """
-    ordinary, hot = split_hot(rows, entity, MAX_WINDOW_ROWS)
+    ordinary, hot = split_hot(rows, entity, MAX_WINDOW_ROWS, origin=["event_id", probe_id])
     answered = _by_window(ordinary, entity, aggregates)
     return answered if hot is None else answered.unionByName(_by_day(hot, entity, aggregates))
 

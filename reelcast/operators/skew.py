@@ -20,15 +20,20 @@ _HITS_AT_LIMIT = 100
 
 
 def split_hot(
-    rows: DataFrame, key: Sequence[str], limit: int
+    rows: DataFrame, key: Sequence[str], limit: int, origin: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with roughly ``limit`` rows or more, if any.
 
     Hot keys are found from a sample, since counting all rows would shuffle every key. The sample
-    only chooses the route: all rows of a key are on exactly one side.
+    only chooses the route: all rows of a key are on exactly one side. For exploded rows, ``origin``
+    may name the ids of the rows they came from; Spark then samples before it explodes.
     """
     share, route = min(1.0, _HITS_AT_LIMIT / limit), F.xxhash64(F.lit(SEED), *key)
-    hits = rows.select(*key).sample(share, SEED).groupBy(route.alias("_route")).count()
+    if origin:
+        sample = rows.where(F.abs(F.xxhash64(*origin) / 2.0**63) <= share)
+    else:
+        sample = rows.select(*key).sample(share, SEED)
+    hits = sample.groupBy(route.alias("_route")).count()
     hot = lookup_table(hits.where(F.col("count") >= share * limit).select("_route"))
     if hot.isEmpty():
         return rows, None

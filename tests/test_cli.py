@@ -32,6 +32,7 @@ from tests.made_up import artifact_table, as_record, linear_run, made_up_films
         "evaluate a b",
         "validate a b c",
         "dashboard a b c",
+        "stream a b --keep films",
     ],
 )
 def test_arguments_fit_their_job(line):

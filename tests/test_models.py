@@ -19,11 +19,12 @@ from reelcast.modeling.classifiers import labelled
 from reelcast.modeling.comparison import FAMILIES
 from reelcast.modeling.folds import prepare_folds, with_score
 from reelcast.modeling.importance import shuffled_input_importance
+from reelcast.modeling.preparation import category_encoding
 from reelcast.modeling.splits import median_baseline
 from reelcast.modeling.tasks import PROFITABILITY, REVENUE_TASK
 from reelcast.operators.integrity import DataError
 from tests import brute_force
-from tests.support import by_key
+from tests.support import by_key, film, film_table
 
 SMALL_FOREST = REGRESSORS["random_forest"].with_settings(numTrees=10)
 
@@ -61,6 +62,13 @@ def column(rows, name):
     return np.array([row[0] for row in rows.orderBy("film_id").select(name).collect()])
 
 
+def test_input_without_training_values_has_only_unseen_categories(spark):
+    films = [film(1, "2021-01-01"), film(2, "2022-01-01", original_language="en")]
+    films = film_table(spark, *films, film(3, "2022-01-01"))
+    encoding = category_encoding(films, inputs=["original_language"])
+    assert encoding.collect() == [(2021, "original_language", "en", 0, 1, False, None)]
+
+
 def test_ridge_equals_the_closed_form(odd_features, fold):
     films, trains, inputs = prepared_by_pandas(odd_features)
     varying = inputs[:, np.ptp(inputs[trains], axis=0) > 0]

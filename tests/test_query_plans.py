@@ -7,7 +7,7 @@ import pytest
 from reelcast.analysis import queries as analysis
 from reelcast.evaluation import queries as evaluation
 from reelcast.features import queries as features
-from reelcast.features.history import with_track_records
+from reelcast.features.history import current_track_records, with_track_records
 from reelcast.ingest import queries as ingest
 from reelcast.sources.tables import load
 from tests.support import physical_plan
@@ -59,6 +59,10 @@ def test_unused_columns_are_not_read(spark, data_dir, query, unused):
     assert schemas and not [name for name in unused if name in schemas]
 
 
+def test_current_track_records_are_aggregated_without_sorting(spark, data_dir):
+    assert "Sort" not in physical_plan(current_track_records(load(spark, data_dir, "films")))
+
+
 def test_largest_errors_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"10, Partial", physical_plan(evaluation.largest_errors(spark, data_dir)))
 
