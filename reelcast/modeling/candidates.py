@@ -1,6 +1,7 @@
 """The Spark ML estimators that compete for each task, with their settings."""
 
 import math
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -29,6 +30,9 @@ MIN_ITERATIVE_PARTITION_ROWS = 12_000
 # An axis with no more variance than this holds nothing but rounding error.
 _ROUNDING_VARIANCE = 1e-16
 
+# Spark's Java LAPACK is not thread-safe: two decompositions at once can corrupt it or never end.
+_ONE_ROTATION_AT_A_TIME = threading.Lock()
+
 
 def forest_depth(rows: int) -> int:
     """The depth of a forest that names none: one level more for every tenfold of training rows.
@@ -100,7 +104,8 @@ def _on_principal_axes(estimator: LogisticRegression, examples: DataFrame) -> Pi
     passes, and ever more as the table grows.
     """
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    rotation = PCA(k=width, inputCol="features", outputCol="axes")
+    with _ONE_ROTATION_AT_A_TIME:
+        rotation = PCA(k=width, inputCol="features", outputCol="axes").fit(examples)
     varying = VarianceThresholdSelector(
         featuresCol="axes", outputCol="varying_axes", varianceThreshold=_ROUNDING_VARIANCE
     )

@@ -1,10 +1,12 @@
 """Input preparation and single models, compared with NumPy and on held-out films."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from reelcast.modeling.folds import prepare_folds, with_score
 from reelcast.modeling.importance import shuffled_input_importance
 from reelcast.modeling.preparation import category_encoding
 from reelcast.modeling.splits import median_baseline
-from reelcast.modeling.tasks import PROFITABILITY, REVENUE_TASK
+from reelcast.modeling.tasks import BLOCKBUSTER, PROFITABILITY, REVENUE_TASK
 from reelcast.operators.integrity import DataError
+from reelcast.session import run_concurrently
 from tests import brute_force
 from tests.support import by_key, film, film_table
 
@@ -96,6 +99,20 @@ def test_balanced_logistic_regression_reaches_the_optimum(odd_features):
     assert found == pytest.approx(expected, abs=1e-6)
 
 
+def test_concurrent_logistic_fits_never_decompose_at_once(spark, fold, monkeypatch):
+    fit, in_use = PCA.fit, threading.Lock()
+
+    def fit_alone(rotation, examples):
+        assert in_use.acquire(blocking=False)
+        model = fit(rotation, examples)
+        in_use.release()
+        return model
+
+    monkeypatch.setattr(PCA, "fit", fit_alone)
+    candidate = CLASSIFIERS["logistic_regression"].with_settings(maxIter=1)
+    run_concurrently(spark, [lambda: fold.fit(candidate, BLOCKBUSTER)] * 3)
+
+
 def test_forest_does_not_depend_on_row_order_or_later_films(odd_features, fold):
     disturbed = odd_features.where("release_year != 2024").repartition(5, "title")
     (other,) = prepare_folds(disturbed, [HOLDOUT])
