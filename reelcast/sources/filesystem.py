@@ -26,12 +26,12 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.globStatus(location) or [])
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a new UTF-8 file; fail when it exists."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a new file, with text as UTF-8; fail when it exists."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
