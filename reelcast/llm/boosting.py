@@ -10,18 +10,25 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from reelcast.config import SEED
+
 _BINS = 256
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit."""
+    """The settings of a fit.
+
+    Each tree sees a random ``feature_share`` of the features. Where several separate a sample
+    equally well, the model then leans on all of them instead of on the first.
+    """
 
     trees: int = 60
     depth: int = 3
     rate: float = 0.2
     leaf_penalty: float = 1.0
     smallest_leaf: int = 3
+    feature_share: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -72,11 +79,12 @@ def fit_trees(
     """
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     grower = _Grower(features, np.array(trends), settings)
-    log_odds, roots = np.full(len(labels), bias), []
+    log_odds, roots, chance = np.full(len(labels), bias), [], np.random.default_rng(SEED)
     for _ in range(settings.trees):
         probability = sigmoid(log_odds)
         roots.append(len(grower.nodes))
-        log_odds += grower.add_tree(labels - probability, probability * (1 - probability))
+        drawn = chance.permutation(len(trends)) < settings.feature_share * len(trends)
+        log_odds += grower.add_tree(labels - probability, probability * (1 - probability), drawn)
     return FlatTrees(bias, settings.depth, np.array(roots), *map(np.array, zip(*grower.nodes)))
 
 
@@ -105,16 +113,16 @@ class _Grower:
         bins = [np.searchsorted(edges, column) for edges, column in zip(self._edges, features.T)]
         self._cells = np.column_stack(bins) + _BINS * np.arange(len(bins))
 
-    def add_tree(self, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """Grow one tree of Newton steps and return the step of every row."""
-        terms = np.array([residual, curvature, np.ones(len(residual))])
-        steps = np.empty(len(residual))
+    def add_tree(self, error: np.ndarray, curvature: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """Grow one tree of Newton steps on the drawn features and return the step of every row."""
+        terms = np.array([error, curvature, np.ones(len(error))])
+        steps = np.empty(len(error))
 
         def grow(rows: np.ndarray, depth: int, low: float, high: float) -> int:
             node, own_terms = len(self.nodes), terms[:, rows]
             steps[rows] = step = self._settings.rate * self._fit(own_terms.sum(1), low, high)[0]
             self.nodes.append((0, 0.0, node, node, step))
-            if depth and (split := self._best_split(rows, own_terms, low, high)):
+            if depth and (split := self._best_split(rows, own_terms, drawn, low, high)):
                 feature, threshold, middle = split
                 # Under a trend, no leaf below one child may pass any leaf below the other.
                 trend = self._trends[feature, 0]
@@ -125,7 +133,7 @@ class _Grower:
                 self.nodes[node] = (feature, threshold, left, right, 0.0)
             return node
 
-        grow(np.arange(len(residual)), self._settings.depth, -np.inf, np.inf)
+        grow(np.arange(len(error)), self._settings.depth, -np.inf, np.inf)
         return steps
 
     def _fit(self, sums: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +143,7 @@ class _Grower:
         return value, value * (residual - curvature * value / 2)
 
     def _best_split(
-        self, rows: np.ndarray, terms: np.ndarray, low: float, high: float
+        self, rows: np.ndarray, terms: np.ndarray, drawn: np.ndarray, low: float, high: float
     ) -> tuple[int, float, float] | None:
         cells, width = self._cells[rows].ravel(), len(self._edges)
         histograms = [np.bincount(cells, np.repeat(term, width), width * _BINS) for term in terms]
@@ -145,7 +153,7 @@ class _Grower:
         right_value, right_gain = self._fit(whole - below, low, high)
 
         allowed = np.minimum(below[2], whole[2] - below[2]) >= self._settings.smallest_leaf
-        allowed &= self._trends * (right_value - left_value) >= 0
+        allowed &= drawn[:, None] & (self._trends * (right_value - left_value) >= 0)
         gain = allowed * (left_gain + right_gain - self._fit(whole, low, high)[1])
         feature, edge = best = np.unravel_index(gain.argmax(), gain.shape)
         if gain[best] < 1e-6:

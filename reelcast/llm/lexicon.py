@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.words import Words
+from reelcast.operators.lineage import local_table
 
 # Common English insults and terms of contempt.
 INSULTS = """
@@ -41,6 +42,8 @@ MAX_TERMS = 100_000
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PRIOR_TEXTS = 3
+_TEXTS_PER_LISTED_INSULT = 30
+_TERM_COUNTS = "term string, fold long, label long, texts long"
 _LEAST_WEIGHT = 0.35
 _EDGE_PUNCTUATION = string.punctuation.replace("@", "").replace("$", "") + "¡¿«»“”‘’…"
 _DISGUISE = r"[0-9@$!*._\-\x{200b}]|[a-z]\p{Cyrillic}|\p{Cyrillic}[a-z]"
@@ -87,19 +90,21 @@ def is_listed(plain_words: pa.Array, listed: list[str]) -> np.ndarray:
 def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Count in how many texts of each ``fold`` and ``label`` a term stands, and keep the telling.
 
-    At most ``MAX_TERMS`` terms leave the executors, the strongest first.
+    Each listed insult starts with some toxic texts to its name, which the sample can outweigh. At
+    most ``MAX_TERMS`` terms leave the executors, the strongest first.
     """
 
     def weight(without_fold: int) -> Column:
         texts = F.when(F.col("fold") != without_fold, F.col("texts")).otherwise(0)
         return F.sum(texts * F.col("label")) / (F.sum(texts) + _PRIOR_TEXTS)
 
-    counted = sample.select("text", "fold", "label").mapInArrow(
-        _count_terms, "term string, fold long, label long, texts long"
-    )
+    counted = sample.select("text", "fold", "label").mapInArrow(_count_terms, _TERM_COUNTS)
+    head_start = {"fold": -1, "label": 1, "texts": _TEXTS_PER_LISTED_INSULT}
+    listed = [{"term": f"{word}{end} ", **head_start} for word in INSULTS for end in ("", "s")]
     weights = F.array(*map(weight, range(FOLDS + 1))).alias("weights")
     table = (
-        counted.groupBy("term")
+        counted.union(local_table(sample.sparkSession, listed, _TERM_COUNTS))
+        .groupBy("term")
         .agg(weights)
         .where(F.array_max("weights") >= _LEAST_WEIGHT)
         .orderBy(F.array_max("weights").desc(), "term")
