@@ -2,16 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm import quality, tokenization
+from reelcast.llm import identifiers, quality, tokenization
 from reelcast.llm.boosting import FlatTrees
+from reelcast.llm.chat import ChatTemplate, format_conversations, masked_texts
+from reelcast.llm.html_text import extract_text
+from reelcast.llm.jaccard import Similarity, near_duplicate_groups
 from reelcast.llm.labels import in_fifth
 from reelcast.llm.language_model import score_texts
 from reelcast.llm.packing import pack_documents
+from reelcast.llm.personal_data import find_personal_data
 from reelcast.llm.search import quantize, top_inner_products
-from reelcast.llm.tokenization import Tokenizer
+from reelcast.llm.tokenization import Tokenizer, TrieTokenizer
 from reelcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from reelcast.sources.tables import load
 
@@ -19,9 +23,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 
-def word_tokenizer(folder: str | None = None) -> Tokenizer:
-    """The corpus's tokenizer, from the given folder or the one that ``TOKENIZER_DIR`` names."""
-    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+def tokenizer_path(folder: str | None = None) -> str:
+    """The corpus's tokenizer file, in the given folder or the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -49,7 +53,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
-    return tokenization.round_trip(load(spark, data_dir, "documents"), word_tokenizer()).select(
+    tokenizer = TrieTokenizer.from_file(tokenizer_path())
+    return tokenization.round_trip(load(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         tokenization.token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -71,6 +76,29 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("trained_on")).alias("held_out"), *figures)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's title and visible text."""
+    return extract_text(load(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of the kinds that have a pattern."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS],
+        F.sha2(listed(of_kind(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the quality filter keeps it."""
     documents = load(spark, data_dir, "documents")
@@ -85,7 +113,33 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2,048 tokens, with a checksum of each piece's ids."""
-    pieces = pack_documents(documents, word_tokenizer(), END_OF_DOCUMENT_ID)
+    pieces = pack_documents(documents, Tokenizer.from_file(tokenizer_path()), END_OF_DOCUMENT_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     place = ("doc_tokens", "sequence_id", "offset")
     return pieces.select("doc_id", "start", "length", checksum, *place, "token_ids")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of at least 85% similarity on four-word shingles."""
+    return near_duplicate_groups(load(spark, data_dir, "documents"), Similarity(4, 0.85))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from the output."""
+    template, formatted = ChatTemplate(), F.col("formatted")
+    read_back = format_conversations(turns, template).withColumns(
+        {
+            "turns": template.parse(formatted),
+            "trained": F.array_join(masked_texts(formatted, F.col("loss_mask"), template), ""),
+        }
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "round_trips",
+    )

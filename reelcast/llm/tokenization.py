@@ -1,4 +1,4 @@
-"""Encoding texts to token ids and back, from a byte-level BPE file of the tokenizers library.
+"""Encoding texts to token ids and back, from a file of the tokenizers library.
 
 A text's ids are one binary value of little-endian unsigned 32-bit integers: what training code
 maps into memory, and what Spark can measure, slice and hash without unpacking.
@@ -6,6 +6,7 @@ maps into memory, and what Spark can measure, slice and hash without unpacking.
 
 import json
 import re
+import string
 from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,32 +28,23 @@ from reelcast.llm.words import Words
 TOKEN = np.dtype("<u4")
 MEMO_BYTES = 48 * 1024 * 1024
 
+_TEXTS_PER_CALL = 256
+
 
 class Tokenizer:
     """Gives the ids that the library gives without special tokens, truncation or padding.
 
-    The file's own normaliser and pre-tokenizer cut text into pieces; ``MergeTable`` encodes them.
-    Special tokens that a text spells out get their ids, as in the library.
+    Special tokens that a text spells out get their ids, as in the library. If spacing has no effect
+    on the ids, a worker encodes each distinct word once and assembles the texts from those.
     """
 
     def __init__(self, definition: str):
-        settings = json.loads(definition)
-        model, added = settings["model"], settings["added_tokens"]
-        _require_plain_bpe(settings)
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-
-        # A byte-level piece holds no space, so a leading one sets the special tokens apart.
-        self._special_ids = {f" {token['content']}": token["id"] for token in added}
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        by_id = {number: token for token, number in model["vocab"].items()}
-        by_id |= {token["id"]: token["content"] for token in added}
-        self._spellings = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
-
-        without_model = {**settings, "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._steps = tokenizers.Tokenizer.from_str(json.dumps(without_model))
-        self._ignores_spacing = self._pieces(" a\t\n\v\f\r b ") == ["a", "b"]
+        self._library = tokenizers.Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        unused_id = max(self._library.get_vocab().values()) + 1
+        self._spellings = pa.array(map(self._library.id_to_token, range(unused_id + 1)))
+        self._ignores_spacing = _ignores_spacing(self._library)
 
     @classmethod
     def from_file(cls, path: str) -> "Tokenizer":
@@ -61,7 +54,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text."""
         if not self._ignores_spacing:
-            return self._encode_whole(texts)
+            return self._encode_each(texts)
         words = Words.split(texts)
         return _joined(self._known_words(words.vocabulary), words.codes, words.offsets)
 
@@ -71,38 +64,65 @@ class Tokenizer:
         tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
         if tokens.null_count:
             tokens, offsets = tokens.drop_null(), offsets_of(np.asarray(tokens.is_valid()))[offsets]
-        runs = pa.LargeListArray.from_arrays(offsets, tokens)
-        if self._steps.decoder is None:
+        runs, decoder = pa.LargeListArray.from_arrays(offsets, tokens), self._library.decoder
+        if decoder is None:
             return pc.binary_join(runs, " ")
-        return pa.array([self._steps.decoder.decode(run.as_py()) for run in runs], pa.string())
+        return pa.array([decoder.decode(run.as_py()) for run in runs], pa.string())
 
     @cached_property
     def _known_words(self) -> "_Memo":
-        return _Memo(self._encode_whole)
+        return _Memo(self._encode_each)
+
+    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
+        ids, lengths = [], []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        return to_binary(np.array(ids, TOKEN), offsets_of(np.array(lengths, int)))
+
+
+class TrieTokenizer(Tokenizer):
+    """A byte-level BPE tokenizer whose merges are applied by ``MergeTable``, not by the library.
+
+    The file's normaliser and pre-tokenizer cut text into pieces. The distinct pieces of a batch
+    that the worker has not met before go into one trie.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        settings = json.loads(self._library.to_str())
+        _require_plain_bpe(settings)
+        model, added = settings["model"], settings["added_tokens"]
+        word_end = model["end_of_word_suffix"] or ""
+        self._merges = MergeTable(model["vocab"], model["merges"], word_end)
+        # A byte-level piece holds no space, so a leading one sets the special tokens apart.
+        self._special_ids = {f" {token['content']}": [token["id"]] for token in added}
+        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @cached_property
     def _known_pieces(self) -> "_Memo":
         return _Memo(self._encode_pieces)
 
-    def _pieces(self, text: str) -> list[str]:
-        normalizer, splitter, pieces = self._steps.normalizer, self._steps.pre_tokenizer, []
-        for position, part in enumerate(self._special.split(text)):
-            if position % 2:
-                pieces.append(f" {part}")
-            else:
-                normal = normalizer.normalize_str(part) if normalizer else part
-                pieces += [piece for piece, _ in splitter.pre_tokenize_str(normal)]
-        return pieces
-
-    def _encode_whole(self, texts: pa.Array) -> pa.BinaryArray:
-        cut = pa.array(map(self._pieces, np.asarray(texts)), pa.list_(pa.string()))
-        pieces = cut.flatten().dictionary_encode()
-        return _joined(self._known_pieces(pieces.dictionary), pieces.indices, cut.offsets)
+    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        pieces, offsets = [], [0]
+        for text in np.asarray(texts):
+            for position, part in enumerate(self._special.split(text)):
+                if position % 2:
+                    pieces.append(f" {part}")
+                else:
+                    normal = normalizer.normalize_str(part) if normalizer else part
+                    pieces += [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+            offsets.append(len(pieces))
+        encoded = pa.array(pieces, pa.string()).dictionary_encode()
+        return _joined(self._known_pieces(encoded.dictionary), encoded.indices, offsets)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.BinaryArray:
         pieces = np.asarray(pieces)
-        ids = {piece: [number] for piece, number in self._special_ids.items()}
-        ids.update(self._merges.encode(set(pieces) - set(ids)))
+        ids = self._special_ids | dict(self._merges.encode(set(pieces) - set(self._special_ids)))
         runs = [ids[piece] for piece in pieces]
         lengths = np.fromiter(map(len, runs), np.int64)
         return to_binary(np.fromiter(chain.from_iterable(runs), TOKEN), offsets_of(lengths))
@@ -171,19 +191,32 @@ class _Memo:
         return values
 
 
-def _joined(parts: pa.BinaryArray, picks: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+def _joined(parts: pa.BinaryArray, picks: ArrayLike, offsets: ArrayLike) -> pa.BinaryArray:
     """Concatenate the picked parts of each run."""
     ids, bounds = from_binary(parts.take(picks), TOKEN)
     return to_binary(ids, bounds[np.asarray(offsets)])
 
 
+def _ignores_spacing(library: tokenizers.Tokenizer) -> bool:
+    """Whether words get the same ids alone as with any kind of ASCII white space around them."""
+
+    def ids(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
+
+    added = "".join(token.content for token in library.get_added_tokens_decoder().values())
+    return all(
+        gap not in added and ids(f"a{gap}b") == ids(f"{gap}a{gap * 2}b{gap}") == ids("a") + ids("b")
+        for gap in string.whitespace
+    )
+
+
 def _require_plain_bpe(settings: dict) -> None:
     model = settings["model"]
-    if model.get("type", "BPE") != "BPE" or "ByteLevel" not in str(settings["pre_tokenizer"]):
+    if model["type"] != "BPE" or "ByteLevel" not in str(settings["pre_tokenizer"]):
         raise ValueError("Only byte-level BPE tokenizers are supported.")
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip")
-    unsupported = [name for name in options if model.get(name)]
+    flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else [])]
+    unsupported = [name for name in options if model[name]]
     unsupported += [name for name in flags if any(t[name] for t in settings["added_tokens"])]
     if unsupported:
         raise ValueError(f"Tokenizer options are not supported: {', '.join(unsupported)}.")
