@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.functions.dates import strict_date
+from reelcast.functions.dates import in_utc, strict_date
 from reelcast.functions.lists import SEPARATOR
 from reelcast.operators.groups import attach, keep_last
-from reelcast.operators.integrity import DataError
-from reelcast.operators.lineage import lookup_table
+from reelcast.operators.integrity import DataError, checksum
+from reelcast.operators.lineage import checkpoint, lookup_table
 from reelcast.session import run_concurrently
 from reelcast.sources.extracts import RawExtracts, extract_stamp
 from reelcast.sources.tables import read_table, upsert_table, write_table
@@ -21,6 +21,8 @@ RECORD_ORDER = ("source_file", "record_no")
 
 MERGED = "merged_records"
 
+_TOTALS = ("source_record_count", "unique_movie_count", "duplicate_movie_count")
+
 
 def latest_records(records: DataFrame, *aggregates: Column) -> DataFrame:
     """The winning record of each film, kept whole. Records without an id are dropped."""
@@ -111,7 +113,7 @@ def run_merge(raw: RawExtracts, output_dir: str) -> DataFrame:
         [
             lambda: store_merge(raw, output_dir),
             lambda: write_csv(duplicates(raw.records), f"{output_dir}/duplicate_report"),
-            lambda: write_json(coverage(raw), f"{output_dir}/coverage_report"),
+            lambda: _write_coverage(raw, output_dir),
         ],
     )
     return merged
@@ -121,18 +123,20 @@ def refresh_merge(raw: RawExtracts, output_dir: str) -> DataFrame:
     """Bring the stored merge up to date with as little work as the file times allow.
 
     Without new files nothing is written. New files are merged on their own, and only records that
-    beat the stored ones are written. A file modified since it was merged may have lost records, so
-    then everything is merged again. The sources are noted last, so a stopped run is simply redone.
+    beat the stored ones are written. A file that was changed or withdrawn since it was merged may
+    have lost records, so then everything is merged again. The sources are noted last, so a stopped
+    run is simply redone.
     """
     spark, path = raw.records.sparkSession, f"{output_dir}/{MERGED}"
     noted = latest_version(spark, f"{resolve(spark, path)}/_sources")
     if noted is None:
         return store_merge(raw, output_dir)
 
-    known = spark.read.parquet(noted).withColumnRenamed("modified_at", "modified_then")
-    is_new = F.col("merged_at").isNull()
-    is_modified = ~F.col("modified_at").eqNullSafe(F.col("modified_then"))
-    stale = lookup_table(_sources(raw).join(known, "file_name", "left").where(is_new | is_modified))
+    sources, state = _sources(raw), F.struct("modified_at", "fingerprint")
+    known = spark.read.schema(sources.schema).parquet(noted)
+    then = known.select("file_name", state.alias("earlier"))
+    both = sources.select("file_name", state.alias("now")).join(then, "file_name", "full")
+    stale, is_new = lookup_table(both.where("now IS DISTINCT FROM earlier")), F.isnull("earlier")
     if stale.isEmpty():
         return read_table(spark, path)
     if not stale.where(~is_new).isEmpty():
@@ -147,24 +151,38 @@ def refresh_merge(raw: RawExtracts, output_dir: str) -> DataFrame:
         .drop("stored_position")
     )
     upsert_table(winners, path, ["id"])
-    _note_sources(_sources(raw), path)
+    _note_sources(sources, path)
     return read_table(spark, path)
 
 
+def _write_coverage(raw: RawExtracts, output_dir: str) -> None:
+    """A table with a row per extract, and one JSON document of the totals and those rows."""
+    per_file = checkpoint(coverage(raw))
+    entry = F.struct(*per_file.drop(*_TOTALS).columns)
+    document = per_file.agg(
+        in_utc(F.current_timestamp()).alias("generated_at_utc"),
+        *[F.max(name).alias(name) for name in _TOTALS],
+        F.sort_array(F.collect_list(entry)).alias("source_files"),
+    )
+    write_json(per_file, f"{output_dir}/coverage_by_file")
+    write_json(document, f"{output_dir}/coverage_report")
+
+
 def _records_in(records: DataFrame, files: DataFrame) -> DataFrame:
     names = lookup_table(files.select(F.col("file_name").alias("source_file")))
     return records.join(names, "source_file", "left_semi").select(*records.columns)
 
 
 def _sources(raw: RawExtracts) -> DataFrame:
-    """Every file that is listed or holds a record. An unlisted file has no time."""
-    holding = raw.records.select(F.col("source_file").alias("file_name"))
-    return (
-        raw.files.select("file_name", "modified_at")
-        .unionByName(holding, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(F.max("modified_at").alias("modified_at"))
+    """Every file that is listed or holds a record: with its time or, if unlisted, a fingerprint."""
+    listed = raw.files.select("file_name", "modified_at")
+    holding = raw.records.select(F.col("source_file").alias("file_name")).distinct()
+    unlisted = (
+        _records_in(raw.records, holding.join(listed, "file_name", "left_anti"))
+        .groupBy(F.col("source_file").alias("file_name"))
+        .agg(checksum(raw.records.columns).alias("fingerprint"))
     )
+    return listed.unionByName(unlisted, allowMissingColumns=True)
 
 
 def _note_sources(sources: DataFrame, path: str) -> None:

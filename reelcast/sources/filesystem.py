@@ -20,10 +20,15 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern."""
-    filesystem, location = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in filesystem.globStatus(location) or [])
+    return [path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/{pattern}")]
 
 
 def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:

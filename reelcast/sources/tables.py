@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.operators.groups import keep_last
+from reelcast.operators.lineage import checkpoint
 from reelcast.sources.filesystem import total_bytes
-from reelcast.sources.versions import all_versions, latest_version, new_version
+from reelcast.sources.versions import all_versions, holds_plain_data, latest_version, new_version
 
 REMOVED = "is_removed"
 
@@ -43,8 +44,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     changes = spark.read.parquet(*change_sets)
     key = [field.name for field in changes.schema if _KEY_MARK in field.metadata]
     latest = keep_last(changes.withColumn("_file", F.col("_metadata.file_path")), key, ["_file"])
-    untouched = rows.join(changes.select(*key), key, "left_anti").select(*rows.columns)
-    return untouched.unionByName(latest.where(~F.col(REMOVED)).select(*rows.columns))
+    return _apply(rows, latest, key)
+
+
+def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    untouched = rows.join(changes.select(*key), list(key), "left_anti").select(*rows.columns)
+    return untouched.unionByName(changes.where(~F.col(REMOVED)).select(*rows.columns))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -59,14 +64,18 @@ def upsert_table(changes: DataFrame, path: str, key: Sequence[str]) -> None:
     """Insert or replace one row per non-null key; a row whose ``is_removed`` is true deletes it.
 
     Only the changes are written, and applying them twice does no harm. Once enough of them have
-    piled up they are folded into a new version of the table.
+    piled up they are folded into a new version of the table. A folder of plain Parquet becomes the
+    first version, together with the changes.
     """
     spark = changes.sparkSession
     if REMOVED not in changes.columns:
         changes = changes.withColumn(REMOVED, F.lit(False))
     version = latest_version(spark, path)
     if version is None:
-        write_table(changes.where(~F.col(REMOVED)).drop(REMOVED), path)
+        if holds_plain_data(spark, path):
+            write_table(_apply(spark.read.parquet(path), checkpoint(changes), key), path)
+        else:
+            write_table(changes.where(~F.col(REMOVED)).drop(REMOVED), path)
         return
 
     for name in key:

@@ -10,34 +10,51 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from reelcast.sources.filesystem import create_file, exists, matching_names
+from reelcast.sources.filesystem import create_file, exists, matching_names, matching_paths
 
 _DIGITS = 6
 _MARKER = "_SUCCESS"
+_PATTERN = "v" + "[0-9]" * _DIGITS + "*"
+
+
+def _is_attempt(name: str) -> bool:
+    return name[0] == "v" and len(name) > _DIGITS and name[1:].isdigit()
+
+
+def _number(name: str) -> int:
+    return int(name[1:])
 
 
 def _attempts(spark: SparkSession, path: str) -> list[int]:
-    names = matching_names(spark, path, "v" + "[0-9]" * _DIGITS + "*")
-    return sorted(int(name[1:]) for name in names if name[1:].isdigit())
+    return sorted(map(_number, filter(_is_attempt, matching_names(spark, path, _PATTERN))))
 
 
 def _folder(path: str, number: int) -> str:
     return f"{path}/v{number:0{_DIGITS}d}"
 
 
-def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:
-    folders = (_folder(path, number) for number in reversed(_attempts(spark, path)))
-    return (folder for folder in folders if exists(spark, f"{folder}/{_MARKER}"))
-
-
 def all_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of all finished versions, oldest first."""
-    return list(_newest_first(spark, path))[::-1]
+    markers = matching_paths(spark, f"{path}/{_PATTERN}/{_MARKER}")
+    names = (marker.split("/")[-2] for marker in markers)
+    return [_folder(path, number) for number in sorted(map(_number, filter(_is_attempt, names)))]
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest finished version, if there is one."""
-    return next(_newest_first(spark, path), None)
+    folders = (_folder(path, number) for number in reversed(_attempts(spark, path)))
+    return next((folder for folder in folders if exists(spark, f"{folder}/{_MARKER}")), None)
+
+
+def holds_plain_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds anything but attempts and the hidden files that readers skip."""
+    return not all(map(_is_attempt, matching_names(spark, path, "[^._]*")))
+
+
+def versions_below(spark: SparkSession, parent: str) -> list[str]:
+    """The finished versions of all outputs in a folder, from one listing."""
+    markers = matching_paths(spark, f"{parent}/*/{_PATTERN}/{_MARKER}")
+    return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
 
 def resolve(spark: SparkSession, path: str) -> str:

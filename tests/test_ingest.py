@@ -1,5 +1,6 @@
 """Landing, merging and cleaning of raw records."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from tests.support import (
     record,
     record_table,
     table,
+    written_text,
 )
 
 A, B, C = "movies_a.json", "movies_b.json", "movies_c.json"
@@ -46,7 +48,7 @@ def test_last_record_of_the_last_file_by_name_wins(spark, folder):
     assert csv_rows(f"{folder}/duplicate_report") == [
         {"film_id": "1", "source_count": "3", "source_files": f"{A}; {B}; {B}"}
     ]
-    coverage = {row["source_file"]: row for row in json_rows(f"{folder}/coverage_report")}
+    coverage = {row["source_file"]: row for row in json_rows(f"{folder}/coverage_by_file")}
     assert coverage[C] == {
         "source_file": C,
         "row_count": 0,
@@ -59,6 +61,10 @@ def test_last_record_of_the_last_file_by_name_wins(spark, folder):
         "unique_movie_count": 2,
         "duplicate_movie_count": 1,
     }
+    report = json.loads(written_text(f"{folder}/coverage_report"))
+    assert datetime.fromisoformat(report["generated_at_utc"]) and report["source_record_count"] == 6
+    sizes = [(entry["source_file"], entry["row_count"]) for entry in report["source_files"]]
+    assert sizes == [(A, 3), (B, 3), (C, 0)]
 
 
 def test_explicit_list_keeps_unrelated_extracts_out(spark, folder):
@@ -91,6 +97,20 @@ def test_refresh_forgets_records_that_a_modified_file_lost(spark, folder):
     assert winners(refreshed) == {2: (A, 0)}
 
 
+def test_refresh_forgets_a_withdrawn_file(spark, folder):
+    before = raw_extracts(spark, [record(1, A), record(1, B), record(2, B, 1)], {A: 1, B: 1})
+    merge.store_merge(before, folder)
+    after = raw_extracts(spark, [record(1, A), record(3, C)], {A: 1, C: 2})
+    assert winners(merge.refresh_merge(after, folder)) == {1: (A, 0), 3: (C, 0)}
+
+
+def test_refresh_notices_changes_to_a_file_without_a_time(spark, folder):
+    states = [[record(1)], [record(1), record(2, A, 1)], [record(1, title="New"), record(2, A, 1)]]
+    for records in states:
+        refreshed = merge.refresh_merge(raw_extracts(spark, records, {}), folder)
+        assert by_key(refreshed, "id") == by_key(record_table(spark, *records), "id")
+
+
 def test_only_revenue_and_a_real_date_are_required(spark):
     amounts = [(50.0, 100.0), (None, 100.0), (0.0, 100.0), (100.0, 100.0), (float("inf"), 1.0)]
     amounts += [(100.0, None), (50.0, 0.0), (1.0, -1.0), (1.0, float("nan"))]
@@ -151,6 +171,19 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, folder):
         assert sorted(films.collect()) == [(1, "Old"), (2, None), (4, None)]
 
 
+def test_upsert_into_plain_parquet_keeps_the_other_films(spark, folder):
+    film_table(spark, *map(film, range(100))).write.parquet(f"{folder}/films")
+    assert cleaning.run_upsert(record_table(spark, record(100)), f"{folder}/films").count() == 101
+
+
+def test_upsert_publishes_nothing_when_the_key_is_broken(spark, folder):
+    write_table(film_table(spark, film(1), film(1)), folder)
+    written = files_in(folder)
+    with pytest.raises(DataError, match="repeated film_id"):
+        cleaning.run_upsert(record_table(spark, record(2)), folder)
+    assert files_in(folder) == written
+
+
 def hits(spark, *rows):
     return table(spark, schemas.DISCOVER_HITS, [(*row, datetime(2026, 1, 1)) for row in rows])
 
@@ -185,7 +218,7 @@ def test_landed_extracts_can_be_merged_with_later_batches_winning(spark, folder)
         collection.run_landing(found, record_table(spark, record(1, title=title)), folder)
     merged = merge.run_merge(open_raw_folder(spark, folder), f"{folder}/tables")
     assert merged.select("id", "title").collect() == [(1, "Final")]
-    coverage = json_rows(f"{folder}/tables/coverage_report")
+    coverage = json_rows(f"{folder}/tables/coverage_by_file")
     assert sorted((row["collection_strategy"], row["row_count"]) for row in coverage) == [
         *[(OBSCURE, 0)] * 2,
         *[(POPULAR, 1)] * 2,
