@@ -6,31 +6,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.functions.dates import in_utc, strict_date
-from reelcast.functions.numbers import finite
-from reelcast.operators.integrity import require_columns
+from reelcast.functions.numbers import finite, flag
+from reelcast.operators.lineage import checkpoint, lookup_table
+from reelcast.operators.ordering import with_preceding_sums
 from reelcast.sources.schemas import FILM_TYPES
 
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+
 
 def import_films_csv(spark: SparkSession, path: str, id_column: str = "film_id") -> DataFrame:
-    """Read a film table from CSV whose columns are matched by name; further ones are ignored.
+    """Read a film table from a CSV file or folder, with a row for every record.
+
+    Each file's header names its own columns, in any order. Unknown columns are ignored; absent
+    ones, empty fields and unreadable numbers or dates are null. A whole number may be written like
+    "10.0", as tools without nullable integers do, and a date may be followed by a time of day.
+    """
+    records = _csv_records(spark, path)
+    names = [id_column if name == "film_id" else name for name in FILM_TYPES]
+    places = F.transform(F.lit(names), lambda name: F.array_position("fields", name).cast("int"))
+    headers = lookup_table(records.where("line = 0").select("file", places.alias("places")))
+    rows = records.where("line > 0").join(headers, "file")
+    picked = F.transform("places", lambda place: F.nullif(F.get("fields", place - 1), F.lit("")))
+    typed = [_typed(F.col("texts")[place], kind) for place, kind in enumerate(FILM_TYPES.values())]
+    return rows.select(picked.alias("texts")).select(typed).toDF(*FILM_TYPES)
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``fields`` of every record, with its ``file`` and the number of its first ``line``.
 
-    An unreadable date or number becomes null. An id may be written like "10.0", as tools without
-    nullable integers do.
+    Spark's CSV reader gives a whole file to one task once fields may hold line breaks. Here files
+    are split freely: a line continues a record if an odd number of quotes precedes it in its file.
     """
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    text = text.withColumnRenamed(id_column, "film_id")
-    require_columns(text, FILM_TYPES, path)
-    return text.select([_typed(F.col(name), kind).alias(name) for name, kind in FILM_TYPES.items()])
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        "value",
+    )
+    counts = {"line": F.lit(1), "earlier_quotes": F.col("quotes")}
+    lines = checkpoint(with_preceding_sums(lines, ["file"], ["position"], counts))
+    ends_record = (F.col("earlier_quotes") + F.col("quotes")) % 2 == 0
+    is_whole = ends_record & (F.col("earlier_quotes") % 2 == 0)
+
+    earlier_records = {"record": flag(ends_record)}
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = (
+        with_preceding_sums(lines.where(~is_whole), ["file"], ["line"], earlier_records)
+        .groupBy("file", "record")
+        .agg(F.min("line").alias("line"), F.array_join(in_order, "\n").alias("value"))
+    )
+    records = lines.where(is_whole).select("file", "line", "value").union(joined.drop("record"))
+    closed = F.concat(F.regexp_replace("value", r"\r\z", ""), F.lit(","))
+    fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD)), _unquoted)
+    filled = records.where(~F.col("value").isin("", "\r"))
+    return filled.select("file", "line", fields.alias("fields"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
 def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
+    text = F.trim(text)
     if kind == "date":
-        return strict_date(text)
+        return strict_date(F.regexp_extract(text, "^[^ T]*", 0))
     if kind == "double":
-        return finite(text.try_cast(kind))
-    return F.regexp_replace(text, r"\.0+\z", "").try_cast(kind)
+        return finite(F.when(text.rlike(_DECIMAL), text.try_cast(kind)))
+    # The digits decide whether a number is whole, since any cast would round a long fraction away.
+    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    is_whole = significant - F.length(whole) <= F.zeroifnull(exponent.try_cast("double"))
+    number = F.when(text.rlike(_DECIMAL) & (is_whole | (significant == 0)), text)
+    return number.try_cast("decimal(38, 0)").try_cast(kind)
 
 
 def read_record_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Raw extracts: nested film records with the file and position that they came from."""
 
+import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -13,6 +14,7 @@ from reelcast.functions.numbers import is_true
 from reelcast.operators.lineage import checkpoint, local_table
 from reelcast.sources.deliveries import EXTRACT, list_deliveries, read_records, read_sidecars
 from reelcast.sources.filesystem import exists
+from reelcast.sources.json_arrays import split_arrays
 from reelcast.sources.json_text import JSON_RECORD, parse_json, unpack_record
 from reelcast.sources.schemas import EXTRACT_RECORDS, EXTRACT_SIDECAR
 from reelcast.sources.tables import load, table_path
@@ -22,6 +24,8 @@ EXTRACT_FILES = "movies_*.json"
 SIDECAR_FILES = "collection_metadata_*.json"
 MERGED_FILE = "movies_merged.json"
 
+MAX_PARSED_BYTES = 32 * 1024 * 1024
+
 
 class RawExtracts(NamedTuple):
     """The records of some extracts, and the listing of their files with any sidecar fields."""
@@ -70,20 +74,27 @@ def read_extract_texts(spark: SparkSession, source: str | Sequence[str]) -> Data
 def parse_extracts(texts: DataFrame) -> DataFrame:
     """One row per record, and one row with a null ``record_no`` for a file that yields none.
 
-    ``is_readable`` is false for a file that is not one complete JSON array of objects.
+    ``is_readable`` is false for a file that is not one complete JSON array of objects. A file over
+    ``MAX_PARSED_BYTES`` is streamed and parsed in parts, so it is never held as one value.
     """
+    is_long = F.col("length") > MAX_PARSED_BYTES
+    parts = texts.where(~is_long).selectExpr("file_name", "0 AS first_record_no", "file_text")
+    if not texts.where(is_long).isEmpty():
+        parts = parts.unionByName(split_arrays(texts.where(is_long), MAX_PARSED_BYTES // 4))
     readable = is_true(~F.exists("file_text", F.isnull))
-    elements = parse_json(texts, "file_text", f"array<{JSON_RECORD}>").select(
+    elements = parse_json(parts, "file_text", f"array<{JSON_RECORD}>").select(
         F.col("file_name").alias("source_file"),
+        "first_record_no",
         readable.alias("is_readable"),
         F.when(readable, F.col("file_text")).alias("records"),
     )
-    numbered = elements.select(
-        "source_file", "is_readable", F.posexplode_outer("records").alias("record_no", "record")
-    )
-    return unpack_record(numbered, "record").withColumn(
-        "record_no", F.col("record_no").cast("long")
+    numbered = elements.select("*", F.posexplode_outer("records").alias("place", "record")).select(
+        "source_file",
+        "is_readable",
+        (F.col("first_record_no") + F.col("place")).cast("long").alias("record_no"),
+        "record",
     )
+    return unpack_record(numbered, "record")
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -102,20 +113,27 @@ def unreadable_files(texts: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def list_with_sidecars(texts: DataFrame, source: str | Sequence[str]) -> DataFrame:
-    """The extracts' names and times, with the fields of those sidecars that ``source`` holds."""
-    sidecar_texts = _read_texts(texts.sparkSession, source, SIDECAR_FILES)
+    """The extracts' names and times, with the fields of the sidecars that lie beside them."""
+    files = {path for path in _paths(source) if path.endswith(".json")}
+    folders = set(_paths(source)) - files | {posixpath.dirname(path) or "." for path in files}
+    sidecar_texts = _read_texts(texts.sparkSession, sorted(folders), SIDECAR_FILES)
     sidecars = parse_json(sidecar_texts, "file_text", f"struct<{EXTRACT_SIDECAR}>").select(
-        F.regexp_replace("file_name", r"\Acollection_metadata_", "movies_").alias("file_name"),
+        F.regexp_replace("uri", r"/collection_metadata_(?=[^/]*\z)", "/movies_").alias("uri"),
         "file_text.*",
     )
-    return texts.select("file_name", "modified_at").join(sidecars, "file_name", "left")
+    return texts.select("uri", "file_name", "modified_at").join(sidecars, "uri", "left").drop("uri")
+
+
+def _paths(source: str | Sequence[str]) -> list[str]:
+    return [source] if isinstance(source, str) else list(source)
 
 
 def _read_texts(spark: SparkSession, source: str | Sequence[str], pattern: str) -> DataFrame:
-    paths = [source] if isinstance(source, str) else list(source)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(_paths(source))
     return files.select(
+        F.col("_metadata.file_path").alias("uri"),
         F.substring_index("path", "/", -1).alias("file_name"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
+        "length",
         F.col("content").cast("string").alias("file_text"),
     )

@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 
 from reelcast.ingest.loading import run_json_load
-from reelcast.operators.integrity import DataError
-from reelcast.sources import tables
+from reelcast.sources import extracts, tables
 from reelcast.sources.external import import_films_csv
 from reelcast.sources.extracts import open_raw_folder
 from reelcast.sources.json_text import parse_json
-from reelcast.sources.schemas import FILM_COLUMNS, FILMS
+from reelcast.sources.schemas import FILMS
 from reelcast.sources.tables import read_table, upsert_table, write_table
 from reelcast.sources.text_formats import read_csv, write_csv
 from reelcast.sources.versions import all_versions, new_version
@@ -101,9 +100,10 @@ def landing(tmp_path):
     files = {
         "movies_1.json": json.dumps(records, indent=2),
         "collection_metadata_1.json": '{"sort_by": "popularity.asc", "start_year": 2010}',
-        "movies_2 é.json": '[{"id": 2, "unknown": {"a": 1}}]',
+        "movies_2 é.json": '[{"id": 2, "unknown": {"a": [false, -1.5e3, "]\\u00e9"]}}]',
         "movies_empty.json": "[]",
         "movies_cut.json": '[{"id": 3}, {"id": 4',
+        "movies_junk.json": '[{"id": 3}] and more',
         "movies_error.json": '{"status": 503}',
         "movies_mixed.json": '[{"id": 5}, 6]',
         "movies_zero.json": "",
@@ -117,7 +117,11 @@ def landing(tmp_path):
     return str(tmp_path / "landing")
 
 
-def test_landing_folder_is_loaded_with_positions_sidecars_and_a_report(spark, landing, folder):
+@pytest.mark.parametrize("parsed_bytes", [2**20, 4], ids=["whole files", "streamed in parts"])
+def test_landing_folder_is_loaded_with_positions_sidecars_and_a_report(
+    spark, landing, folder, monkeypatch, parsed_bytes
+):
+    monkeypatch.setattr(extracts, "MAX_PARSED_BYTES", parsed_bytes)
     records = run_json_load(spark, landing, f"{folder}/raw")
     shown = records.select("source_file", "record_no", "id", "budget", "revenue", "runtime")
     assert sorted(shown.collect()) == [
@@ -126,7 +130,7 @@ def test_landing_folder_is_loaded_with_positions_sidecars_and_a_report(spark, la
         ("movies_2 é.json", 0, 2, None, None, None),
     ]
     unreadable = {row["source_file"] for row in csv_rows(f"{folder}/raw/unreadable_files")}
-    assert unreadable == {f"movies_{name}.json" for name in ("cut", "error", "mixed", "zero")}
+    assert unreadable == {f"movies_{n}.json" for n in ("cut", "junk", "error", "mixed", "zero")}
     files = by_key(open_raw_folder(spark, f"{folder}/raw").files, "file_name")
     assert files["movies_1.json"].sort_by == "popularity.asc"
     assert files["movies_empty.json"].sort_by is None
@@ -137,26 +141,35 @@ def test_explicit_file_list_leaves_other_extracts_out(spark, landing, folder):
     assert [row.id for row in records.collect()] == [2]
 
 
-def test_foreign_csv_is_matched_by_name_and_coerced(spark, tmp_path):
-    given = {
-        "extra": "x",
-        "key": "7",
-        "title": '"A ""B"", C"',
-        "release_date": "2020-02-29",
-        "collection_id": "10.0",
-        "budget_usd": "NaN",
-        "vote_count": "many",
-    }
-    cells = {name: "" for name in FILM_COLUMNS[1:]} | given
-    path = tmp_path / "films.csv"
-    path.write_bytes(f"{','.join(cells)}\r\n{','.join(cells.values())}\r\n".encode())
-
-    (row,) = import_films_csv(spark, str(path), id_column="key").collect()
-    assert {name: value for name, value in row.asDict().items() if value is not None} == {
-        "film_id": 7,
-        "title": 'A "B", C',
-        "release_date": date(2020, 2, 29),
-        "collection_id": 10,
+def test_explicit_file_list_keeps_its_sidecars(spark, landing, folder):
+    run_json_load(spark, [f"{landing}/movies_1.json"], f"{folder}/raw")
+    files = open_raw_folder(spark, f"{folder}/raw").files
+    assert files.select("file_name", "sort_by").collect() == [("movies_1.json", "popularity.asc")]
+
+
+def test_bare_nan_can_be_refused(spark):
+    texts = table(spark, "value string", [(f'{{"a": {n}}}',) for n in ("1", "NaN", "+INF")])
+    parsed = parse_json(texts, "value", "struct<a double>", allow_nan=False)
+    assert [row.value for row in parsed.collect()] == [(1,), None, None]
+
+
+def test_foreign_csv_is_matched_by_each_files_header_and_coerced(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "48"})
+    files = {
+        "a.csv": '\ufeffkey,extra,title,release_date,collection_id,budget_usd,vote_count\r\n'
+        '7,x,"A ""B"", C", 2020-02-29T10:00 ,10.0,NaN,many\r\n\r\n'
+        '9007199254740993.0,,"a\r\n\nb\\",2021-02-29,1.50E+2, -1.5e1 ,"1,500"\r\n',
+        "b.csv": 'title,,key\n NA \n"",,10.0000000000000000000000001\nx,,9223372036854775808\n',
+        "c.csv": "title,key\n",
     }
-    with pytest.raises(DataError, match="film_id"):
-        import_films_csv(spark, str(path))
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    rows = import_films_csv(spark, str(tmp_path), id_column="key").orderBy("title").collect()
+    assert [{k: v for k, v in row.asDict().items() if v is not None} for row in rows] == [
+        {},
+        {"title": " NA "},
+        {"film_id": 7, "title": 'A "B", C', "release_date": date(2020, 2, 29), "collection_id": 10},
+        {"film_id": 2**53 + 1, "title": "a\r\n\nb\\", "collection_id": 150, "budget_usd": -15},
+        {"title": "x"},
+    ]
