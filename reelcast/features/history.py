@@ -85,10 +85,16 @@ def with_track_records(
     builders = [partial(_maker_records, films, history, key, makers)] if makers else []
     if "franchise" in roles:
         builders.append(partial(franchise_records, films, history, key))
+    return with_records(films, run_concurrently(films.sparkSession, builders), key, roles)
 
+
+def with_records(
+    films: DataFrame, records: Sequence[DataFrame], key: str, roles: Sequence[str]
+) -> DataFrame:
+    """Join the roles' inputs to the films. A film that they lack has no earlier releases."""
     result = films.drop(*history_inputs(*roles))
-    for records in run_concurrently(films.sparkSession, builders):
-        result = result.join(records, key, "left")
+    for part in records:
+        result = result.join(part, key, "left")
     result = result.fillna(0, [history_input(role, "movie_count") for role in roles])
     if "franchise" in roles:
         result = result.withColumn("is_sequel", flag(F.col("franchise_previous_movie_count") > 0))
@@ -103,13 +109,46 @@ def franchise_records(
 ) -> DataFrame:
     """The franchise inputs by ``key``, for the films whose franchise has earlier releases.
 
-    ``median_error`` is the share by which the median of a very long franchise may be off.
+    ``median_error`` is the share by which the median may be off.
     """
+    records = _franchise_results(films, history, key, median_error)
+    return records.select(key, *ROLE_MEASURES["franchise"]).toDF(key, *history_inputs("franchise"))
+
+
+def closing_records(films: DataFrame) -> DataFrame:
+    """The measures of each franchise and maker at the end of each ``day`` that it released on."""
+
+    def mornings_after(links: DataFrame, entity: Sequence[str]) -> DataFrame:
+        days = links.select(*entity, F.date_add("release_date", 1).alias("release_date")).distinct()
+        return days.withColumn("probe", F.xxhash64(*days.columns))
+
+    links = entity_links(films, [role for role in ROLES if role != "franchise"])
+    makers = _earlier_results(mornings_after(links, ENTITY), links, ENTITY, "probe")
+    franchises = _franchise_results(mornings_after(films, ["collection_id"]), films, "probe")
+    records = entity_links(franchises, ["franchise"]).unionByName(makers, allowMissingColumns=True)
+    return records.withColumn("day", F.date_sub("day", 1))
+
 
+def roll_up(records: DataFrame, key: str, roles: Sequence[str]) -> DataFrame:
+    """Combine the measures of each film's entities into the roles' inputs, by ``key``."""
+    aggregates, keys = [], _entity_keys()
+    for role in roles:
+        plays_role = F.col("entity_type").isin(*keys[role])
+        for measure in ROLE_MEASURES[role]:
+            combine = F.avg if measure in _AVERAGED else F.max
+            value = F.when(plays_role, F.col(measure))
+            aggregates.append(combine(value).alias(history_input(role, measure)))
+    # A film's links lie in different partitions: aggregating first would only widen the rows.
+    return records.repartition(key).groupBy(key).agg(*aggregates)
+
+
+def _franchise_results(
+    films: DataFrame, history: DataFrame | None, key: str, median_error: float = 0.0
+) -> DataFrame:
     def members(rows: DataFrame | None) -> DataFrame | None:
         return None if rows is None else rows.where(F.isnotnull("collection_id"))
 
-    records = _earlier_results(
+    return _earlier_results(
         members(films),
         members(history),
         ["collection_id"],
@@ -118,7 +157,6 @@ def franchise_records(
         latest_success=running_last("profitable"),
         median_revenue=RunningMedian(REVENUE, median_error),
     )
-    return records.select(key, *ROLE_MEASURES["franchise"]).toDF(key, *history_inputs("franchise"))
 
 
 def _maker_records(
@@ -127,16 +165,7 @@ def _maker_records(
     """The roles' inputs by ``key``, for the films that have a maker with earlier releases."""
     history_links = None if history is None else entity_links(history, roles)
     records = _earlier_results(entity_links(films, roles), history_links, ENTITY, key)
-
-    aggregates, keys = [], _entity_keys()
-    for role in roles:
-        plays_role = F.col("entity_type").isin(*keys[role])
-        for measure in ROLE_MEASURES[role]:
-            combine = F.avg if measure in _AVERAGED else F.max
-            value = F.when(plays_role, F.col(measure))
-            aggregates.append(combine(value).alias(history_input(role, measure)))
-    # A film's links lie in different partitions: aggregating first would only widen the rows.
-    return records.repartition(key).groupBy(key).agg(*aggregates)
+    return roll_up(records, key, roles)
 
 
 def _earlier_results(

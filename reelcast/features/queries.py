@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.features.drift import stability_indices
 from reelcast.features.history import franchise_records, with_track_records
-from reelcast.features.inputs import ALL_INPUTS, FILM_INPUTS, history_inputs
+from reelcast.features.inputs import ALL_INPUTS, FILM_INPUTS, PRODUCTION_INPUTS, history_inputs
 from reelcast.features.parity import check_parity
 from reelcast.features.static import with_budget_category, with_static_features
-from reelcast.features.table import run_feature_build, run_feature_refresh
+from reelcast.features.table import run_feature_build, run_feature_refresh, with_model_inputs
 from reelcast.functions.revenue import REVENUE
 from reelcast.ingest.cleaning import run_upsert
+from reelcast.operators.lineage import checkpoint
 from reelcast.session import run_concurrently, work_folder
 from reelcast.sources.tables import compact_table, load, write_table
 
@@ -60,7 +62,7 @@ def cast_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_franchise_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's earlier franchise median: within 1% for long franchises, exact for others."""
+    """Each film's earlier franchise median, from revenues rounded to within 1%."""
     films = load(spark, data_dir, "films")
     records = franchise_records(films, median_error=MEDIAN_RELATIVE_ERROR)
     return films.join(records, "film_id", "left").select(
@@ -83,6 +85,12 @@ def feature_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_parity(load(spark, data_dir, "films"))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model input's population stability index in every year after the development period."""
+    features = with_model_inputs(load(spark, data_dir, "films"))
+    return stability_indices(checkpoint(features.select("release_date", *PRODUCTION_INPUTS)))
+
+
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, apply the new records to the films, and update the stored table."""
     films, folder = load(spark, data_dir, "films"), work_folder(spark, "refresh")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.features.history import ENTITY, entity_links, with_track_records
+from reelcast.features.history_index import HistoryIndex
 from reelcast.features.static import budget_edges, with_budget_category, with_static_features
 from reelcast.operators.bands import BAND_COLUMNS
 from reelcast.operators.groups import attach
@@ -19,9 +20,11 @@ REBUILD_SHARE = 0.05
 
 
 def with_model_inputs(
-    films: DataFrame, history: DataFrame | None = None, key: str = "film_id"
+    films: DataFrame, history: DataFrame | HistoryIndex | None = None, key: str = "film_id"
 ) -> DataFrame:
     """Add or replace all model inputs. Training and serving both get their inputs from here."""
+    if isinstance(history, HistoryIndex):
+        return history.with_track_records(with_static_features(films), key)
     return with_track_records(with_static_features(films), history, key)
 
 

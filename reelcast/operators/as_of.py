@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.operators.groups import attach
-from reelcast.operators.running_median import RunningMedian, median_of, medians_before
+from reelcast.operators.running_median import RunningMedian, medians_before, with_expanding_median
 from reelcast.operators.running_totals import Running, earlier_days, totals_before
 from reelcast.operators.skew import split_hot
 
@@ -35,12 +35,12 @@ def aggregate_before(
 
 def _by_window(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:
     earlier = earlier_days(entity)
-    windowed = {name: spec.whole.over(earlier) for name, spec in aggregates.items()}
-    return (
-        rows.withColumns({"event_count": F.count_if("is_event").over(earlier), **windowed})
-        .where("is_probe AND event_count > 0")
-        .withColumns({name: median_of(F.col(name)) for name in _of_kind(aggregates, RunningMedian)})
-    )
+    totals = {n: spec.whole.over(earlier) for n, spec in _of_kind(aggregates, Running).items()}
+    rows = rows.repartition(*entity)
+    rows = rows.withColumns({"event_count": F.count_if("is_event").over(earlier), **totals})
+    for name, spec in _of_kind(aggregates, RunningMedian).items():
+        rows = with_expanding_median(rows, entity, spec, name)
+    return rows.where("is_probe AND event_count > 0")
 
 
 def _by_day(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:

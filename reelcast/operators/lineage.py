@@ -3,15 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from reelcast.session import shared_folder
 
-MAX_BROADCAST_ROWS = 50_000
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -30,15 +29,20 @@ def local_table(
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a usually small table now, to be joined to a large one.
+    """Compute a usually small table once, to be joined to a large one.
 
-    It is marked for broadcast only when its measured size allows that, which spares the large side
-    its shuffle. A bigger table is checkpointed and left to a shuffle join.
+    It is measured where it lies, and marked for broadcast only when its bytes allow that, which
+    spares the large side its shuffle. A bigger table is left to a shuffle join.
     """
-    head = rows.take(MAX_BROADCAST_ROWS + 1)
-    if len(head) <= MAX_BROADCAST_ROWS:
-        records = [row.asDict(recursive=True) for row in head]
-        table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
-        if table.nbytes <= MAX_BROADCAST_BYTES:
-            return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
-    return checkpoint(rows)
+    stored = checkpoint(rows)
+    size = stored.agg(F.sum(_row_bytes(rows.schema))).first()[0]
+    if size is None:
+        return stored.limit(0)
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """A row's size in memory: a word per column, one more, and any content of varying length."""
+    varying = [f.name for f in schema if not isinstance(f.dataType, NumericType | BooleanType)]
+    content = F.octet_length(F.to_json(F.struct(*varying))) if varying else F.lit(0)
+    return content + 8 * (len(schema) + 1)

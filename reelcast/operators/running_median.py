@@ -1,7 +1,7 @@
-"""The median of a long entity's values from strictly earlier days.
+"""The median of an entity's values from strictly earlier days.
 
-A median cannot be combined from daily figures, and sorting all earlier values for every day is
-quadratic and falls to one task. So the events are numbered into slots by rising value, and each day
+A short entity takes one expanding pass. A long one must not fall to one task, and a median cannot
+be combined from daily figures. So its events are numbered into slots by rising value, and each day
 searches for the slots of its two middle values from the top down: a step splits the search's range
 of slots ``FAN_OUT`` ways and picks a part from running daily counts.
 
@@ -10,9 +10,13 @@ block. The estimate takes the cells of a logarithmic grid, which needs neither r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.api.indexers import BaseIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from reelcast.operators.lineage import checkpoint
 from reelcast.operators.ordering import with_preceding_sums
 from reelcast.operators.running_totals import earlier_days, running_sum, stack, totals_before
 from reelcast.operators.skew import prefilter
+from reelcast.shipping import ship_package
 
 BLOCK_SIZE = 1024
 FAN_OUT = 32
@@ -29,23 +34,60 @@ FAN_OUT = 32
 class RunningMedian(NamedTuple):
     """The median of the earlier values, which must not be null.
 
-    A ``relative_error`` above zero lets the medians of hot entities be off by that share, and needs
-    positive values.
+    A ``relative_error`` above zero first rounds the values to a logarithmic grid of that precision,
+    for short and long entities alike. They must then be positive.
     """
 
     column: str
     relative_error: float = 0.0
 
-    @property
-    def whole(self) -> Column:
-        """The aggregate for a short entity: its values, to be passed to ``median_of``."""
-        return F.collect_list(self.column)
+
+def with_expanding_median(
+    rows: DataFrame, entity: Sequence[str], spec: RunningMedian, name: str
+) -> DataFrame:
+    """Add the median of short entities to rows that are partitioned by entity, in one sorted pass.
+
+    A task holds one Arrow batch and the earlier rows of the entity that the batch begins with.
+    """
+    entity_day, value = [*entity, "day"], F.col(spec.column).cast("double")
+    if spec.relative_error:
+        value = _grid_value(_grid_slot(value, spec.relative_error), spec.relative_error)
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            seen = pa.Table.from_batches([*carried, batch.select([*entity_day, name])])
+            frames = _Frames(start=_run_starts(seen, entity), end=_run_starts(seen, entity_day))
+            medians = seen[name].to_pandas().rolling(frames, min_periods=1).median()
+            carried = seen.slice(frames.start[-1]).to_batches()
+            own = pa.array(medians.iloc[-len(batch) :], pa.float64())
+            yield batch.set_column(batch.schema.get_field_index(name), name, own)
+
+    ship_package(rows.sparkSession)
+    events = rows.withColumn(name, F.when(F.col("is_event"), value))
+    ordered = events.sortWithinPartitions(*entity_day)
+    return ordered.mapInArrow(scan, ordered.schema)
+
+
+class _Frames(BaseIndexer):
+    """Window bounds that are given as the arrays ``start`` and ``end``."""
+
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
+        return self.start, self.end
+
+
+def _run_starts(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """For each row, the position of the first of the neighbours that agree with it."""
+    differs = [np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1])) for name in columns]
+    return np.maximum.accumulate(np.arange(len(rows)) * np.append(True, np.any(differs, axis=0)))
+
+
+def _grid_slot(value: Column, relative_error: float) -> Column:
+    return F.rint(F.log(value) / (2 * math.log1p(relative_error))).cast("long")
 
 
-def median_of(values: Column) -> Column:
-    """The median of a non-empty array."""
-    ordered, count = F.sort_array(values), F.size(values)
-    return (ordered[whole_quotient(count - 1, 2)] + ordered[whole_quotient(count, 2)]) / 2
+def _grid_value(slot: Column, relative_error: float) -> Column:
+    return F.exp(slot * (2 * math.log1p(relative_error)))
 
 
 def medians_before(rows: DataFrame, entity: Sequence[str], spec: RunningMedian) -> DataFrame:
@@ -76,9 +118,9 @@ def _exact_middles(events: DataFrame, days: DataFrame, entity: Sequence[str]) ->
 def _grid_middles(
     events: DataFrame, days: DataFrame, entity: Sequence[str], relative_error: float
 ) -> DataFrame:
-    step = 2 * math.log1p(relative_error)
-    slotted = events.withColumn("slot", F.rint(F.log("value") / step).cast("long"))
-    return _search_middles(slotted, days, entity).withColumn("value", F.exp(F.col("slot") * step))
+    slotted = events.withColumn("slot", _grid_slot(F.col("value"), relative_error))
+    middles = _search_middles(slotted, days, entity)
+    return middles.withColumn("value", _grid_value(F.col("slot"), relative_error))
 
 
 def _search_middles(slotted: DataFrame, days: DataFrame, entity: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Track records, the feature table and its refresh."""
 
+import math
+import re
 import statistics
 from datetime import date
 
@@ -7,7 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelcast.features import history_index
+from reelcast.features.drift import stability_indices
 from reelcast.features.history import franchise_records, with_track_records
+from reelcast.features.history_index import HistoryIndex
 from reelcast.features.inputs import (
     ALL_INPUTS,
     PRODUCTION_INPUTS,
@@ -27,9 +32,10 @@ from reelcast.functions.revenue import REVENUE
 from reelcast.operators import as_of, running_median
 from reelcast.operators.integrity import DataError
 from reelcast.operators.lineage import checkpoint
+from reelcast.sources.tables import write_table
 from reelcast.sources.versions import all_versions
 from tests.made_up import made_up_films
-from tests.support import assert_same_rows, by_key, film, film_table
+from tests.support import assert_same_rows, by_key, film, film_table, physical_plan
 
 
 def entities(row, role):
@@ -119,6 +125,36 @@ def test_estimated_median_stays_within_its_error(spark, small_limits):
     assert estimates == pytest.approx(expected, rel=0.0101)
 
 
+def test_estimates_do_not_change_when_later_films_make_a_franchise_hot(spark, request):
+    films = film_table(spark, *made_up_films(240))
+    early = films.where("year(release_date) < 2016")
+    before = by_key(franchise_records(early, median_error=0.01), "film_id")
+    request.getfixturevalue("small_limits")
+    after = by_key(franchise_records(films, median_error=0.01), "film_id")
+    assert_same_rows([after[key] for key in before], before.values())
+
+
+def test_medians_carry_over_arrow_batches(spark, configure):
+    films = film_table(spark, *made_up_films(240))
+    whole = franchise_records(films).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    assert_same_rows(franchise_records(films).collect(), whole)
+
+
+def test_an_index_gives_the_records_of_its_history_from_few_buckets(spark, folder, monkeypatch):
+    monkeypatch.setattr(history_index, "FILMS_PER_BUCKET", 30)
+    history = made_up_films(240)
+    targets = [*made_up_films(60, seed=2), history[100] | {"film_id": -1}]
+    index = HistoryIndex.build(write_table(film_table(spark, *history), f"{folder}/films"), folder)
+    found = index.with_track_records(film_table(spark, *targets))
+    assert_same_rows(
+        found.select("film_id", *history_inputs(*ROLES)).collect(),
+        [brute_force_record(row, history) for row in targets],
+    )
+    plan = physical_plan(index.with_track_records(film_table(spark, film(1, director_id=3))))
+    assert re.search(r"PartitionFilters: \[.*bucket#\w+ = ", plan) and "/films" not in plan
+
+
 def test_many_requests_for_an_unknown_franchise_have_no_history(spark, small_limits):
     targets = film_table(spark, *[film(n, collection_id=1) for n in range(30)])
     assert franchise_records(targets, film_table(spark, film(1, collection_id=2))).isEmpty()
@@ -216,3 +252,38 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, folder, share, vers
         assert refreshed.columns == rebuilt.columns
         assert_same_rows(refreshed.collect(), expected)
     assert len(all_versions(spark, folder)) == versions
+
+
+def test_refresh_of_plain_parquet_keeps_the_other_films(spark, folder):
+    films = made_up_films(101)
+    feature_table(film_table(spark, *films[:100])).write.parquet(f"{folder}/features")
+    assert run_feature_refresh(film_table(spark, *films), f"{folder}/features").count() == 101
+
+
+def test_drift_of_hand_worked_inputs(spark):
+    def released(year, runtimes, languages):
+        pairs = zip(runtimes, languages, strict=True)
+        return [film(0, f"{year}-06-01", runtime_minutes=r, original_language=c) for r, c in pairs]
+
+    same = ([10.0, 10.0, 20.0, None], ["en", "en", "en", "fr"])
+    moved = ([10.0 + 1e-12, 99.0], ["en", "de"])
+    rows = [*released(2021, *same), *released(2022, *same), *released(2024, *moved)]
+    films = film_table(spark, *rows)
+    inputs = ["runtime_minutes", "original_language", "budget_usd"]
+
+    def index(*shares):
+        return sum((after - before) * math.log(after / before) for before, after in shares)
+
+    languages = index((0.75, 0.5), (0.25, 1e-4), (1e-4, 0.5))
+    assert_same_rows(
+        stability_indices(films, inputs).collect(),
+        [
+            (2022, "runtime_minutes", 4, 4, 0.25, 0.25, 0.0),
+            (2022, "original_language", 4, 4, 0.0, 0.0, 0.0),
+            (2022, "budget_usd", 4, 4, 1.0, 1.0, 0.0),
+            (2024, "runtime_minutes", 4, 2, 0.25, 0.0, index((0.25, 0.5), (0.25, 1e-4))),
+            (2024, "original_language", 4, 2, 0.0, 0.0, languages),
+            (2024, "budget_usd", 4, 2, 1.0, 1.0, 0.0),
+        ],
+    )
+    assert stability_indices(films.where("year(release_date) > 2021"), inputs).isEmpty()
