@@ -1,13 +1,14 @@
 """Word lists for toxicity: two that are written down, and one that is learned from labels.
 
 The learned list covers the languages and slang of the corpus itself. Its terms are whole words
-and word stems, so that an inflection which no labelled text holds is still recognised.
+and word stems, so that an inflection which no labelled text holds is still recognised. A stem
+counts only if several words share it: one insult alone says nothing about words that begin alike.
 """
 
 import re
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ MAX_TERMS = 100_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PRIOR_TEXTS = 3
 _TEXTS_PER_LISTED_INSULT = 30
-_TERM_COUNTS = "term string, fold long, label long, texts long"
+_TERM_COUNTS = "term string, fold long, label long, texts long, low long, high long"
 _LEAST_WEIGHT = 0.35
 _EDGE_PUNCTUATION = string.punctuation.replace("@", "").replace("$", "") + "¡¿«»“”‘’…"
 _DISGUISE = r"[0-9@$!*._\-\x{200b}]|[a-z]\p{Cyrillic}|\p{Cyrillic}[a-z]"
@@ -105,7 +106,8 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     table = (
         counted.union(local_table(sample.sparkSession, listed, _TERM_COUNTS))
         .groupBy("term")
-        .agg(weights)
+        .agg(weights, (F.min("low") < F.max("high")).alias("is_shared"))
+        .where(F.col("term").endswith(" ") | F.col("is_shared"))
         .where(F.array_max("weights") >= _LEAST_WEIGHT)
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(MAX_TERMS)
@@ -132,15 +134,24 @@ def _terms(plain_words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, term, fold and label: the texts, and the range of hashes of the term's words."""
     for batch in batches:
         words = Words.split(batch["text"])
+        words = replace(words, vocabulary=undisguise(words.vocabulary)[0])
+        hashes = (words.hashes() >> 48).astype(np.int64)
         groups = 2 * np.asarray(batch["fold"]) + np.asarray(batch["label"])
-        for terms in _terms(undisguise(words.vocabulary)[0]):
+        for terms in _terms(words.vocabulary):
             encoded = terms.dictionary_encode()
-            codes = np.asarray(encoded.indices.fill_null(-1), np.int64)[words.codes]
+            term_of_word = np.asarray(encoded.indices.fill_null(-1), np.int64)
+            low, high = np.full((2, len(encoded.dictionary) + 1), [[1 << 16], [0]])
+            np.minimum.at(low, term_of_word, hashes)
+            np.maximum.at(high, term_of_word, hashes)
+
+            codes = term_of_word[words.codes]
             mentions = np.sort((codes * len(words) + words.owners)[codes >= 0])
             term, text = np.divmod(mentions[np.diff(mentions, prepend=-1) != 0], len(words))
             cells, texts = np.unique(term * 2 * FOLDS + groups[text], return_counts=True)
             term, group = np.divmod(cells, 2 * FOLDS)
-            columns = [encoded.dictionary.take(term), group // 2, group % 2, texts]
-            yield pa.record_batch(columns, ["term", "fold", "label", "texts"])
+            counts = {"fold": group // 2, "label": group % 2, "texts": texts}
+            hash_range = {"low": low[term], "high": high[term]}
+            yield pa.record_batch({"term": encoded.dictionary.take(term), **counts, **hash_range})
