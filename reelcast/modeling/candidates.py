@@ -21,8 +21,11 @@ from reelcast.modeling.ensembles import (
 )
 from reelcast.operators.integrity import DataError
 
-MIN_FOREST_DEPTH = 4
-MAX_FOREST_DEPTH = 10
+# Each level doubles the model, which every executor must hold, so depth cannot be left open.
+FOREST_DEPTH = 5
+
+# A rotation is decomposed in one process, at a cost that grows with the cube of its width.
+MAX_ROTATED_WIDTH = 1_000
 
 # Other learners make hundreds of light passes, in which a smaller partition is mostly overhead.
 MIN_ITERATIVE_PARTITION_ROWS = 12_000
@@ -34,14 +37,6 @@ _ROUNDING_VARIANCE = 1e-16
 _ONE_ROTATION_AT_A_TIME = threading.Lock()
 
 
-def forest_depth(rows: int) -> int:
-    """The depth of a forest that names none: one level more for every tenfold of training rows.
-
-    Each level doubles the model, which every executor must hold, so depth cannot be left open.
-    """
-    return min(max(int(math.log10(rows)) + 1, MIN_FOREST_DEPTH), MAX_FOREST_DEPTH)
-
-
 @dataclass(frozen=True)
 class Candidate:
     """A Spark ML estimator with its settings.
@@ -74,9 +69,7 @@ class Candidate:
     def fit(self, examples: DataFrame, rows: int) -> Model:
         """Fit on that many rows of ``features`` and ``label``."""
         settings = dict(self.settings)
-        if "numTrees" in settings:
-            settings.setdefault("maxDepth", forest_depth(rows))
-        else:
+        if "numTrees" not in settings:
             examples = examples.coalesce(math.ceil(rows / MIN_ITERATIVE_PARTITION_ROWS))
         if self.balanced or self.penalty is not None:
             mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
@@ -96,14 +89,16 @@ class Candidate:
         return estimator.fit(examples)
 
 
-def _on_principal_axes(estimator: LogisticRegression, examples: DataFrame) -> Pipeline:
-    """The estimator, fed with the features turned onto their principal axes.
+def _on_principal_axes(estimator: LogisticRegression, examples: DataFrame) -> Estimator:
+    """The estimator, fed with the features turned onto their principal axes unless they are many.
 
     A rotation changes neither the penalty nor the best model, which gives no weight to an axis
     without variance. But it removes the correlations that make the optimiser take hundreds of
     passes, and ever more as the table grows.
     """
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    if width > MAX_ROTATED_WIDTH:
+        return estimator
     with _ONE_ROTATION_AT_A_TIME:
         rotation = PCA(k=width, inputCol="features", outputCol="axes").fit(examples)
     varying = VarianceThresholdSelector(
@@ -120,11 +115,10 @@ def vector_width(model: Model) -> int:
 _TO_CONVERGENCE = {"standardization": False, "maxIter": 2500, "tol": 1e-13}
 _FOREST = {
     "numTrees": 250,
+    "maxDepth": FOREST_DEPTH,
     "minInstancesPerNode": 4,
     "featureSubsetStrategy": "0.8",
     "seed": SEED,
-    # With few nodes per pass, their histograms stay in the processor's cache.
-    "maxMemoryInMB": 8,
 }
 _BOOSTING = {"maxIter": 180, "stepSize": 0.04, "maxDepth": 2, "seed": SEED}
 

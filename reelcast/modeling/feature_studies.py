@@ -17,7 +17,6 @@ from reelcast.features.inputs import (
 from reelcast.modeling.backtest import Trial, backtest
 from reelcast.modeling.candidates import REGRESSORS, Candidate
 from reelcast.modeling.folds import prepare_folds
-from reelcast.session import MAX_CONCURRENT_ACTIONS
 from reelcast.sources.text_formats import REPORT_DECIMALS, write_csv
 
 STUDY_FOREST = REGRESSORS["random_forest"].with_settings(numTrees=120)
@@ -57,7 +56,7 @@ def compare_input_sets(
     splits: Sequence[Split] = ROLLING_FOLDS,
 ) -> DataFrame:
     """The uncapped errors of one candidate with each set of inputs on each split."""
-    folds = prepare_folds(features, splits, ALL_INPUTS, MAX_CONCURRENT_ACTIONS)
+    folds = prepare_folds(features, splits, ALL_INPUTS)
     trials = [Trial(name, candidate, inputs) for name, inputs in input_sets.items()]
     return backtest(trials, [replace(fold, cap_usd=None) for fold in folds])
 

@@ -95,44 +95,35 @@ def with_score(rows: DataFrame, model: Model, name: str) -> DataFrame:
 
 
 def prepare_folds(
-    features: DataFrame,
-    splits: Sequence[Split],
-    inputs: Sequence[str] = PRODUCTION_INPUTS,
-    concurrent_fits: int = 1,
+    features: DataFrame, splits: Sequence[Split], inputs: Sequence[str] = PRODUCTION_INPUTS
 ) -> list[Fold]:
-    """One fold per split of a stored feature table, laid out for fits that share the cores.
+    """One fold per split of a stored feature table.
 
-    Training rows get a fixed place and order. Trees sample rows by position, so this keeps a fit
-    independent of file layout, of later films and of tasks that are run again. The order is by
-    budget, which speeds trees up by a third: neighbouring rows then mostly take the same branches.
+    Training rows get a place and order that follow from the rows alone. Trees sample by position,
+    so this keeps a fit independent of the cluster, of file layout, of later films and of tasks that
+    are run again. The order is by budget, which speeds trees up by a third: neighbouring rows then
+    mostly take the same branches.
     """
     spark = features.sparkSession
     sizes, preparations = run_concurrently(
         spark,
         [partial(_sizes, features, splits), partial(fit_preparations, features, splits, inputs)],
     )
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
 
     def prepare(split: Split) -> Fold:
         train_rows, validation_rows, top_revenue = sizes[split.train_end]
-        slots = preparations[split].slots()
-        if not slots:
+        preparation, year = preparations[split], F.year("release_date")
+        if not preparation.slots():
             raise DataError(f"The training films of split {split.name} differ in no input.")
-        # With the vector's size on record, Spark ML needs no job to find it out for every fit.
-        size = {"ml_attr": {"num_attrs": len(slots)}}
-        vector = preparations[split].vector().alias("features", metadata=size)
-        year = F.year("release_date")
-        training = checkpoint(
+        placed = (
             features.where(split.trains_on(year))
-            .repartition(_partitions(train_rows, cores), "film_id")
+            .repartition(_partitions(train_rows), "film_id")
             .sortWithinPartitions(BUDGET, "film_id")
-            .select(REVENUE, "profitable", vector)
         )
-        validation = features.where(split.validates_on(year)).select("*", vector)
+        training = checkpoint(preparation.transform(placed)[REVENUE, "profitable", "features"])
+        validation = preparation.transform(features.where(split.validates_on(year)))
         cap_usd = CAP_FACTOR * top_revenue
-        return Fold(
-            split, preparations[split], training, validation, train_rows, validation_rows, cap_usd
-        )
+        return Fold(split, preparation, training, validation, train_rows, validation_rows, cap_usd)
 
     return run_concurrently(spark, [partial(prepare, split) for split in splits])
 
@@ -151,7 +142,7 @@ def _sizes(features: DataFrame, splits: Sequence[Split]) -> dict[int, list]:
     return sizes
 
 
-def _partitions(rows: int, cores: int) -> int:
+def _partitions(rows: int) -> int:
     """The square root balances the cost of more partitions against the rows left in each."""
-    balanced = min(cores, math.ceil(math.sqrt(rows / PARTITION_COST_ROWS)))
+    balanced = math.ceil(math.sqrt(rows / PARTITION_COST_ROWS))
     return max(balanced, math.ceil(rows / MAX_PARTITION_ROWS))

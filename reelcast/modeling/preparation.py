@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,12 +221,24 @@ class Preparation:
         indicators = [name for name, known in self.encodings.items() for _ in known.categories]
         return [*self.scalings, *indicators]
 
-    def vector(self) -> Column:
-        """The prepared vector. An unseen category is 0 in all indicators of its input."""
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add or replace the vector ``features``, which is sparse wherever that saves room.
+
+        A category is looked up by hash, and an unseen one is 0 in all indicators of its input.
+        """
+        rows = rows.drop("features")
         scalings = constant([scaling._asdict() for scaling in self.scalings.values()], _SCALINGS)
-        numbers = F.zip_with(array_of(self.scalings, "double"), scalings, _scaled)
-        indicators = [_indicators(name, encoding) for name, encoding in self.encodings.items()]
-        return array_to_vector(F.concat(numbers, *indicators))
+        numbers = array_to_vector(F.zip_with(array_of(self.scalings, "double"), scalings, _scaled))
+        prepared = rows.select("*", numbers.alias("_numbers", metadata=_sized(len(self.scalings))))
+        prepared, indicators = _with_indicators(prepared, self.encodings)
+        assembler = VectorAssembler(inputCols=["_numbers", *indicators], outputCol="_vector")
+        vector = F.col("_vector").alias("features", metadata=_sized(len(self.slots())))
+        return assembler.transform(prepared).select(*rows.columns, vector)
+
+
+def _sized(slots: int) -> dict:
+    """With a vector's size on record, Spark ML needs no job to find it out."""
+    return {"ml_attr": {"num_attrs": slots}}
 
 
 def _scaled(value: Column, scaling: Column) -> Column:
@@ -233,10 +246,26 @@ def _scaled(value: Column, scaling: Column) -> Column:
     return F.rint(standard * _ROUNDING_SCALE) / _ROUNDING_SCALE
 
 
-def _indicators(name: str, encoding: Encoding) -> Column:
-    filled = F.coalesce(name, F.lit(encoding.fill))
-    known = constant(encoding.categories, "array<string>")
-    return F.transform(known, lambda category: (category == filled).cast("double"))
+def _with_indicators(
+    rows: DataFrame, encodings: Mapping[str, Encoding]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with a sparse vector of indicators per input, and the names of those columns."""
+    if not encodings:
+        return rows, []
+    filled, indices, indicators = (
+        [f"_{step}_{name}" for name in encodings] for step in ("filled", "index", "indicators")
+    )
+    known = [encoding.categories for encoding in encodings.values()]
+    fills = [F.coalesce(name, F.lit(encoding.fill)) for name, encoding in encodings.items()]
+    indexer = StringIndexerModel.from_arrays_of_labels(known, filled, indices, handleInvalid="keep")
+    rows = indexer.transform(rows.withColumns(dict(zip(filled, fills))))
+    # Plain numbers, as the encoder would otherwise turn every category into an attribute's name.
+    rows = rows.withColumns({index: F.col(index) + 0 for index in indices})
+    # One row of the last indices gives the encoder its sizes. Any index beyond them is all zeros.
+    last = [F.lit(len(categories) - 1).alias(index) for index, categories in zip(indices, known)]
+    encoder = OneHotEncoder(inputCols=indices, outputCols=indicators, handleInvalid="keep")
+    sized = encoder.fit(rows.sparkSession.range(1, numPartitions=1).select(last))
+    return sized.transform(rows), indicators
 
 
 def fit_preparations(

@@ -14,11 +14,11 @@ from reelcast.modeling.candidates import CLASSIFIERS, REGRESSORS
 from reelcast.modeling.classifiers import labelled, run_classifier_training
 from reelcast.modeling.folds import prepare_folds
 from reelcast.modeling.importance import shuffled_input_importance
-from reelcast.modeling.manifest import write_manifest
+from reelcast.modeling.manifest import Source, write_manifest
 from reelcast.modeling.tasks import BLOCKBUSTER, PROFITABILITY, REVENUE_TASK
 from reelcast.modeling.training import run_training
 from reelcast.session import work_folder
-from reelcast.sources.tables import load, write_table
+from reelcast.sources.tables import load, table_path, write_table
 
 
 def stored_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,13 @@ def stored_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(films, work_folder(spark, "model_inputs"))
 
 
+def _source(spark: SparkSession, data_dir: str) -> Source:
+    return Source.at(spark, table_path(data_dir, "films"))
+
+
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, constants and a checksum of the training input, also written as JSON."""
-    return write_manifest(load(spark, data_dir, "films"), work_folder(spark, "training_manifest"))
+    return write_manifest(_source(spark, data_dir), work_folder(spark, "training_manifest"))
 
 
 def rolling_fold_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,8 @@ def train_profitability_classifier(spark: SparkSession, data_dir: str) -> DataFr
 
 def train_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and save all three production models; return the test predictions."""
-    run = run_training(stored_inputs(spark, data_dir), model_dir or work_folder(spark, "models"))
+    features, folder = stored_inputs(spark, data_dir), model_dir or work_folder(spark, "models")
+    run = run_training(features, folder, source=_source(spark, data_dir))
     return run.predictions.drop(VERSION, "title", "genres", BUDGET)
 
 
@@ -127,8 +132,8 @@ def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
-    features = stored_inputs(spark, data_dir)
-    return comparison.run_comparison(features, work_folder(spark, "comparison"), models)
+    features, folder = stored_inputs(spark, data_dir), work_folder(spark, "comparison")
+    return comparison.run_comparison(features, folder, models, source=_source(spark, data_dir))
 
 
 def compare_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +142,5 @@ def compare_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_boosting_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three further boosting families, ranked on the protocol of ``compare_revenue_models``."""
-    return _compare(spark, data_dir, list(comparison.BOOSTING_VARIANTS))
+    """Three further boosting families, ranked beside the production forest on the same protocol."""
+    return _compare(spark, data_dir, ["random_forest_current", *comparison.BOOSTING_VARIANTS])

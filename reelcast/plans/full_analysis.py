@@ -12,8 +12,9 @@ from reelcast.evaluation.delivery import validate_delivery
 from reelcast.evaluation.errors import run_evaluation
 from reelcast.evaluation.results import FINAL_TEST, MEASURES, flatten_metrics, publish_results
 from reelcast.features.table import run_feature_build
-from reelcast.ingest.cleaning import run_cleaning
+from reelcast.ingest.cleaning import CLEANED, run_cleaning
 from reelcast.ingest.merge import run_merge
+from reelcast.modeling.manifest import Source
 from reelcast.modeling.training import TrainingPlan, run_training
 from reelcast.operators.lineage import local_table
 from reelcast.session import run_concurrently, work_folder
@@ -48,7 +49,7 @@ def full_analysis_run(
         ],
     )
 
-    training = run_training(features, models, plan)
+    training = run_training(features, models, plan, Source(films, f"{tables}/{CLEANED}"))
     evaluated = run_evaluation(training.predictions, reports)
     holdout = (plan or TrainingPlan()).holdout
     validate_delivery(films, training.predictions, evaluated, features, gate=True, holdout=holdout)

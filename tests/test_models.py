@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from reelcast.functions.revenue import BUDGET, PREDICTED, REVENUE
 from reelcast.modeling.artifacts import TrainedModel
 from reelcast.modeling.backtest import Trial, backtest
 from reelcast.modeling.boosting import LeafWiseBoosting
-from reelcast.modeling.candidates import CLASSIFIERS, REGRESSORS
+from reelcast.modeling.candidates import CLASSIFIERS, REGRESSORS, vector_width
 from reelcast.modeling.classifiers import labelled
 from reelcast.modeling.comparison import FAMILIES
+from reelcast.modeling.feature_studies import STUDY_FOREST
 from reelcast.modeling.folds import prepare_folds, with_score
 from reelcast.modeling.importance import shuffled_input_importance
 from reelcast.modeling.preparation import category_encoding
@@ -113,7 +115,12 @@ def test_concurrent_logistic_fits_never_decompose_at_once(spark, fold, monkeypat
     run_concurrently(spark, [lambda: fold.fit(candidate, BLOCKBUSTER)] * 3)
 
 
-def test_forest_does_not_depend_on_row_order_or_later_films(odd_features, fold):
+def test_forest_does_not_depend_on_row_order_later_films_or_cores(
+    odd_features, many_partitions, monkeypatch
+):
+    monkeypatch.setattr("reelcast.modeling.folds.PARTITION_COST_ROWS", 50)
+    (fold,) = prepare_folds(odd_features, [HOLDOUT])
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     disturbed = odd_features.where("release_year != 2024").repartition(5, "title")
     (other,) = prepare_folds(disturbed, [HOLDOUT])
     first, second = (column(other.forecast(f.fit(SMALL_FOREST)), PREDICTED) for f in (fold, other))
@@ -125,8 +132,8 @@ def test_tree_families_beat_the_median_on_held_out_films(odd_features, fold):
     settings = {
         "random_forest_current": {"numTrees": 10},
         "gradient_boosting_current": {"maxIter": 5},
-        "hist_gradient_boosting": {"maxIter": 3},
-        "native_category_boosting": {"maxIter": 3},
+        "hist_gradient_boosting": few_steps,
+        "native_category_boosting": few_steps,
         "leaf_wise_boosting": few_steps,
         "regularised_subsampled_boosting": few_steps,
     }
@@ -157,9 +164,59 @@ def test_leaf_wise_tree_spends_its_leaves_where_they_gain_most(spark):
 
 
 def test_least_squares_boosting_moves_by_its_learning_rate(spark):
-    rows = steps(spark, 0.0, 100.0, 120.0)
-    stumps = FAMILIES["hist_gradient_boosting"].with_settings(maxIter=2, maxDepth=1)
-    assert predictions(stumps.fit(rows, 120), rows)[-1] == pytest.approx(110 + 0.05 * 10)
+    rows = steps(spark, 0.0, 100.0)
+    stumps = LeafWiseBoosting(trees=30, rate=0.05, max_leaves=2, max_depth=1)
+    assert predictions(stumps.fit(rows), rows)[-1] == pytest.approx(100 - 50 * 0.95**30)
+
+
+def test_one_split_can_set_any_categories_apart(spark):
+    nominal = {"ml_attr": {"attrs": {"nominal": [{"idx": 0, "num_vals": 4}]}, "num_attrs": 1}}
+    rows = steps(spark, 1.0, 9.0, 1.0, 9.0).withMetadata("features", nominal)
+    stump = LeafWiseBoosting(trees=1, rate=1.0, max_leaves=2, max_depth=1)
+    assert predictions(stump.fit(rows), rows) == pytest.approx([1, 9])
+
+
+def test_production_settings():
+    def settings(candidate, *names):
+        return tuple(candidate.settings[name] for name in names)
+
+    forest = ("numTrees", "maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "seed")
+    for family in (REGRESSORS, CLASSIFIERS):
+        assert settings(family["random_forest"], *forest) == (250, 5, 4, "0.8", 42)
+        assert settings(family["gradient_boosting"], "maxIter", "stepSize") == (180, 0.04)
+    assert settings(STUDY_FOREST, "numTrees", "maxDepth") == (120, 5)
+    assert {n: settings(c, "trees", "rate") for n, c in FAMILIES.items() if "current" not in n} == {
+        "hist_gradient_boosting": (300, 0.05),
+        "native_category_boosting": (500, 0.03),
+        "leaf_wise_boosting": (500, 0.03),
+        "regularised_subsampled_boosting": (400, 0.03),
+    }
+
+
+@pytest.mark.parametrize("size", [900, 30_000])
+def test_forest_depth_ignores_the_number_of_rows(spark, size):
+    rows = spark.range(size).select(
+        array_to_vector(F.array("id")).alias("features"), F.sin("id").alias("label")
+    )
+    assert SMALL_FOREST.with_settings(numTrees=1).fit(rows, size).getMaxDepth() == 5
+
+
+def test_thousands_of_categories_make_sparse_vectors(spark):
+    films = spark.range(7_000).select(
+        F.col("id").alias("film_id"),
+        F.expr("make_date(if(id < 6000, 2020, 2023), 1, 1)").alias("release_date"),
+        F.format_string("language %d", F.col("id") % 5_000).alias("original_language"),
+        (F.col("id") % 97 + 1.0).alias(BUDGET),
+        (F.col("id") % 97 * 3 + 1.0).alias(REVENUE),
+        (F.col("id") % 97 > 50).cast("int").alias("profitable"),
+    )
+    (wide,) = prepare_folds(films, [HOLDOUT], [BUDGET, "original_language"])
+    vector = wide.training.first().features
+    assert (vector.size, len(vector.indices)) == (5_001, 2)
+    forecast = wide.forecast(wide.fit(SMALL_FOREST.with_settings(numTrees=2)))
+    assert forecast.corr(PREDICTED, REVENUE) > 0.8
+    logistic = wide.fit(CLASSIFIERS["logistic_regression"].with_settings(maxIter=5), PROFITABILITY)
+    assert vector_width(logistic) == 5_001
 
 
 def test_importance_equals_shuffling_by_hand_on_average(fold):

@@ -1,5 +1,7 @@
 """Held-out accuracy of the model queries with their production settings, on the supplied tables."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ from reelcast.serving.queries import screen_requests, train_and_score_requests
 from tests import brute_force
 from tests.support import by_key
 
-pytestmark = pytest.mark.slow
+slow = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,12 @@ def baseline(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.forest_revenue_model, queries.boosted_revenue_model, queries.train_models]
+    "query",
+    [
+        queries.forest_revenue_model,
+        queries.boosted_revenue_model,
+        pytest.param(queries.train_models, marks=slow),
+    ],
 )
 def test_revenue_forecasts_beat_the_median(spark, data_dir, baseline, query):
     films = query(spark, data_dir).toPandas()
@@ -29,21 +36,28 @@ def test_revenue_forecasts_beat_the_median(spark, data_dir, baseline, query):
     assert np.corrcoef(np.log1p(films[PREDICTED]), np.log1p(films[REVENUE]))[0, 1] > 0.45
 
 
+@slow
 @pytest.mark.parametrize(
-    "query, least_area",
-    [(queries.train_blockbuster_classifier, 0.8), (queries.train_profitability_classifier, 0.55)],
+    "query, scale, least_area",
+    [
+        (queries.train_blockbuster_classifier, "sf0.01", 0.8),
+        (queries.train_profitability_classifier, "sf0.01", 0.55),
+        (queries.train_profitability_classifier, "sf0.1", 0.6),
+    ],
 )
-def test_classifiers_rank_held_out_films(spark, data_dir, query, least_area):
-    films = query(spark, data_dir).toPandas()
+def test_classifiers_rank_held_out_films(spark, data_dir, query, scale, least_area):
+    films = query(spark, str(Path(data_dir).with_name(scale))).toPandas()
     assert brute_force.roc_area(films["actual"], films["probability"]) > least_area
     assert (films["predicted"] == (films["probability"] >= films["decision_threshold"])).all()
 
 
+@slow
 def test_budget_is_the_most_important_input(spark, data_dir):
     importance = by_key(queries.permutation_importance(spark, data_dir), "importance_rank")
     assert (len(importance), importance[1].feature) == (35, BUDGET)
 
 
+@slow
 @pytest.mark.parametrize(
     "query, name, models",
     [(queries.feature_ablation, "experiment", 46), (queries.feature_stability, "model_name", 2)],
@@ -53,6 +67,7 @@ def test_study_forests_beat_the_median(spark, data_dir, baseline, query, name, m
     assert len(errors) == models and (errors < baseline["folds"]).all()
 
 
+@slow
 @pytest.mark.parametrize(
     "query", [queries.compare_revenue_models, queries.compare_boosting_variants]
 )
@@ -60,12 +75,14 @@ def test_best_family_beats_the_median(spark, data_dir, baseline, query):
     assert by_key(query(spark, data_dir), "model_rank")[1].evaluation_mae_usd < baseline["holdout"]
 
 
+@slow
 def test_every_accepted_request_gets_an_ordered_interval(spark, data_dir):
     scores = train_and_score_requests(spark, data_dir).toPandas()
     assert len(scores) == screen_requests(spark, data_dir).where("status = 'accepted'").count()
     assert scores[PREDICTED].between(scores[LOWER], scores[UPPER]).all()
 
 
+@slow
 def test_full_analysis_selects_the_lowest_validation_error(spark, data_dir):
     results = full_analysis_run(spark, data_dir).toPandas()
     errors = results.query("candidate != 'selected'").groupby("candidate")["mae_usd"].mean()
