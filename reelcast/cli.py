@@ -20,6 +20,7 @@ from reelcast.modeling.artifacts import ArtifactError
 from reelcast.modeling.classifiers import run_classifier_training
 from reelcast.modeling.comparison import FAMILIES, run_comparison
 from reelcast.modeling.feature_studies import run_ablation, run_stability
+from reelcast.modeling.manifest import Source
 from reelcast.modeling.tasks import CLASSIFICATION_TASKS
 from reelcast.modeling.training import run_training
 from reelcast.operators.integrity import DataError
@@ -32,7 +33,7 @@ from reelcast.sources.external import import_films_csv, read_record_files
 from reelcast.sources.extracts import open_raw_folder
 from reelcast.sources.tables import read_table, write_table
 from reelcast.streaming import jobs
-from reelcast.streaming.connectors import read_stream, result_path
+from reelcast.streaming.connectors import read_result, read_stream
 
 Job = Callable[..., DataFrame]
 
@@ -47,6 +48,7 @@ TABLES = {
 }
 PATHS = {
     "raw": "folder of JSON extracts, or the output of load or land",
+    "inputs": "feature table, whose location goes into the manifest",
     "source": "file or folder to read",
     "inbox": "folder in which Parquet files arrive",
     "models": "folder of a training run, or table of linear models",
@@ -116,11 +118,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("features", run_feature_build, "films output", "build the feature table")
     command("refresh", run_feature_refresh, "films table", "update a feature table")
 
-    train = command("train", _train, "features output", "train and save the production models")
+    train = command("train", _train, "inputs output", "train and save the production models")
     train.add_argument(
         "--only", choices=[task.name for task in CLASSIFICATION_TASKS], help="train one classifier"
     )
-    compare = command("compare", run_comparison, "features output", "rank revenue model families")
+    compare = command("compare", _compare, "inputs output", "rank revenue model families")
     compare.add_argument("--models", nargs="+", choices=FAMILIES, help="by default all")
     command("ablation", run_ablation, "features output", "leave out each input in turn")
     command("stability", run_stability, "features output", "compare full and reduced inputs")
@@ -131,8 +133,8 @@ def build_parser() -> argparse.ArgumentParser:
     given.add_argument("--record-files", nargs="+", metavar="PATH", help="one JSON record each")
 
     command("evaluate", run_evaluation, "forecasts output", "write the error reports")
-    gate = partial(validate_delivery, gate=True)
-    command("validate", gate, "films forecasts published", "fail on a broken delivery")
+    gate = command("validate", _validate, "films forecasts published", "fail on a broken delivery")
+    gate.add_argument("--features", help="feature table that must hold the same films")
     command("dashboard", run_dashboard_export, "films forecasts output", "export dashboard tables")
 
     stream = command("stream", _stream, "inbox output", "keep a table current as files arrive")
@@ -154,11 +156,26 @@ def _import(spark: SparkSession, csv_path: str, films_path: str, id_column: str)
     return write_table(import_films_csv(spark, csv_path, id_column), films_path)
 
 
-def _train(features: DataFrame, model_dir: str, only: str | None) -> DataFrame:
+def _train(spark: SparkSession, features_path: str, model_dir: str, only: str | None) -> DataFrame:
+    source = Source.at(spark, features_path)
     if only is None:
-        return run_training(features, model_dir).predictions
+        return run_training(source.films, model_dir, source=source).predictions
     task = next(task for task in CLASSIFICATION_TASKS if task.name == only)
-    return run_classifier_training(features, task, model_dir)
+    return run_classifier_training(source.films, task, model_dir)
+
+
+def _compare(
+    spark: SparkSession, features_path: str, output_dir: str, models: list[str] | None
+) -> DataFrame:
+    source = Source.at(spark, features_path)
+    return run_comparison(source.films, output_dir, models, source=source)
+
+
+def _validate(
+    films: DataFrame, forecasts: DataFrame, published: DataFrame, features: str | None
+) -> DataFrame:
+    table = read_table(films.sparkSession, features) if features else None
+    return validate_delivery(films, forecasts, published, table, gate=True)
 
 
 def _score(
@@ -178,4 +195,4 @@ def _stream(
 ) -> DataFrame:
     job, schema = STREAMS[keep]
     job(read_stream(spark, inbox, schema), output_dir, every).awaitTermination()
-    return read_table(spark, result_path(output_dir))
+    return read_result(spark, output_dir)

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from reelcast.sources.tables import upsert_table
+from reelcast.operators.lineage import local_table
+from reelcast.sources.filesystem import matching_names
+from reelcast.sources.tables import REMOVED, read_table, upsert_table
+from reelcast.sources.text_formats import read_document, write_document
 
 # A backlog is worked off in steps of this size, each of which a restart keeps.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -19,8 +23,14 @@ def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
-def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    """Start or resume a stream: at an interval such as "5 minutes", or until it has caught up."""
+def start(
+    writer: DataStreamWriter, result: StructType, output_dir: str, every: str | None
+) -> StreamingQuery:
+    """Start or resume a stream: at an interval such as "5 minutes", or until it has caught up.
+
+    The schema of its result is noted, so that the result can be read before any row has arrived.
+    """
+    write_document(SparkSession.active(), result.jsonValue(), f"{output_dir}/schema")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
@@ -30,6 +40,18 @@ def result_path(output_dir: str) -> str:
     return f"{output_dir}/table"
 
 
+def empty_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """A table without rows that has the columns of a stream's result."""
+    return local_table(spark, [], StructType.fromJson(read_document(spark, f"{output_dir}/schema")))
+
+
+def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that a stream keeps. It is empty until the first batch is done."""
+    if not matching_names(spark, f"{output_dir}/progress/commits", "[0-9]*"):
+        return empty_result(spark, output_dir)
+    return read_table(spark, result_path(output_dir))
+
+
 def maintain_table(
     figures: DataFrame, key: list[str], output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -41,4 +63,5 @@ def maintain_table(
     def apply(changes: DataFrame, batch_id: int) -> None:
         upsert_table(changes, result_path(output_dir), key)
 
-    return start(figures.writeStream.outputMode("update").foreachBatch(apply), output_dir, every)
+    writer = figures.writeStream.outputMode("update").foreachBatch(apply)
+    return start(writer, figures.drop(REMOVED).schema, output_dir, every)

@@ -11,24 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from reelcast.config import HOLDOUT, Split
 from reelcast.evaluation.errors import VERSION, by_year_and_band
 from reelcast.features.history import ENTITY, current_track_records
+from reelcast.features.history_index import HistoryIndex
 from reelcast.ingest.cleaning import film_changes
 from reelcast.ingest.collection import discovered_films
 from reelcast.ingest.merge import latest_records
-from reelcast.operators.lineage import lookup_table
+from reelcast.operators.lineage import local_table, lookup_table
 from reelcast.serving.scoring import open_models, rejections, score
 from reelcast.serving.screening import daily_drift, screen
-from reelcast.sources.filesystem import matching_names
 from reelcast.sources.tables import read_table, write_table
-from reelcast.sources.versions import latest_version
-from reelcast.streaming.connectors import maintain_table, result_path, start
+from reelcast.sources.versions import latest_version, versions_below
+from reelcast.streaming.connectors import empty_result, maintain_table, result_path, start
 
 
 def queue_discovered_films(
     hits: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each film to a fetch queue the first time that an extract lists it."""
-    queue = discovered_films(hits).writeStream.format("parquet")
-    return start(queue.option("path", result_path(output_dir)), output_dir, every)
+    queue = discovered_films(hits)
+    writer = queue.writeStream.format("parquet").option("path", result_path(output_dir))
+    return start(writer, queue.schema, output_dir, every)
 
 
 def maintain_merged_records(
@@ -75,14 +76,23 @@ def monitor_requests(
 
 def answer_requests(
     requests: DataFrame,
-    history: DataFrame,
+    history: DataFrame | HistoryIndex,
     model_location: str,
     output_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append one answer per request, a score or a rejection. Read them with ``read_answers``."""
-    spark = history.sparkSession
+    """Append one answer per request, a score or a rejection. Read them with ``read_answers``.
+
+    A film table given as history is indexed once at the start, so no batch reads it.
+    """
+    spark, screened = requests.sparkSession, screen(requests)
     models = open_models(spark, model_location)
+    if not isinstance(history, HistoryIndex):
+        history = HistoryIndex.build(history, f"{output_dir}/history_index")
+
+    def answers_to(batch: DataFrame) -> DataFrame:
+        scores = score(batch, history, models)
+        return scores.unionByName(rejections(batch), allowMissingColumns=True)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Reading the stored batch back parses it once, and scores it with adaptive execution on.
@@ -90,18 +100,13 @@ def answer_requests(
         write_table(batch, batch_path)
         answers_path = f"{result_path(output_dir)}/batch-{batch_id}"
         if latest_version(spark, answers_path) is None:
-            screened = read_table(spark, batch_path)
-            answers = score(screened, history, models).unionByName(
-                rejections(screened), allowMissingColumns=True
-            )
-            write_table(answers, answers_path)
+            write_table(answers_to(read_table(spark, batch_path)), answers_path)
 
-    return start(screen(requests).writeStream.foreachBatch(answer), output_dir, every)
+    schema = answers_to(local_table(spark, [], screened.schema)).schema
+    return start(screened.writeStream.foreachBatch(answer), schema, output_dir, every)
 
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """All answers that ``answer_requests`` has published."""
-    folder = result_path(output_dir)
-    batches = matching_names(spark, folder, "batch-*")
-    versions = [latest_version(spark, f"{folder}/{batch}") for batch in batches]
-    return spark.read.parquet(*filter(None, versions))
+    batches = versions_below(spark, result_path(output_dir))
+    return spark.read.parquet(*batches) if batches else empty_result(spark, output_dir)

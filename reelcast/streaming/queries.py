@@ -11,9 +11,9 @@ from reelcast.ingest.merge import RECORD_ORDER
 from reelcast.serving.queries import SCORE_COLUMNS
 from reelcast.session import work_folder
 from reelcast.sources import schemas
-from reelcast.sources.tables import load, read_table, table_path
+from reelcast.sources.tables import load, table_path
 from reelcast.streaming import jobs
-from reelcast.streaming.connectors import read_stream, result_path
+from reelcast.streaming.connectors import read_result, read_stream
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def _caught_up(job: Callable[..., StreamingQuery], stream: DataFrame, *fixed) -> DataFrame:
     output_dir = work_folder(stream.sparkSession, job.__name__)
     job(stream, *fixed, output_dir).awaitTermination()
-    return read_table(stream.sparkSession, result_path(output_dir))
+    return read_result(stream.sparkSession, output_dir)
 
 
 def stream_discovered_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tests.made_up import artifact_table, as_record, linear_run, made_up_films
         "stability a b",
         "score a b c --requests d",
         "evaluate a b",
-        "validate a b c",
+        "validate a b c --features d",
         "dashboard a b c",
         "stream a b --keep films",
     ],

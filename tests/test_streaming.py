@@ -14,9 +14,9 @@ from reelcast.ingest.merge import latest_records
 from reelcast.modeling.artifacts import ArtifactError
 from reelcast.operators.lineage import local_table
 from reelcast.sources import schemas
-from reelcast.sources.tables import read_table, write_table
+from reelcast.sources.tables import write_table
 from reelcast.streaming import jobs
-from reelcast.streaming.connectors import read_stream, result_path
+from reelcast.streaming.connectors import read_result, read_stream
 from tests.made_up import artifact_table, linear_run, made_up_films
 from tests.support import (
     assert_same_rows,
@@ -54,7 +54,7 @@ def deliver(spark, folder):
 
 
 def stored(spark, output_dir):
-    return read_table(spark, result_path(output_dir)).collect()
+    return read_result(spark, output_dir).collect()
 
 
 @pytest.fixture
@@ -135,6 +135,24 @@ def test_each_request_is_answered_exactly_once(spark, deliver, request_deliverie
     ]
 
 
+def test_an_empty_inbox_gives_empty_tables(spark, tmp_path, folder):
+    (tmp_path / "inbox").mkdir()
+    write_table(artifact_table(spark, linear_run(1)), f"{folder}/models")
+
+    def caught_up(job, schema, *fixed):
+        output = f"{folder}/{job.__name__}"
+        job(read_stream(spark, f"{folder}/inbox", schema), *fixed, output).awaitTermination()
+        return output
+
+    scoring = (jobs.answer_requests, schemas.SCORE_REQUESTS, film_table(spark), f"{folder}/models")
+    for result in [
+        read_result(spark, caught_up(jobs.maintain_films, schemas.EXTRACT_RECORDS)),
+        read_result(spark, caught_up(jobs.queue_discovered_films, schemas.DISCOVER_HITS)),
+        jobs.read_answers(spark, caught_up(*scoring)),
+    ]:
+        assert "film_id" in result.columns and result.collect() == []
+
+
 def test_faulty_models_stop_the_stream_from_starting(spark, folder):
     write_table(artifact_table(spark, linear_run(1, artifact_version=1)), f"{folder}/models")
     requests = read_stream(spark, f"{folder}/inbox", schemas.SCORE_REQUESTS)
