@@ -6,6 +6,7 @@ Track records are written as the join of every film with all its predecessors: s
 from reelcast.features.inputs import (
     ALL_INPUTS,
     CATEGORICAL_INPUTS,
+    PRODUCTION_INPUTS,
     ROLE_MEASURES,
     history_input,
 )
@@ -166,3 +167,40 @@ def _parity_row(name: str) -> str:
 FEATURE_PARITY = f"""
 WITH inputs AS MATERIALIZED ({model_inputs()}) {" UNION ALL ".join(map(_parity_row, ALL_INPUTS))}
 """
+
+
+def _input_values(name: str) -> str:
+    number, category = ("NULL", name) if name in CATEGORICAL_INPUTS else (name, "NULL")
+    return f"""
+    SELECT release_year::INT AS release_year, '{name}' AS feature, {number}::DOUBLE AS number,
+        {category}::VARCHAR AS category
+    FROM inputs
+    """
+
+
+INPUT_DRIFT = f"""
+WITH inputs AS MATERIALIZED ({model_inputs()}),
+readings AS MATERIALIZED ({" UNION ALL ".join(map(_input_values, PRODUCTION_INPUTS))}),
+deciles AS (
+    SELECT feature, quantile_cont(number, {[n / 10 for n in range(1, 10)]}) AS edges
+    FROM readings WHERE release_year <= 2021 GROUP BY feature
+), cells AS (
+    SELECT later, feature,
+        CASE WHEN number IS NULL THEN category ELSE coalesce(
+            len([e FOR e IN edges IF number - e > 1e-9 * greatest(1, abs(e))]), 0
+        )::VARCHAR END AS cell,
+        count_if(release_year <= 2021) AS developed, count_if(release_year = later) AS released
+    FROM readings JOIN deciles USING (feature),
+        (SELECT DISTINCT release_year AS later FROM readings WHERE release_year > 2021)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, developed / sum(developed) OVER w AS d, released / sum(released) OVER w AS y,
+        greatest(d, 0.0001) AS floored_d, greatest(y, 0.0001) AS floored_y
+    FROM cells WINDOW w AS (PARTITION BY later, feature)
+)
+SELECT later AS release_year, feature, sum(developed)::BIGINT AS development_films,
+    sum(released)::BIGINT AS year_films, sum(if(cell IS NULL, d, 0)) AS development_null_rate,
+    sum(if(cell IS NULL, y, 0)) AS year_null_rate,
+    sum((floored_y - floored_d) * ln(floored_y / floored_d)) AS stability_index
+FROM shares GROUP BY later, feature
+"""
