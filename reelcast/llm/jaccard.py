@@ -9,6 +9,7 @@
 4. A home is cut into tiles of bounded size, which are verified on the texts themselves.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -167,19 +168,11 @@ def _homes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     signed = sets.unionByName(again.drop("fingerprint"))
     own = ("set_id", "n_shingles")
     index = signed.select(*own, "company", F.explode("indexed").alias("signature"))
-    probes = signed.select(*own, F.explode("probes").alias("signature"))
 
-    # The largest crowd decides, so that the probers of one crowd do not scatter over many homes.
-    crowds = index.groupBy("signature").agg(
-        F.floor(F.log(float(CROWD + 1), F.count("*"))).alias("magnitude"),
-        F.max(F.struct("company", "set_id")).alias("leader"),
-    )
-    home = F.max(F.struct("magnitude", "leader"))["leader"]["set_id"].alias("home")
-    homes = attach(probes, crowds, ["signature"]).groupBy("set_id").agg(home)
+    homes = _choose_homes(signed, index)
     askers = settle(attach(signed.select(*own, "probes"), homes, ["set_id"]))
     wanted = askers.select("home", F.explode("probes").alias("signature")).distinct()
     found = attach(index, wanted, ["signature"])
-
     roles = askers.select("home", *own, F.lit(True).alias("asks")).union(
         found.select("home", *own, F.lit(False))
     )
@@ -188,6 +181,32 @@ def _homes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(roles.groupBy("home", "set_id").agg(size, *sides).withColumn("part", F.lit(0)))
 
 
+def _choose_homes(signed: DataFrame, index: DataFrame) -> DataFrame:
+    """Each prober's ``home``: the most typical set in its crowds of the largest size it probes.
+
+    Crowds that it merely belongs to count as well. Its probes are its least typical signatures, and
+    would scatter one large group over many homes that each fetch the whole group.
+    """
+    crowds = index.groupBy("signature").agg(
+        F.floor(F.log(float(CROWD + 1), F.count("*"))).alias("magnitude"),
+        F.max(F.struct("company", "set_id")).alias("leader"),
+    )
+    lists = F.posexplode(F.array(F.array_except("indexed", "probes"), "probes"))
+    ties = (
+        signed.where(F.size("probes") > 0)
+        .select("set_id", lists.alias("probed", "signatures"))
+        .select("set_id", "probed", F.explode("signatures").alias("signature"))
+    )
+    return (
+        attach(ties, crowds, ["signature"])
+        .groupBy("set_id", "magnitude")
+        .agg(F.max("probed").alias("probed"), F.max("leader").alias("leader"))
+        .where(F.col("probed") == 1)
+        .groupBy("set_id")
+        .agg(F.max_by("leader.set_id", "magnitude").alias("home"))
+    )
+
+
 def _spanning_links(work: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs that connect the same sets as all links do.
 
@@ -228,31 +247,28 @@ def _grids(work: DataFrame) -> DataFrame:
 
 def _verify(work: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Compare, in each part of each home, every set that asks with every set that was found."""
+    row, column = (F.pmod(F.xxhash64("set_id"), F.col(count)) for count in ("rows", "columns"))
 
-    def strip(side: str, count: str) -> Column:
-        return F.when(F.col(side), F.pmod(F.xxhash64("set_id"), F.col(count)))
-
-    def numbers(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+    def strip(side: str, count: str, tile: Callable[[Column], Column]) -> Column:
+        tiles = F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
+        return F.when(F.col(side), tiles).otherwise(F.array())
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, similarity, spanning)
 
-    row, column = strip("asks", "rows"), strip("found", "columns")
     own_tiles = F.array_union(
-        F.transform(numbers("columns"), lambda other: F.array(row, other)),
-        F.transform(numbers("rows"), lambda other: F.array(other, column)),
+        strip("asks", "columns", lambda other: F.array(row, other)),
+        strip("found", "rows", lambda other: F.array(other, column)),
     )
     placed = attach(work, _grids(work), ["home", "part"]).join(sets["set_id", "text"], "set_id")
-    tiles = placed.withColumn("tile", F.explode(own_tiles)).where(F.forall("tile", F.isnotnull))
-    tiles = tiles.select(
+    tiles = placed.withColumn("tile", F.explode(own_tiles)).select(
         "home",
         "part",
         "tile",
         "set_id",
         "text",
-        row.eqNullSafe(F.col("tile")[0]).alias("asks"),
-        column.eqNullSafe(F.col("tile")[1]).alias("found"),
+        (F.col("asks") & (row == F.col("tile")[0])).alias("asks"),
+        (F.col("found") & (column == F.col("tile")[1])).alias("found"),
     )
     return tiles.groupBy("home", "part", "tile").applyInArrow(compare, _LINKS)
 
