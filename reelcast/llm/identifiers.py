@@ -1,6 +1,6 @@
 """Personal data with a fixed form: email and IP addresses, card and phone numbers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -23,10 +23,12 @@ def _is_address(match: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _passes_luhn(digits: list[int]) -> bool:
+    return (sum(digits[::-2]) + sum(sum(divmod(2 * n, 10)) for n in digits[-2::-2])) % 10 == 0
+
+
 def _is_card(match: str) -> bool:
-    digits = _digits(match)
-    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and luhn % 10 == 0
+    return 16 <= len(digits := _digits(match)) <= 19 and _passes_luhn(digits)
 
 
 # Each kind's pattern and the test of a match. The look-behinds change no match: they spare a long
@@ -41,6 +43,7 @@ _FORMS: dict[str, tuple[str, Callable[[str], bool]]] = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(_digits(match)) <= 15),
 }
 _COMPILED = {kind: (regex.compile(pattern), test) for kind, (pattern, test) in _FORMS.items()}
+_LONG_NUMBER = regex.compile(r"\b[0-9]{15,19}\b")
 
 KINDS = tuple(_FORMS)
 
@@ -54,3 +57,13 @@ def find_identifiers(text: str) -> Iterator[Span]:
         for match in pattern.finditer(text):
             if is_valid(match[0]):
                 yield Span(kind, *match.span())
+
+
+def find_missed_accounts(text: str, found: Iterable[Span]) -> list[Span]:
+    """Long numbers with a valid check digit that are in no card span.
+
+    The card pattern loses a number that stands next to other digits, since it takes those in too.
+    """
+    covered = {at for kind, start, end in found if kind == "card" for at in range(start, end)}
+    numbers = (match for match in _LONG_NUMBER.finditer(text) if match.start() not in covered)
+    return [Span("account", *match.span()) for match in numbers if _passes_luhn(_digits(match[0]))]

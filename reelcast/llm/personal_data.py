@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelcast.config import SEED
 from reelcast.llm.crf import RandomField
-from reelcast.llm.identifiers import TELLTALE, Span, find_identifiers
+from reelcast.llm.identifiers import TELLTALE, Span, find_identifiers, find_missed_accounts
 from reelcast.llm.mentions import LABELS, Mentions, Tokens, blank_field
 from reelcast.llm.runtime import annotate, text_or_empty
 from reelcast.llm.tagger_examples import made_up_examples
@@ -44,9 +44,9 @@ def find_personal_data(
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of all finds, without a shuffle.
 
     Positions are code points from 0, with the end excluded. Spans are ordered by kind (email, ip,
-    card, phone, name, username, secret) and then by start. The first four kinds may overlap each
-    other; the field's spans overlap nothing. A null or empty text has no spans. Every row and every
-    column of another name stays.
+    card, phone, account, name, username, secret) and then by start. The first five kinds may
+    overlap each other; the field's spans overlap nothing. A null or empty text has no spans. Every
+    row and every column of another name stays.
     """
     field = tagger or default_tagger()
     return annotate(rows, text_or_empty(text), lambda texts: {"spans": tag(texts, field)}, _SPANS)
@@ -84,6 +84,7 @@ def _read(texts: pa.Array) -> tuple[list[list[Span]], Tokens, Mentions]:
     settled = np.zeros(len(tokens.codes), bool)
     for text in np.flatnonzero(pc.match_substring_regex(texts, TELLTALE)):
         spans[text] += find_identifiers(values[text])
+        spans[text] += find_missed_accounts(values[text], spans[text])
         for span in spans[text]:
             settled[tokens.touching(text, span)] = True
     return spans, tokens, Mentions(tokens, settled)

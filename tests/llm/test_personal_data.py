@@ -69,6 +69,14 @@ def test_identifiers_may_touch_and_long_runs_are_harmless():
     assert not list(find_identifiers("a" * 300_000 + " @ " + "7" * 300_000 + ".1.1.1"))
 
 
+def test_a_card_next_to_other_digits_is_still_found():
+    assert finds("10.0.0.12 4111111111111111 or 4111111111111111, not 4111111111111112") == [
+        ("ip", "10.0.0.12"),
+        ("card", "4111111111111111"),
+        ("account", "4111111111111111"),
+    ]
+
+
 def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop():
     rng = np.random.default_rng(1)
     field = RandomField(rng.normal(size=(4, 3)), rng.normal(scale=0.5, size=(2, 3, 3)))
