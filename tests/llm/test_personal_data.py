@@ -141,7 +141,7 @@ def test_redaction_and_odd_rows(spark):
     assert find_personal_data(rows.limit(0)).collect() == []
 
 
-def test_sample_corpus_keeps_all_pattern_spans_and_adds_only_secrets(spark, data_dir):
+def test_sample_corpus_keeps_all_pattern_spans_and_adds_no_ordinary_word(spark, data_dir):
     report = by_key(queries.personal_data_report(spark, data_dir), "doc_id")
     added = []
     for row in load(spark, data_dir, "documents").collect():
@@ -149,5 +149,7 @@ def test_sample_corpus_keeps_all_pattern_spans_and_adds_only_secrets(spark, data
         listed = ",".join(":".join(map(str, span)) for span in base)
         assert found.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert sum(found[1:5]) == len(base) and found.spans.startswith(listed)
-        added += re.findall("[a-z]+", found.spans.removeprefix(listed))
-    assert set(added) == {"secret"}
+        for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", found.spans.removeprefix(listed)):
+            assert re.fullmatch(r"(?=.*\d)\w{16,}", row.text[int(start) : int(end)])
+            added.append(kind)
+    assert set(added) == {"account", "secret"}
