@@ -1,19 +1,16 @@
 """Making this package importable on executors where it is not installed."""
 
-import io
 import uuid
 import zipfile
 from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from reelcast.session import work_folder
-from reelcast.sources.filesystem import create_file
-
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -22,13 +19,14 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _supplied:
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    # Spark serves its own folder of added files to the executors, and removes it when it stops.
+    folder = Path(SparkFiles.getRootDirectory(), "outgoing")
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{__package__}-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(path, "x", zipfile.ZIP_DEFLATED) as archive:
         for name, source in _sources(resources.files(__package__), __package__):
             archive.writestr(name, source)
-    path = f"{work_folder(spark, 'package')}/{__package__}-{uuid.uuid4().hex}.zip"
-    create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(path.as_uri())
     _supplied.add(context)
 
 

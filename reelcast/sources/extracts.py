@@ -3,7 +3,6 @@
 import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from reelcast.functions.dates import in_utc
 from reelcast.functions.numbers import is_true
-from reelcast.operators.lineage import checkpoint, local_table
+from reelcast.operators.lineage import checkpoint
 from reelcast.sources.deliveries import EXTRACT, list_deliveries, read_records, read_sidecars
-from reelcast.sources.filesystem import exists
+from reelcast.sources.filesystem import exists, listed_files
 from reelcast.sources.json_arrays import split_arrays
 from reelcast.sources.json_text import JSON_RECORD, parse_json, unpack_record
 from reelcast.sources.schemas import EXTRACT_RECORDS, EXTRACT_SIDECAR
@@ -104,10 +103,8 @@ def records_of(parsed: DataFrame) -> DataFrame:
 
 def unreadable_files(texts: DataFrame, parsed: DataFrame) -> DataFrame:
     """The names of unreadable extracts, including files of zero bytes, which scans skip."""
-    names = {unquote(uri.rpartition("/")[2]) for uri in texts.inputFiles()} - {MERGED_FILE}
-    listing = local_table(
-        texts.sparkSession, [{"source_file": name} for name in names], "source_file string"
-    )
+    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    listing = listed_files(texts).where(name != MERGED_FILE).select(name.alias("source_file"))
     first_rows = parsed.where(F.col("is_readable") & (F.zeroifnull("record_no") == 0))
     return listing.join(first_rows, "source_file", "left_anti")
 

@@ -1,6 +1,6 @@
 """Small file operations through Hadoop's file system, so they work wherever Spark can write."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,12 +31,20 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/{pattern}")]
 
 
-def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
-    """Write a new file, with text as UTF-8; fail when it exists."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a scan, empty ones too, without a trip through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a new UTF-8 file; fail when it exists."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, False)
     try:
-        stream.write(content.encode() if isinstance(content, str) else content)
+        stream.write(text.encode())
     finally:
         stream.close()
 
