@@ -121,7 +121,10 @@ class _OpenElements:
 
     def add_text(self, text: str) -> None:
         if text:
-            self._path[-1].children.append(text)
+            holder = self._path[-1]
+            if len(self._path) > MAX_DEPTH and self._siblings()[-1] is not holder:
+                holder = self._path[MAX_DEPTH - 1]
+            holder.children.append(text)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _IMPLIED_ENDS:
@@ -131,10 +134,8 @@ class _OpenElements:
             self._close(_tags("p"), _SCOPE)
         if tag in CELLS and self._path[-1].tag in ROW_GROUPS | {"table"}:
             self.start("tr", {})
-        if len(self._path) > MAX_DEPTH:
-            self._cut(MAX_DEPTH)
         element = Element(tag, attributes)
-        self._path[-1].children.append(element)
+        self._siblings().append(element)
         if tag not in _VOID:
             self._path.append(element)
             self._open[tag] += 1
@@ -146,12 +147,16 @@ class _OpenElements:
         scope = _TABLE_SCOPE if tag in _TABLE_PARTS else _SCOPE | LISTS if tag == "li" else _SCOPE
         closed = self._close(HEADINGS if tag in HEADINGS else _tags(tag), scope)
         if not closed and tag in ("br", "p"):
-            self._path[-1].children.append(Element(tag))
+            self._siblings().append(Element(tag))
+
+    def _siblings(self) -> list[Element | str]:
+        """The list that a new element joins."""
+        return self._path[min(len(self._path), MAX_DEPTH) - 1].children
 
     def _close(self, tags: frozenset[str], scope: frozenset[str]) -> bool:
         """End the innermost of these elements and all within it, unless ``scope`` shields it."""
         if self.holds(tags):
-            for depth in range(len(self._path) - 1, 0, -1):
+            for depth in range(len(self._path) - 1, 0, -1)[:MAX_DEPTH]:
                 if self._path[depth].tag in tags:
                     self._cut(depth)
                     return True

@@ -63,6 +63,11 @@ def test_hostile_pages_take_linear_time_and_lose_nothing(unit):
     assert time.process_time() - began < 20
 
 
+def test_nesting_beyond_the_limit_keeps_order_and_visibility():
+    deep = "<div>" * 300 + "a<b>b</b><script>c</script>d" + "</div>" * 300
+    assert text_of(f"<div hidden>{deep}e</div>{deep}f") == "abd\nf"
+
+
 def test_odd_rows_and_clashing_columns(spark):
     page = "<title> A\n&amp; B </title><p>c"
     pages = table(spark, "html string", [(None,), ("",), (page,), (page,)])
