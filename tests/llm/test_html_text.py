@@ -65,7 +65,8 @@ def test_hostile_pages_take_linear_time_and_lose_nothing(unit):
 
 def test_nesting_beyond_the_limit_keeps_order_and_visibility():
     deep = "<div>" * 300 + "a<b>b</b><script>c</script>d" + "</div>" * 300
-    assert text_of(f"<div hidden>{deep}e</div>{deep}f") == "abd\nf"
+    # The bold element stands beside its block instead of in it, and so on a new line.
+    assert text_of(f"<div hidden>{deep}e</div>{deep}f") == "a\nbd\nf"
 
 
 def test_odd_rows_and_clashing_columns(spark):
