@@ -119,6 +119,8 @@ _FOREST = {
     "minInstancesPerNode": 4,
     "featureSubsetStrategy": "0.8",
     "seed": SEED,
+    # Room for the histograms of nearly a whole level per pass, even while a dozen fits run at once.
+    "maxMemoryInMB": 64,
 }
 _BOOSTING = {"maxIter": 180, "stepSize": 0.04, "maxDepth": 2, "seed": SEED}
 
