@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.arrays import from_binary, offsets_of, to_binary
-from reelcast.llm.runtime import prepare, settle
+from reelcast.llm.runtime import prepare, release_memory, settle
 
 _REQUESTS = "shard long, block long, keys binary, counts binary"
 _ANSWERS = "shard long, block long, counts binary, distinct long, total long"
@@ -57,6 +57,7 @@ class Blocks:
         def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, content in zip(batch["block"].to_pylist(), batch["content"]):
+                    release_memory()
                     yield _request(block, *keys_of(_unpack(content)), shards)
 
         asked = self._blocks.mapInArrow(requests, _REQUESTS)
@@ -76,6 +77,7 @@ class Blocks:
         )
 
         def with_counts(block: pa.Table, received: pa.Table) -> pa.Table:
+            release_memory()
             received = received.sort_by("shard")
             parts = [received.filter(pc.field("tally") == number) for number in numbers]
             counts = [_decode_counts(part["counts"]) for part in parts]

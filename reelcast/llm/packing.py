@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelcast.llm.runtime import prepare, text_or_empty
+from reelcast.llm.runtime import prepare, release_memory, text_or_empty
 from reelcast.llm.tokenization import TOKEN, Tokenizer
 
 # A task closes its windows when this many are open, which bounds the tokens that it holds.
@@ -139,6 +139,7 @@ def pack_documents(
         packer = SumOfSquaresPacker(capacity, shortest_cut)
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
+            release_memory()
             closed = []
             encoded = shared.value.encode(batch["text"])
             for doc_id, content in zip(batch["doc_id"].to_pylist(), encoded.to_pylist()):

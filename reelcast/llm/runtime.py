@@ -27,6 +27,15 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def release_memory() -> None:
+    """In a worker, return what earlier batches freed, and have Arrow share NumPy's heap.
+
+    Workers are reused, and each allocator would otherwise hold on to its own highest demand.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def text_or_empty(name: str) -> Column:
     """A column as valid UTF-8 text, with null read as empty."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
@@ -47,6 +56,7 @@ def annotate(
     arrow_schema = to_arrow_schema(added)
 
     def annotations(values: pa.Array) -> pa.Array:
+        release_memory()
         return pa.RecordBatch.from_pydict(compute(values), arrow_schema).to_struct_array()
 
     # The mark keeps the optimiser from copying the call into a filter on its result.
