@@ -99,15 +99,17 @@ def similar_pairs(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each group: that with the smallest id, and of several the smallest text.
+    """Keep one row of each group: that with the smallest id. All columns stay.
 
-    Rows without an id or without words are in no group and stay. All columns stay.
+    Rows that share an id are one document, for which its smallest text with words stands, if it has
+    any. A document without words is a group of its own, and rows without an id all stay.
     """
     groups = near_duplicate_groups(documents, similarity)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     whole_rows = documents.select("doc_id", text_or_empty("text"), F.struct("*"))
     named = whole_rows.toDF("doc_id", "text", "row").dropna(subset="doc_id")
-    once = named.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))
+    blanks_last = F.struct(~F.col("text").rlike(r"\S"), "text")
+    once = named.groupBy("doc_id").agg(F.min_by("row", blanks_last).alias("row"))
     kept = once.join(firsts, "doc_id", "left_semi").select("row.*")
     return kept.union(documents.where(F.col("doc_id").isNull()))
 

@@ -129,6 +129,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {None: 2, 4: 1, 5: 1, 6: 1, 7: 1, 8: 1}
 
 
+def test_a_blank_row_never_stands_for_the_texts_that_share_its_id(spark):
+    rows = [(1, None), (1, " \n"), (1, "a b c"), (1, "x y z"), (2, "a b c"), (3, ""), (3, "")]
+    kept = drop_near_duplicates(table(spark, "doc_id long, text string", rows))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c"), (3, "")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
