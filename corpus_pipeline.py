@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their five-word shingles, keep one row with the smallest id.
 
-    Rows without words or without an id are in no group and stay.
+    Rows that share an id are one document. Documents without words and rows without an id stay.
     """
     return drop_near_duplicates(docs)
 
