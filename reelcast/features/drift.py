@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelcast.config import HOLDOUT, Split
 from reelcast.features.inputs import CATEGORICAL_INPUTS, PRODUCTION_INPUTS
 from reelcast.functions.columns import named
-from reelcast.functions.numbers import RELATIVE_TOLERANCE
+from reelcast.functions.numbers import RELATIVE_TOLERANCE, flag, is_true
 from reelcast.operators.lineage import local_table
 from reelcast.operators.quantiles import Quantile, summarize
 
@@ -74,13 +74,12 @@ def _cells(films: DataFrame, inputs: Sequence[str]) -> DataFrame:
     values = films.select("period", F.inline(F.array(*map(entry, inputs))))
     deciles = {f"decile_{n}": Quantile("number", n / 10) for n in range(1, 10)}
     known = values.where("period IS NULL AND number IS NOT NULL")
-    measured = summarize(known, ["feature"], deciles)
-    edges = measured.select("feature", F.array(*deciles).alias("edges"))
+    edges = summarize(known, ["feature"], deciles)
 
     def is_exceeded(edge: Column) -> Column:
         return F.col("number") - edge > RELATIVE_TOLERANCE * F.greatest(F.lit(1.0), F.abs(edge))
 
-    exceeded = F.zeroifnull(F.array_size(F.filter("edges", is_exceeded)))
+    exceeded = sum(flag(is_true(is_exceeded(F.col(name)))) for name in deciles)
     decile = F.when(F.isnotnull("number"), exceeded)
     return values.join(F.broadcast(edges), "feature", "left").withColumn(
         "cell", F.coalesce("category", decile.cast("string"))

@@ -6,7 +6,7 @@ values are counted in coarse cells, the counts show which cells hold the wanted
 those cells are counted again, more finely, until each holds a single value.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -36,13 +36,16 @@ class Quantile:
     fraction: float
     interpolate: bool = True
 
+    @property
+    def share(self) -> Fraction:
+        return Fraction(self.fraction).limit_denominator(1_000_000)
+
     def place(self, count: str) -> tuple[str, str, str]:
         """SQL for the positions on either side of the quantile, and the weight of the upper one.
 
         Integer arithmetic keeps the positions free of floating-point error.
         """
-        share = Fraction(self.fraction).limit_denominator(1_000_000)
-        scaled, parts = f"({count} - 1L) * {share.numerator}", share.denominator
+        scaled, parts = f"({count} - 1L) * {self.share.numerator}", self.share.denominator
         upper = f"({scaled} + {parts - 1}) DIV {parts}"
         lower = f"{scaled} DIV {parts}" if self.interpolate else upper
         return lower, upper, f"{scaled} % {parts} / {parts}"
@@ -102,15 +105,14 @@ def _by_counting(
     numbers = F.array(*[F.col(name).cast("double") for name in columns])
     values = rows.select(*by, F.posexplode(numbers).alias("_column", "_value"))
 
-    wanted, answers = ["_count = 0"], {}
+    answers = {}
     for name, spec in quantiles.items():
         *positions, weight = spec.place("_total")
         of_column = f"_column = {columns.index(spec.column)}"
         holds = [f"{of_column} AND {at} - _below BETWEEN 0 AND _count - 1" for at in positions]
         lower, upper = (f"max(_low) FILTER (WHERE {condition})" for condition in holds)
         answers[name] = _between(lower, upper, f"max({weight}) FILTER (WHERE {of_column})")
-        wanted += holds
-    is_wanted = " OR ".join(wanted)
+    is_wanted = _holds_a_position(quantiles.values(), columns)
 
     bits, *finer = _CELL_BITS
     coarse = _count_cells(values, series, bits, F.lit(0))
@@ -126,6 +128,22 @@ def _by_counting(
     return cells.groupBy(*by).agg(*named(answers))
 
 
+def _holds_a_position(quantiles: Iterable[Quantile], columns: Sequence[str]) -> str:
+    """SQL for whether a cell is that of the nulls or holds a value next to one of the quantiles.
+
+    It loops over a list rather than naming each position. Spark remembers a filter even past a
+    checkpoint, and copies it for every subset of its terms that a later step computes again.
+    """
+    listed = ", ".join(
+        f"named_struct('place', {columns.index(spec.column)}, "
+        f"'share', {spec.share.numerator}, 'parts', {spec.share.denominator})"
+        for spec in quantiles
+    )
+    scaled = "(_total - 1L) * q.share"
+    is_near = f"{scaled} > (_below - 1) * q.parts AND {scaled} < (_below + _count) * q.parts"
+    return f"_count = 0 OR exists(array({listed}), q -> q.place = _column AND {is_near})"
+
+
 def _count_cells(values: DataFrame, parent: Sequence[str], bits: int, start: Column) -> DataFrame:
     """Cut each parent, which begins at position ``start``, into cells of the given precision."""
     earlier = Window.partitionBy(*parent).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)

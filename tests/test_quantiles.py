@@ -93,3 +93,16 @@ def test_quartile_bands(spark, values, expected):
 def test_empty_bands_are_listed(spark):
     bands = list_bands(quantile_edges(numbers(spark, [0.0, 8.0]), "value"))
     assert sorted(bands.collect()) == [(0, 0, 2), (1, 2, 4), (2, 4, 6), (3, 6, 8)]
+
+
+def test_many_counted_quantiles_leave_the_planner_few_constraints(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
+    rows = spark.range(1_202).selectExpr("id % 2 AS name", "double(id DIV 2) AS value")
+    for parts in (4, 32):
+        cuts = {f"cut_{n}": Quantile("value", n / parts) for n in range(parts + 1)}
+        summary = summarize(rows, ["name"], cuts)
+        plans = [summary._jdf.queryExecution().optimizedPlan()]
+        for plan in plans:
+            assert plan.constraints().size() < 20 * parts
+            plans += [plan.children().apply(n) for n in range(plan.children().size())]
+        assert by_key(summary, "name")[1][1:] == tuple(600 * n / parts for n in range(parts + 1))
