@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -176,6 +176,19 @@ def test_one_split_can_set_any_categories_apart(spark):
     assert predictions(stump.fit(rows), rows) == pytest.approx([1, 9])
 
 
+def test_boosting_pools_small_partitions_without_changing_the_model(spark, monkeypatch):
+    rows = steps(spark, -3.0, 1.0, 8.0, 20.0).repartition(6).localCheckpoint()
+    learner = LeafWiseBoosting(trees=3, rate=0.5, max_leaves=3, max_depth=2, row_share=0.8)
+    reduce, tasks = RDD.reduce, []
+    monkeypatch.setattr(
+        RDD, "reduce", lambda sums, add: tasks.append(sums.getNumPartitions()) or reduce(sums, add)
+    )
+    pooled = predictions(learner.fit(rows), rows)
+    assert set(tasks) == {1}
+    monkeypatch.setattr("reelcast.modeling.boosting.TASK_ROWS", 60)
+    assert predictions(learner.fit(rows), rows) == pooled
+
+
 def test_production_settings():
     def settings(candidate, *names):
         return tuple(candidate.settings[name] for name in names)
