@@ -5,12 +5,15 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from reelcast.functions.revenue import REVENUE
+from reelcast.config import ROLLING_FOLDS
+from reelcast.functions.revenue import BUDGET, REVENUE
 from reelcast.modeling.comparison import run_comparison
+from reelcast.modeling.ensembles import RandomForestRegressor
 from reelcast.modeling.feature_studies import (
     ALL_EXPERIMENTS,
     GROUP_EXPERIMENTS,
     STUDY_FOREST,
+    compare_input_sets,
     run_ablation,
     run_stability,
 )
@@ -45,6 +48,19 @@ def test_ablation_finds_the_input_that_matters(features, folder):
     assert [row["experiment"] for row in singles] == ["without_is_sequel"]
 
 
+def test_input_sets_share_one_fit_and_score_as_they_do_alone(features, monkeypatch):
+    def errors(input_sets):
+        return compare_input_sets(features, input_sets, SMALL_FOREST, ROLLING_FOLDS[:1]).collect()
+
+    fit, fits = RandomForestRegressor.fit_each, []
+    monkeypatch.setattr(RandomForestRegressor, "fit_each", lambda *a: fits.append(1) or fit(*a))
+    calendar = {"calendar": ["release_month", "release_season"]}
+    with_budget, without = errors({"budget": [BUDGET, "release_month"], **calendar})
+    assert len(fits) == 1
+    assert with_budget.mae_usd < without.mae_usd
+    assert_same_rows([without], errors(calendar))
+
+
 def test_stability_never_reads_the_test_years(features, folder):
     poisoned = F.when(F.col("release_year") > 2021, 1e15).otherwise(F.col(REVENUE))
     results = run_stability(features.withColumn(REVENUE, poisoned), folder, SMALL_FOREST).collect()
