@@ -59,11 +59,14 @@ def run_feature_refresh(
     """
     spark = films.sparkSession
     stored = read_table(spark, features_path)
+    rebuild_rows = rebuild_share * films.count()
+    if _least_changed_rows(stored, films) > rebuild_rows:
+        return run_feature_build(films, features_path)
     changed = checkpoint(_changed_films(stored, films))
     changed_rows = changed.count()
     if not changed_rows:
         return stored
-    if changed_rows > rebuild_share * films.count():
+    if changed_rows > rebuild_rows:
         return run_feature_build(films, features_path)
     require_release_dates(changed)
 
@@ -87,6 +90,19 @@ def run_feature_refresh(
     return read_table(spark, features_path)
 
 
+def _least_changed_rows(stored: DataFrame, films: DataFrame) -> int:
+    """A lower bound on the rows of ``_changed_films`` that shuffles a hash in place of each row."""
+    comparable = [n for n in FILM_COLUMNS if stored.schema[n].dataType == films.schema[n].dataType]
+    digest = F.xxhash64(*comparable)
+    return (
+        stored.select("film_id", digest.alias("old"))
+        .join(films.select("film_id", digest.alias("new")), "film_id", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .agg(F.count("old") + F.count("new"))
+        .first()[0]
+    )
+
+
 def _changed_films(stored: DataFrame, films: DataFrame) -> DataFrame:
     """Both the old and the new row of each film that differs, marked if the film is gone."""
     row = F.struct(*FILM_COLUMNS)

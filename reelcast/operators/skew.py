@@ -13,6 +13,7 @@ from reelcast.config import SEED
 from reelcast.operators.lineage import lookup_table
 
 MAX_PREFILTER_KEYS = 1_000_000
+BITMAP_WORDS = 2**19
 
 # A key at the limit is expected this often in the sample. The chance of overlooking one with twice
 # as many rows is then below 1e-14.
@@ -43,6 +44,23 @@ def split_hot(
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the rows whose key may be in ``unwanted``.
+
+    A broadcast bitmap of bounded size clears the other rows where they lie.
+    """
+    keys = unwanted.select(*key)
+    if keys.dtypes != rows.select(*key).dtypes:
+        return rows.join(keys, list(key), "left_anti").select(*rows.columns)
+    route = F.xxhash64(*key)
+    word, bit = F.pmod(F.shiftright(route, 6), F.lit(BITMAP_WORDS)), F.pmod(route, F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
+    doubtful = rows.join(bitmap, is_marked, "left_semi").join(keys, list(key), "left_anti")
+    return rows.join(bitmap, is_marked, "left_anti").unionByName(doubtful)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shed rows whose key is not in ``wanted``, if that is small enough to be broadcast.
 

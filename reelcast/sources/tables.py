@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators.groups import keep_last
 from reelcast.operators.lineage import checkpoint
+from reelcast.operators.skew import without_keys
 from reelcast.sources.filesystem import total_bytes
 from reelcast.sources.versions import all_versions, holds_plain_data, latest_version, new_version
 
@@ -48,7 +49,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    untouched = rows.join(changes.select(*key), list(key), "left_anti").select(*rows.columns)
+    untouched = without_keys(rows, changes, key)
     return untouched.unionByName(changes.where(~F.col(REMOVED)).select(*rows.columns))
 
 
@@ -56,7 +57,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table and return it as stored, so that later steps don't compute it again."""
     spark = rows.sparkSession
     with new_version(spark, path) as folder:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
