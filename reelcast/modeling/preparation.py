@@ -23,7 +23,7 @@ from reelcast.operators.groups import attach
 from reelcast.operators.integrity import DataError
 from reelcast.operators.lineage import checkpoint
 from reelcast.operators.ordering import with_preceding_sums
-from reelcast.operators.quantiles import median, summarize
+from reelcast.operators.quantiles import cumulative_quantiles, median
 from reelcast.session import run_concurrently
 
 SPLIT_INPUT = ["train_end", "feature"]
@@ -48,8 +48,12 @@ def numeric_scaling(
     filling follow from those before it, so filled values are never computed.
     """
     numeric = [name for name in inputs if name not in CATEGORICAL_INPUTS]
-    training = with_sides(features, splits).where(F.col("side") == TRAIN)
-    medians = summarize(training, ["train_end"], {name: median(name) for name in numeric})
+    medians = cumulative_quantiles(
+        features.withColumn("train_end", F.year("release_date")),
+        "train_end",
+        [split.train_end for split in splits],
+        {name: median(name) for name in numeric},
+    )
     figures = _moments(features, splits, numeric).join(
         medians.unpivot("train_end", numeric, "feature", "median"), SPLIT_INPUT
     )
@@ -87,10 +91,11 @@ def _moments(features: DataFrame, splits: Sequence[Split], numeric: Sequence[str
 
     They are pooled from yearly figures, so a film is read once however many splits it is in.
     """
+    values = F.posexplode(array_of(numeric, "double")).alias("place", "value")
     yearly = (
         features.select(F.trunc("release_date", "year").alias("release_date"), *numeric)
-        .unpivot("release_date", list(numeric), "feature", "value")
-        .groupBy("release_date", "feature")
+        .select("release_date", values)
+        .groupBy("release_date", "place")
         .agg(
             F.count("*").alias("films"),
             F.count("value").alias("present"),
@@ -99,6 +104,7 @@ def _moments(features: DataFrame, splits: Sequence[Split], numeric: Sequence[str
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
         )
+        .withColumn("feature", F.lit(list(numeric))[F.col("place")])
     )
 
     def of(side: str, figure: str) -> Column:

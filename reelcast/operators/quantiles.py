@@ -6,7 +6,7 @@ values are counted in coarse cells, the counts show which cells hold the wanted
 those cells are counted again, more finely, until each holds a single value.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -76,6 +76,27 @@ def summarize(
     return summary.select(*by, *measures)
 
 
+def cumulative_quantiles(
+    rows: DataFrame, position: str, limits: Iterable[int], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """Per limit, the exact quantiles of the rows whose ``position`` does not exceed it.
+
+    The result has the limit as its ``position``. A row of a large table is counted once, however
+    many limits it falls under.
+    """
+    limits, own = sorted(set(limits)), F.col(position)
+
+    def under_each_limit(parts: DataFrame) -> DataFrame:
+        paired = parts.withColumn("_limit", F.explode(F.lit(limits))).where(own <= F.col("_limit"))
+        return paired.withColumn(position, F.col("_limit")).drop("_limit")
+
+    lowest = F.coalesce(*[F.when(own <= limit, limit) for limit in limits])
+    parts = rows.where(own <= limits[-1]).withColumn(position, lowest)
+    if parts.count() <= MAX_SORTED_VALUES:
+        return _by_sorting(under_each_limit(parts), [position], quantiles, [])
+    return _by_counting(parts, [position], quantiles, under_each_limit)
+
+
 def _between(lower: str, upper: str, weight: str) -> Column:
     return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({weight}))")
 
@@ -93,12 +114,16 @@ def _by_sorting(
 
 
 def _by_counting(
-    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]
+    rows: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row of quantiles per group, from the few cells that hold a wanted position.
 
     A cell has ``_count`` of a column's ``_total`` values, ranging from ``_low`` to ``_high``, and
     ``_below`` values come before it. Nulls form a cell of their own that counts nothing.
+    Where groups overlap, ``regroup`` repeats a row for each group that its ``by`` is a part of.
     """
     columns = list(dict.fromkeys(spec.column for spec in quantiles.values()))
     series = [*by, "_column"]
@@ -115,12 +140,16 @@ def _by_counting(
     is_wanted = _holds_a_position(quantiles.values(), columns)
 
     bits, *finer = _CELL_BITS
-    coarse = _count_cells(values, series, bits, F.lit(0))
+    coarse = _count_cells(values, series, bits, F.lit(0), regroup)
     total = F.sum("_count").over(Window.partitionBy(*series))
     cells = lookup_table(coarse.withColumn("_total", total).where(is_wanted))
 
     while not (mixed := cells.where("_low < _high")).isEmpty():
-        near = prefilter(values.withColumn("_cell", _cell(bits)), mixed, [*series, "_cell"])
+        near = values.withColumn("_cell", _cell(bits))
+        if regroup:
+            near = regroup(prefilter(near, mixed, ["_column", "_cell"]))
+        else:
+            near = prefilter(near, mixed, [*series, "_cell"])
         inside = attach(near, mixed, [*series, "_cell"]).where("_value BETWEEN _low AND _high")
         bits = finer.pop(-1 if mixed.where(f"_count > {MAX_SORTED_VALUES}").isEmpty() else 0)
         parts = _count_cells(inside, [*series, "_below", "_total"], bits, F.col("_below"))
@@ -144,15 +173,21 @@ def _holds_a_position(quantiles: Iterable[Quantile], columns: Sequence[str]) ->
     return f"_count = 0 OR exists(array({listed}), q -> q.place = _column AND {is_near})"
 
 
-def _count_cells(values: DataFrame, parent: Sequence[str], bits: int, start: Column) -> DataFrame:
+def _count_cells(
+    values: DataFrame,
+    parent: Sequence[str],
+    bits: int,
+    start: Column,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Cut each parent, which begins at position ``start``, into cells of the given precision."""
     earlier = Window.partitionBy(*parent).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
     figures = {"_count": F.count("_value"), "_low": F.min("_value"), "_high": F.max("_value")}
-    return (
-        values.groupBy(*parent, _cell(bits).alias("_cell"))
-        .agg(*named(figures))
-        .withColumn("_below", start + F.zeroifnull(F.sum("_count").over(earlier)))
-    )
+    cells = values.groupBy(*parent, _cell(bits).alias("_cell")).agg(*named(figures))
+    if regroup:
+        pooled = {"_count": F.sum("_count"), "_low": F.min("_low"), "_high": F.max("_high")}
+        cells = regroup(cells).groupBy(*parent, "_cell").agg(*named(pooled))
+    return cells.withColumn("_below", start + F.zeroifnull(F.sum("_count").over(earlier)))
 
 
 def _cell(bits: int) -> Column:

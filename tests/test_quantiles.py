@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import quantiles
 from reelcast.operators.bands import list_bands, quantile_edges, with_band
-from reelcast.operators.quantiles import Quantile, median, summarize
+from reelcast.operators.quantiles import Quantile, cumulative_quantiles, median, summarize
 from tests.support import by_key, table
 
 FRACTIONS = (0, 0.01, 1 / 3, 0.5, 0.99, 1)
@@ -106,3 +106,16 @@ def test_many_counted_quantiles_leave_the_planner_few_constraints(spark, monkeyp
             assert plan.constraints().size() < 20 * parts
             plans += [plan.children().apply(n) for n in range(plan.children().size())]
         assert by_key(summary, "name")[1][1:] == tuple(600 * n / parts for n in range(parts + 1))
+
+
+def test_cumulative_quantiles_equal_those_of_each_prefix(spark, any_group_limit):
+    chance = np.random.default_rng(2)
+    years, values = chance.integers(3, 10, 400), 1e3 + chance.normal(size=400)
+    rows = [*zip(years.tolist(), values.tolist()), (2, None), (4, None), (None, 0.0)]
+    rows = table(spark, "year int, value double", rows)
+    found = by_key(cumulative_quantiles(rows, "year", [8, 1, 2, 4, 5], MEASURES), "year")
+    assert sorted(found) == [2, 4, 5, 8]
+    assert found[2][1:] == (None,) * len(FRACTIONS)
+    for year in (4, 5, 8):
+        expected = np.quantile(values[years <= year], FRACTIONS)
+        assert list(found[year][1:]) == pytest.approx(list(expected), rel=1e-14)
