@@ -16,7 +16,7 @@ from reelcast.features.inputs import CATEGORICAL_INPUTS, PRODUCTION_INPUTS
 from reelcast.functions.revenue import BUDGET, PREDICTED, REVENUE
 from reelcast.modeling.artifacts import TrainedModel
 from reelcast.modeling.backtest import Trial, backtest
-from reelcast.modeling.boosting import LeafWiseBoosting
+from reelcast.modeling.boosting import Bins, LeafWiseBoosting
 from reelcast.modeling.candidates import CLASSIFIERS, REGRESSORS, vector_width
 from reelcast.modeling.classifiers import labelled
 from reelcast.modeling.comparison import FAMILIES
@@ -189,6 +189,16 @@ def test_boosting_pools_small_partitions_without_changing_the_model(spark, monke
     assert predictions(learner.fit(rows), rows) == pooled
 
 
+@pytest.mark.parametrize("few_values", [1, 10, 1_000])
+def test_bins_are_exact_quantiles_whether_counted_or_searched(spark, few_values, monkeypatch):
+    monkeypatch.setattr("reelcast.modeling.boosting.FEW_VALUES", few_values)
+    inputs = F.expr("array(id % 2, id * id, int(id = 7), id % 7 * 0.3D, 5)")
+    rows = spark.range(150, numPartitions=3).select(array_to_vector(inputs).alias("features"))
+    slots = np.array([row.features for row in rows.collect()]).T
+    for edges, values in zip(Bins.fit(rows).edges, slots, strict=True):
+        assert edges == pytest.approx(np.unique(np.quantile(values, np.arange(33) / 32))[:-1])
+
+
 def test_production_settings():
     def settings(candidate, *names):
         return tuple(candidate.settings[name] for name in names)
