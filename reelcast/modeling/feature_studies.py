@@ -17,6 +17,7 @@ from reelcast.features.inputs import (
 from reelcast.modeling.backtest import Trial, backtest
 from reelcast.modeling.candidates import REGRESSORS, Candidate
 from reelcast.modeling.folds import prepare_folds
+from reelcast.operators.lineage import checkpoint
 from reelcast.sources.text_formats import REPORT_DECIMALS, write_csv
 
 STUDY_FOREST = REGRESSORS["random_forest"].with_settings(numTrees=120)
@@ -74,6 +75,8 @@ def run_ablation(
         F.sum("validation_rows").alias("validation_rows"),
         *[F.avg(name).alias(name) for name in ("mae_usd", "rmse_usd", "r2")],
     )
+    # Computed twice, a mean could differ from itself in its last bit.
+    means = checkpoint(means)
     full_error = means.where(F.col("experiment") == FULL_MODEL).first().mae_usd
     summary = means.withColumn("mae_change_usd", F.col("mae_usd") - full_error)
     singles = summary.where(F.col("experiment").isin(*SINGLE_EXPERIMENTS))
