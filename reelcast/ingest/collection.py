land_collection_runs: merge batches on keys, not on whole records

Symptom: Landing shuffled about 16 times the size of its input.
Evidence: On 200,000 hits and 121,112 records, whole nested records crossed four shuffles; the two for the batch merge made up 286 of 495 MB.
Fix: Pick each batch's winning ordering from the bare keys, and write extracts and merges from one checkpoint of the placed records. Only batches landed in parts still merge whole records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 558 -> 552 s, shuffle 5.09 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.34 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 270 -> 312 MB; at 6 GB of input CPU 2102 -> 2058 s, shuffle 30.86 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 2.05 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 528 -> 594 s, shuffle 4.45 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.34 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 254 -> 290 MB.

@@ -94,25 +94,49 @@ def run_landing(hits: DataFrame, details: DataFrame, landing_dir: str) -> DataFr
 def _deliver(new: DataFrame, hits: DataFrame, details: DataFrame, landing_dir: str) -> None:
     spark = hits.sparkSession
     wanted = discovered_films(hits).join(new, EXTRACT, "left_semi")
-    records = wanted.withColumnRenamed("film_id", "id").join(latest_records(details), "id")
+    latest = latest_records(details)
+    detailed = _with_merge_source(wanted).join(latest, "id")
+    # Records that lie together by extract also do by batch, so one shuffle serves both writes.
+    by_extract = checkpoint(detailed.hint("rebalance", *EXTRACT))
+    records = by_extract.drop("merged_from")
     earlier = list_deliveries(spark, landing_dir)
 
     with new_version(spark, deliveries_path(landing_dir)) as folder:
-        records.hint("rebalance", *EXTRACT).write.partitionBy(EXTRACT).parquet(f"{folder}/records")
+        records.write.partitionBy(EXTRACT).parquet(f"{folder}/records")
         sidecars = _sidecars(new, read_records(spark, [folder], records.schema), folder)
 
-        # A batch may have been landed in parts, so its merge also takes in earlier deliveries.
-        landed = read_records(spark, [*earlier, folder], records.schema)
-        of_batches = landed.join(new, "batch_id", "left_semi")
-        merged = keep_last(of_batches, ["batch_id", "id"], ["sort_by"])
-        by_batch = merged.hint("rebalance", "batch_id").write.partitionBy("batch_id")
+        merged = by_extract.where("sort_by = merged_from").select(*latest.columns, *EXTRACT)
+        if earlier:
+            continued = read_sidecars(spark, earlier).join(new, "batch_id", "left_semi")
+            landed = read_records(spark, [*earlier, folder], records.schema)
+            merged = _with_earlier_parts(merged, landed, continued)
         writes = [
             partial(sidecars.write.json, f"{folder}/sidecars"),
-            partial(by_batch.parquet, f"{folder}/merged"),
+            partial(merged.write.partitionBy("batch_id").parquet, f"{folder}/merged"),
         ]
         run_concurrently(spark, writes)
 
 
+def _with_merge_source(wanted: DataFrame) -> DataFrame:
+    """Each extract's film ``id`` with ``merged_from``, the ordering that wins it in its batch.
+
+    Merging the bare keys spares whole records a shuffle. A film has one key per ordering at most.
+    """
+    orderings = F.collect_list("sort_by").alias("orderings")
+    films = keep_last(wanted, ["batch_id", "film_id"], ["sort_by"], orderings)
+    return films.withColumnsRenamed({"film_id": "id", "sort_by": "merged_from"}).select(
+        "id", "batch_id", F.explode("orderings").alias("sort_by"), "merged_from"
+    )
+
+
+def _with_earlier_parts(merged: DataFrame, landed: DataFrame, continued: DataFrame) -> DataFrame:
+    """Merge the ``continued`` batches, which were landed in parts, from all their deliveries."""
+    batches = lookup_table(continued.select("batch_id"))
+    of_batches = landed.join(batches, "batch_id", "left_semi")
+    redone = keep_last(of_batches, ["batch_id", "id"], ["sort_by"]).hint("rebalance", "batch_id")
+    return redone.unionByName(merged.join(batches, "batch_id", "left_anti"))
+
+
 def _sidecars(extracts: DataFrame, landed: DataFrame, folder: str) -> DataFrame:
     counts = landed.groupBy(*EXTRACT).agg(F.count("*").alias("movie_count"))
     provenance = {

@@ -4,7 +4,9 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -77,6 +79,24 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The ``rows_read`` from tables and the ``shuffled_bytes`` of all jobs that the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, work = context.statusTracker(), Counter()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # In a long session, Spark forgets the stages that it skipped.
+    for stage_id in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        work.update(rows_read=stage.inputRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+    return work
+
+
 def _newest_parts(path: str) -> list[str]:
     newest = max(marker.parent for marker in Path(path).glob("v*/_SUCCESS"))
     return [part.read_text() for part in sorted(newest.glob("part-*"))]

@@ -1,6 +1,7 @@
 """Landing, merging and cleaning of raw records."""
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from tests.support import (
     record,
     record_table,
     table,
+    work_done,
     written_text,
 )
 
@@ -212,6 +214,50 @@ def test_landing_refuses_bad_batches_and_never_lands_twice(spark, folder):
     ]
 
 
+def test_landing_shuffles_a_record_once_to_pick_it_and_once_to_place_it(spark, folder):
+    # The overviews are made-up noise, which shuffle compression cannot shrink.
+    overviews = [random.Random(n).randbytes(10_000).hex() for n in range(50)]
+    details = record_table(spark, *[record(n, A, n, overview=o) for n, o in enumerate(overviews)])
+    found = hits(spark, *[(n % 3, POPULAR, 2010, 1, n) for n in range(50)])
+    work = work_done(spark, lambda: collection.run_landing(found, details, folder))
+    assert 0 < work["shuffled_bytes"] < 2.5 * sum(map(len, overviews))
+
+
+def test_batch_merges_keep_the_last_ordering_of_whole_and_continued_batches(spark, folder):
+    def land(title, *listed):
+        found = hits(spark, *[(batch, sort_by, 2010, 1, n) for batch, sort_by, n in listed])
+        details = [record(n, B, place, title=title) for place, n in enumerate([1, 2, 3, None])]
+        details = record_table(spark, record(1, A), *details, *details)
+        collection.run_landing(found, details, folder)
+        delivery = latest_version(spark, f"{folder}/deliveries")
+        records, merged = (spark.read.parquet(f"{delivery}/{n}") for n in ("records", "merged"))
+        assert records.columns == [*details.columns, "batch_id", "sort_by"]
+        assert merged.columns == [*details.columns, "sort_by", "batch_id"]
+        kept = merged.select("batch_id", "id", "sort_by", "title")
+        return records.count(), sorted(kept.collect())
+
+    first = [(1, POPULAR, 1), (1, POPULAR, 1), (1, POPULAR, None), (1, POPULAR, 99)]
+    first += [(2, OBSCURE, 1), (2, OBSCURE, 2), (3, OBSCURE, 1), (3, POPULAR, 1)]
+    assert land("Old", *first) == (
+        5,
+        [(1, 1, POPULAR, "Old"), (2, 1, OBSCURE, "Old"), (2, 2, OBSCURE, "Old")]
+        + [(3, 1, POPULAR, "Old")],
+    )
+    later = [(1, OBSCURE, 1), (1, OBSCURE, 2), (2, POPULAR, 1), (4, OBSCURE, 3), (4, POPULAR, 3)]
+    assert land("New", *first, *later) == (
+        5,
+        [(1, 1, POPULAR, "Old"), (1, 2, OBSCURE, "New"), (2, 1, POPULAR, "New")]
+        + [(2, 2, OBSCURE, "Old"), (4, 3, POPULAR, "New")],
+    )
+
+
+def test_extracts_without_any_detail_land_empty(spark, folder):
+    for sort_by in (POPULAR, OBSCURE):
+        found = hits(spark, (1, sort_by, 2010, 1, 7), (1, sort_by, 2010, 1, None))
+        report = collection.run_landing(found, record_table(spark), folder)
+        assert report.collect() == [(1, sort_by, "landed", 2010, 2010, 1, 1, 1, 0)]
+
+
 def test_landed_extracts_can_be_merged_with_later_batches_winning(spark, folder):
     for batch, title in [(9, "Draft"), (10, "Final")]:
         found = hits(spark, (batch, POPULAR, 2010, 1, 1), (batch, OBSCURE, 2010, 1, 99))
