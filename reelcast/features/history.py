@@ -17,6 +17,7 @@ from reelcast.functions.lists import list_entries, non_empty
 from reelcast.functions.numbers import flag
 from reelcast.functions.revenue import REVENUE
 from reelcast.operators.as_of import aggregate_before
+from reelcast.operators.lineage import checkpoint
 from reelcast.operators.running_median import RunningMedian
 from reelcast.operators.running_totals import (
     Running,
@@ -123,7 +124,8 @@ def closing_records(films: DataFrame) -> DataFrame:
         return days.withColumn("probe", F.xxhash64(*days.columns))
 
     links = entity_links(films, [role for role in ROLES if role != "franchise"])
-    makers = _earlier_results(mornings_after(links, ENTITY), links, ENTITY, "probe")
+    timeline = _timeline(mornings_after(links, ENTITY), links, ENTITY, "probe")
+    makers = _earlier_results(timeline, ENTITY, "probe")
     franchises = _franchise_results(mornings_after(films, ["collection_id"]), films, "probe")
     records = entity_links(franchises, ["franchise"]).unionByName(makers, allowMissingColumns=True)
     return records.withColumn("day", F.date_sub("day", 1))
@@ -148,10 +150,12 @@ def _franchise_results(
     def members(rows: DataFrame | None) -> DataFrame | None:
         return None if rows is None else rows.where(F.isnotnull("collection_id"))
 
+    entity = ["collection_id"]
+    # Few films have a franchise and none has two, so these rows are cheap to keep for all passes.
+    timeline = checkpoint(_timeline(members(films), members(history), entity, key))
     return _earlier_results(
-        members(films),
-        members(history),
-        ["collection_id"],
+        timeline,
+        entity,
         key,
         last_revenue=running_last(REVENUE),
         latest_success=running_last("profitable"),
@@ -164,18 +168,14 @@ def _maker_records(
 ) -> DataFrame:
     """The roles' inputs by ``key``, for the films that have a maker with earlier releases."""
     history_links = None if history is None else entity_links(history, roles)
-    records = _earlier_results(entity_links(films, roles), history_links, ENTITY, key)
-    return roll_up(records, key, roles)
+    timeline = _timeline(entity_links(films, roles), history_links, ENTITY, key)
+    return roll_up(_earlier_results(timeline, ENTITY, key), key, roles)
 
 
-def _earlier_results(
-    links: DataFrame,
-    history_links: DataFrame | None,
-    entity: Sequence[str],
-    key: str,
-    **further: Running | RunningMedian,
+def _timeline(
+    links: DataFrame, history_links: DataFrame | None, entity: Sequence[str], key: str
 ) -> DataFrame:
-    """For each link whose entity has earlier releases, the measures of those releases."""
+    """The links as dated probes, and the results of their history as dated events."""
     dated = [*entity, F.col("release_date").alias("day")]
     # A film without revenue is no history, whatever else is known of it.
     is_result = F.isnotnull(REVENUE)
@@ -185,13 +185,17 @@ def _earlier_results(
         *[F.when(is_result, F.col(name)).alias(name) for name in ("profitable", "vote_average")],
     ]
     if history_links is None:
-        rows = links.select(key, *dated, *results).withColumns(
+        return links.select(key, *dated, *results).withColumns(
             {"is_event": is_result, "is_probe": F.lit(True)}
         )
-    else:
-        relevant = prefilter(history_links.where(is_result), links, entity)
-        rows = stack(relevant.select(*dated, *results), links.select(key, *dated))
+    relevant = prefilter(history_links.where(is_result), links, entity)
+    return stack(relevant.select(*dated, *results), links.select(key, *dated))
+
 
+def _earlier_results(
+    timeline: DataFrame, entity: Sequence[str], key: str, **further: Running | RunningMedian
+) -> DataFrame:
+    """For each probe whose entity has earlier releases, the measures of those releases."""
     totals = {
         "revenue_sum": running_sum(REVENUE),
         "max_revenue": running_max(REVENUE),
@@ -200,7 +204,7 @@ def _earlier_results(
         "rating_sum": running_sum("vote_average"),
         "ratings": running_count("vote_average"),
     }
-    return aggregate_before(rows, entity, {**totals, **further}, key).withColumns(
+    return aggregate_before(timeline, entity, {**totals, **further}, key).withColumns(
         {
             "movie_count": F.col("event_count"),
             "avg_revenue": F.try_divide("revenue_sum", "event_count"),

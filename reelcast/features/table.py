@@ -59,14 +59,14 @@ def run_feature_refresh(
     """
     spark = films.sparkSession
     stored = read_table(spark, features_path)
-    rebuild_rows = rebuild_share * films.count()
-    if _least_changed_rows(stored, films) > rebuild_rows:
+    least_changed, most_films = _least_changed_rows(stored, films)
+    if least_changed > rebuild_share * most_films:
         return run_feature_build(films, features_path)
     changed = checkpoint(_changed_films(stored, films))
     changed_rows = changed.count()
     if not changed_rows:
         return stored
-    if changed_rows > rebuild_rows:
+    if changed_rows > rebuild_share * films.count():
         return run_feature_build(films, features_path)
     require_release_dates(changed)
 
@@ -90,16 +90,20 @@ def run_feature_refresh(
     return read_table(spark, features_path)
 
 
-def _least_changed_rows(stored: DataFrame, films: DataFrame) -> int:
-    """A lower bound on the rows of ``_changed_films`` that shuffles a hash in place of each row."""
+def _least_changed_rows(stored: DataFrame, films: DataFrame) -> tuple[int, int]:
+    """A lower bound on the rows of ``_changed_films``, and an upper one on those of ``films``.
+
+    One pass gives both, and shuffles a hash in place of each row.
+    """
     comparable = [n for n in FILM_COLUMNS if stored.schema[n].dataType == films.schema[n].dataType]
     digest = F.xxhash64(*comparable)
+    differs = ~F.col("old").eqNullSafe(F.col("new"))
+    old_rows, new_rows = (F.count_if(differs & F.isnotnull(side)) for side in ("old", "new"))
     return (
         stored.select("film_id", digest.alias("old"))
         .join(films.select("film_id", digest.alias("new")), "film_id", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .agg(F.count("old") + F.count("new"))
-        .first()[0]
+        .agg(old_rows + new_rows, F.count("new"))
+        .first()
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.operators.groups import attach
+from reelcast.operators.lineage import checkpoint
 from reelcast.operators.running_median import RunningMedian, medians_before, with_expanding_median
 from reelcast.operators.running_totals import Running, earlier_days, totals_before
 from reelcast.operators.skew import split_hot
@@ -30,7 +31,10 @@ def aggregate_before(
     """
     ordinary, hot = split_hot(rows, entity, MAX_WINDOW_ROWS, origin=["event_id", probe_id])
     answered = _by_window(ordinary, entity, aggregates)
-    return answered if hot is None else answered.unionByName(_by_day(hot, entity, aggregates))
+    if hot is None:
+        return answered
+    # The totals, the medians and the probes would each search all rows for the hot ones again.
+    return answered.unionByName(_by_day(checkpoint(hot), entity, aggregates))
 
 
 def _by_window(rows: DataFrame, entity: Sequence[str], aggregates: Aggregates) -> DataFrame:

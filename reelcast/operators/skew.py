@@ -29,6 +29,8 @@ def split_hot(
     only chooses the route: all rows of a key are on exactly one side. For exploded rows, ``origin``
     may name the ids of the rows they came from; Spark then samples before it explodes.
     """
+    if not key:
+        return (rows.where(F.lit(False)), rows) if _exceeds(rows, limit - 1) else (rows, None)
     share, route = min(1.0, _HITS_AT_LIMIT / limit), F.xxhash64(F.lit(SEED), *key)
     if origin:
         sample = rows.where(F.abs(F.xxhash64(*origin) / 2.0**63) <= share)
@@ -38,12 +40,15 @@ def split_hot(
     hot = lookup_table(hits.where(F.col("count") >= share * limit).select("_route"))
     if hot.isEmpty():
         return rows, None
-    if not key:
-        return rows.where(F.lit(False)), rows
     is_hot = route == F.col("_route")
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
+def _exceeds(rows: DataFrame, count: int) -> bool:
+    """Whether there are more than ``count`` rows. Reading stops as soon as that is known."""
+    return bool(rows.select().offset(count).take(1))
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """An anti join that shuffles only the rows whose key may be in ``unwanted``.
 

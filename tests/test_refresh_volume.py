@@ -1,12 +1,15 @@
-"""Updating stored tables shuffles whole rows only where it has to."""
+"""Updating stored tables reads and shuffles rows only where it has to."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelcast.features import table
-from reelcast.operators import skew
+from reelcast.features.history import with_track_records
+from reelcast.operators import as_of, skew
+from reelcast.sources.tables import write_table
+from reelcast.sources.versions import all_versions
 from tests.made_up import made_up_films
-from tests.support import assert_same_rows, film_table
+from tests.support import assert_same_rows, film, film_table, work_done
 
 
 def test_a_rebuild_is_decided_without_comparing_whole_rows(spark, folder, monkeypatch):
@@ -17,6 +20,43 @@ def test_a_rebuild_is_decided_without_comparing_whole_rows(spark, folder, monkey
     assert [row.title for row in refreshed.collect()] == ["Retitled"] * 30
 
 
+def test_an_unchanged_table_is_recognised_in_one_pass_over_each_side(spark, folder):
+    films = write_table(film_table(spark, *made_up_films(30)), folder)
+    assert work_done(spark, lambda: table.run_feature_refresh(films, folder))["rows_read"] == 2 * 30
+
+
+def test_repeated_stored_ids_do_not_put_off_a_rebuild(spark, folder):
+    write_table(film_table(spark, *[film(1)] * 50, film(2), film(None)), folder)
+    refreshed = table.run_feature_refresh(film_table(spark, film(1), film(2)), folder)
+    assert sorted(row.film_id for row in refreshed.collect()) == [1, 2]
+    assert len(all_versions(spark, folder)) == 2
+
+
+@pytest.mark.parametrize("role, passes", [("franchise", 1), ("director", 3)])
+def test_rows_of_a_hot_entity_are_looked_for_once(spark, folder, monkeypatch, role, passes):
+    monkeypatch.setattr(as_of, "MAX_WINDOW_ROWS", 4)
+    busy = {"collection_id": 1, "director_id": 1}
+    odd = [film(1, "2010-01-01", 10.0, **busy)] * 2
+    odd += [film(None, "2011-01-01", 40.0, **busy), film(2, "2012-01-01", None, **busy)]
+    films = write_table(film_table(spark, *odd, film(3, **busy), film(4)), folder)
+    shown, found = ["film_id", f"{role}_previous_movie_count", f"{role}_previous_avg_revenue"], []
+    work = work_done(
+        spark, lambda: found.extend(with_track_records(films, roles=[role]).select(shown).collect())
+    )
+    without_history = [(key, 0, None) for key in (1, 1, None, 4)]
+    assert_same_rows(found, [*without_history, (2, 3, 20.0), (3, 3, 20.0)])
+    assert with_track_records(films.limit(0), roles=[role]).isEmpty()
+    # One more pass joins the records back to the films.
+    assert 0 < work["rows_read"] <= (passes + 1) * 6
+
+
+def test_a_single_group_is_routed_without_counting_all_its_rows(spark):
+    rows = spark.range(0, 8_000, 1, 8)
+    is_hot = [skew.split_hot(rows.limit(n), [], 100)[1] is not None for n in (0, 99, 100)]
+    assert is_hot == [False, False, True]
+    assert work_done(spark, lambda: skew.split_hot(rows, [], 100))["rows_read"] <= 1_000
+
+
 @pytest.mark.parametrize("words", [1, skew.BITMAP_WORDS], ids=["crowded", "roomy"])
 def test_removing_keys_equals_an_anti_join(spark, monkeypatch, words):
     monkeypatch.setattr(skew, "BITMAP_WORDS", words)
