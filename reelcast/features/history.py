@@ -150,9 +150,12 @@ def _franchise_results(
     def members(rows: DataFrame | None) -> DataFrame | None:
         return None if rows is None else rows.where(F.isnotnull("collection_id"))
 
-    entity = ["collection_id"]
+    entity, targets = ["collection_id"], members(films)
+    if history is not None:
+        # Separate targets are sized up, then filter the history, and only then become its probes.
+        targets = checkpoint(targets.select(key, *entity, "release_date"))
     # Few films have a franchise and none has two, so these rows are cheap to keep for all passes.
-    timeline = checkpoint(_timeline(members(films), members(history), entity, key))
+    timeline = checkpoint(_timeline(targets, members(history), entity, key))
     return _earlier_results(
         timeline,
         entity,

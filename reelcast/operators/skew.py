@@ -71,7 +71,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
 
     It only saves later work: every row with a wanted key stays, and so may others.
     """
-    if wanted.count() > MAX_PREFILTER_KEYS:
+    if _exceeds(wanted, MAX_PREFILTER_KEYS):
         return rows
     same_types = [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
     hashes = F.broadcast(wanted.select(F.xxhash64(*same_types).alias("_wanted")))
